@@ -1,0 +1,7 @@
+"""SQL statements of query results over the stored tables (views named as the tables).
+
+They state in plain SQL what a query returns, and the tests compare each
+query with its statement run by DuckDB.
+"""
+
+STATEMENTS: dict[str, str] = {}

@@ -1,0 +1,109 @@
+"""Versioned table folders with group commits.
+
+Parquet folders cannot be updated in place and a folder cannot be overwritten
+while it is being read. So every write of a table goes to a new folder, and a
+commit record names, for each table of a group, the folders that now make it
+up. Tables that change together (the three raw tables; snapshot and history)
+are named in one record, so a reader sees all of a group's writes or none.
+Appends add a folder to a table's list without rewriting the old ones.
+
+The commit records are small JSON rows written by Spark under ``_commits``.
+There is one writer per warehouse.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+_LOG_SCHEMA = StructType(
+    [StructField("version", LongType()), StructField("tag", StringType()), StructField("tables", StringType())]
+)
+
+
+class Warehouse:
+    """Tables by name, each a list of Parquet folders, changed by group commits."""
+
+    def __init__(self, spark: SparkSession, root: str, seed: dict[str, list[str]] | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.version = 0
+        self.tables: dict[str, list[str]] = dict(seed or {})
+        self.tags: dict[str, int] = {}
+        self._schemas: dict[str, StructType] = {}
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, seed: dict[str, list[str]] | None = None) -> "Warehouse":
+        """The warehouse at ``root`` in its last committed state (``seed`` when nothing is committed)."""
+        wh = cls(spark, root, seed)
+        try:
+            log = spark.read.schema(_LOG_SCHEMA).json(f"{wh.root}/_commits").orderBy("version").collect()
+        except Exception as err:  # no commit folder yet
+            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                raise
+            log = []
+        for row in log:
+            wh.tables.update(json.loads(row["tables"]))
+            wh.version = row["version"]
+            if row["tag"] is not None:
+                wh.tags[row["tag"]] = row["version"]
+        return wh
+
+    def has(self, name: str) -> bool:
+        return name in self.tables
+
+    def read(self, name: str) -> DataFrame:
+        paths = self.tables[name]
+        if not paths:
+            return self.spark.createDataFrame([], self._schemas[name])
+        return self.spark.read.parquet(*paths)
+
+    def read_part(self, name: str, index: int) -> DataFrame:
+        """One folder of a table, such as the rows of its latest append."""
+        return self.spark.read.parquet(self.tables[name][index])
+
+    def _write(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
+        path = f"{self.root}/{name}/v{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        self._schemas[name] = df.schema
+        return path
+
+    def commit(
+        self,
+        replace: dict[str, DataFrame] | None = None,
+        append: dict[str, DataFrame] | None = None,
+        tag: str | None = None,
+        partition_by: dict[str, tuple[str, ...]] | None = None,
+    ) -> int:
+        """Write new folders, then record them in one commit; returns the new version.
+
+        ``replace`` gives a table new contents, ``append`` adds rows to it.
+        Every DataFrame is computed before the commit record is written, so a
+        failure leaves the previous state in force.
+        """
+        partition_by = partition_by or {}
+        jobs = [("replace", n, df) for n, df in (replace or {}).items()] + [("append", n, df) for n, df in (append or {}).items()]
+        # The writes of a group are independent Spark jobs; they are submitted side by side.
+        with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
+            paths = list(pool.map(lambda job: self._write(job[1], job[2], partition_by.get(job[1], ())), jobs))
+        changed: dict[str, list[str]] = {}
+        for (kind, name, _), path in zip(jobs, paths):
+            if kind == "replace":
+                changed[name] = [path]
+            else:
+                changed[name] = list(changed.get(name, self.tables.get(name, []))) + [path]
+        version = self.version + 1
+        record = self.spark.createDataFrame([(version, tag, json.dumps(changed))], _LOG_SCHEMA)
+        record.coalesce(1).write.mode("append").json(f"{self.root}/_commits")
+        self.tables.update(changed)
+        self.version = version
+        if tag is not None:
+            self.tags[tag] = version
+        return version
