@@ -27,7 +27,7 @@ def json_type(value: Column) -> Column:
     return F.regexp_extract(F.schema_of_variant(value), r"^[A-Z_]+", 0)
 
 
-def json_int(value: Column) -> Column:
+def json_int(value: Column, kind: Column | None = None) -> Column:
     """A JSON value as a 32-bit integer, NULL when it does not convert.
 
     Integers are themselves, other numbers are cut toward zero, booleans are 1
@@ -35,7 +35,7 @@ def json_int(value: Column) -> Column:
     are their value. Everything else, and any value outside the 32-bit range,
     gives NULL.
     """
-    kind = json_type(value)
+    kind = json_type(value) if kind is None else kind
     as_text = F.try_variant_get(value, "$", "string")
     number = (
         F.when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "BOOLEAN"), F.try_variant_get(value, "$", "decimal(38,0)"))
@@ -46,12 +46,13 @@ def json_int(value: Column) -> Column:
     return F.when(number.between(INT32_MIN, INT32_MAX), number.cast("bigint"))
 
 
-def json_text(value: Column) -> Column:
+def json_text(value: Column, kind: Column | None = None) -> Column:
     """A JSON value as text: strings as they are, numbers and booleans as JSON text, null as NULL.
 
     Objects and arrays give NULL too; use :func:`is_text_value` to tell them apart.
     """
-    return F.when(json_type(value).isin("OBJECT", "ARRAY"), F.lit(None).cast("string")).otherwise(
+    kind = json_type(value) if kind is None else kind
+    return F.when(kind.isin("OBJECT", "ARRAY"), F.lit(None).cast("string")).otherwise(
         F.try_variant_get(value, "$", "string")
     )
 

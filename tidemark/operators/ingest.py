@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.json_values import is_text_value, json_int, json_text, json_type, object_map
+from tidemark.functions.json_values import json_int, json_text, json_type, object_map
 
 
 @dataclass(frozen=True)
@@ -102,26 +102,76 @@ def _value(path: tuple[str, ...] | str) -> Column:
     return F.try_variant_get(F.col("rec"), "$." + ".".join(parts), "variant")
 
 
-def _has_key(path: tuple[str, ...], key: str) -> Column:
-    parent = object_map(_value(path)) if path else object_map(F.col("rec"))
-    return F.coalesce(F.map_contains_key(parent, F.lit(key)), F.lit(False))
-
-
 def _missing(keys: tuple[str, ...], parent: Column) -> Column:
     """Sorted required keys absent from the object ``parent`` (a key holding null is present)."""
     return F.array_sort(F.array_except(F.array(*[F.lit(k) for k in keys]), F.map_keys(parent)))
 
 
-def missing_keys(spec: DatasetSpec) -> Column:
-    return _missing(spec.required, object_map(F.col("rec")))
+def _obj(path: tuple[str, ...]) -> str:
+    return "_o_" + "_".join(path) if path else "_o_"
+
+
+def _parents(spec: DatasetSpec) -> list[tuple[str, ...]]:
+    found: list[tuple[str, ...]] = [()]
+    for f in spec.fields:
+        for i in range(1, len(f.path)):
+            if f.path[:i] not in found:
+                found.append(f.path[:i])
+    for path, _ in spec.nested:
+        parts = tuple(path.split("."))
+        if parts not in found:
+            found.append(parts)
+    return found
+
+
+_SHAPE_TYPE = "array<struct<path:string,problem:string,missing:array<string>>>"
+
 
+def analyze(records: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Records of one dataset with every check and conversion as columns.
 
-def shape_failures(spec: DatasetSpec) -> Column:
-    """array<struct<path, problem, missing>> of the failing nested paths of a record."""
+    Adds the typed raw columns, ``missing`` (sorted missing required keys),
+    ``shape`` (failing nested paths), ``convertible`` (every field converts)
+    and ``reasons`` (all problems as sorted ``kind:name`` texts). The work is
+    laid out in successive projections, each reading the previous one's
+    columns, so every JSON value is extracted and typed once per record.
+    """
+    df = of_dataset(records, spec)
+    # 1. Object maps of the record and of its nested parents (NULL when not an object).
+    objs = {}
+    for path in _parents(spec):
+        objs[_obj(path)] = F.try_variant_get(F.col("rec"), "$." + ".".join(path) if path else "$", "map<string,variant>")
+    df = df.withColumns(objs)
+    # 2. Each field's value and whether its key is present in its parent object.
+    vals = {}
+    for f in spec.fields:
+        vals[f"_v_{f.column}"] = F.col(_obj(f.path[:-1]))[f.path[-1]]
+        vals[f"_p_{f.column}"] = F.coalesce(F.map_contains_key(F.col(_obj(f.path[:-1])), F.lit(f.path[-1])), F.lit(False))
+    df = df.withColumns(vals)
+    # 3. JSON type of each value.
+    df = df.withColumns({f"_t_{f.column}": json_type(F.col(f"_v_{f.column}")) for f in spec.fields})
+    # 4. Conversions, required keys and nested shape.
+    conv = {}
+    for f in spec.fields:
+        v = F.col(f"_v_{f.column}")
+        conv[f.column] = json_int(v, F.col(f"_t_{f.column}")) if f.kind == "int" else json_text(v, F.col(f"_t_{f.column}"))
+    conv["missing"] = _missing(spec.required, F.col(_obj(())))
+    conv["shape"] = _shape(spec)
+    df = df.withColumns(conv)
+    # 5. Verdicts.
+    ok = F.lit(True)
+    for f in spec.fields:
+        ok = ok & (F.col(f.column).isNotNull() if f.kind == "int" else ~F.coalesce(F.col(f"_t_{f.column}").isin("OBJECT", "ARRAY"), F.lit(False)))
+    return df.withColumns({"convertible": ok, "reasons": _reasons(spec)})
+
+
+def _shape(spec: DatasetSpec) -> Column:
+    if not spec.nested:
+        return F.array().cast(_SHAPE_TYPE)
     checks = []
     for path, keys in spec.nested:
         parts = tuple(path.split("."))
-        obj = object_map(_value(parts))
+        obj = F.col(_obj(parts))
         failure = F.when(
             obj.isNull(), F.struct(F.lit(path).alias("path"), F.lit("not_object").alias("problem"), F.lit(None).cast("array<string>").alias("missing"))
         ).when(
@@ -130,20 +180,32 @@ def shape_failures(spec: DatasetSpec) -> Column:
         )
         if len(parts) > 1:
             # A nested path is examined only when its parent is an object holding the key.
-            parent = parts[:-1]
-            failure = F.when(object_map(_value(parent)).isNotNull() & _has_key(parent, parts[-1]), failure)
+            parent = F.col(_obj(parts[:-1]))
+            failure = F.when(parent.isNotNull() & F.coalesce(F.map_contains_key(parent, F.lit(parts[-1])), F.lit(False)), failure)
         checks.append(failure)
-    if not checks:
-        return F.array().cast("array<struct<path:string,problem:string,missing:array<string>>>")
-    return F.filter(F.array(*checks), lambda x: x.isNotNull())
+    examined = F.lit(True)
+    for top in sorted({p.split(".")[0] for p, _ in spec.nested}):
+        examined = examined & F.coalesce(F.map_contains_key(F.col(_obj(())), F.lit(top)), F.lit(False))
+    return F.when(examined, F.filter(F.array(*checks), lambda x: x.isNotNull())).otherwise(F.array().cast(_SHAPE_TYPE))
 
 
-def _shape_examined(spec: DatasetSpec) -> Column:
-    tops = sorted({p.split(".")[0] for p, _ in spec.nested})
-    cond = F.lit(True)
-    for top in tops:
-        cond = cond & _has_key((), top)
-    return cond
+def _reasons(spec: DatasetSpec) -> Column:
+    singles = []
+    for f in spec.fields:
+        present = F.col(f"_p_{f.column}")
+        kind = F.col(f"_t_{f.column}")
+        if f.kind == "int":
+            singles.append(F.when(present & F.col(f.column).isNull(), F.lit(f"bad_int:{f.column}")))
+        else:
+            singles.append(F.when(present & (kind == "VOID"), F.lit(f"null:{f.column}")))
+            if f.max_length is not None:
+                singles.append(F.when(F.char_length(F.col(f.column)) > f.max_length, F.lit(f"too_long:{f.column}")))
+    parts = [
+        F.transform(F.col("missing"), lambda k: F.concat(F.lit("missing:"), k)),
+        F.transform(F.col("shape"), lambda x: F.concat(F.lit("shape:"), x["path"])),
+        F.filter(F.array(*singles), lambda x: x.isNotNull()),
+    ]
+    return F.array_sort(F.concat(*parts))
 
 
 def of_dataset(records: DataFrame, spec: DatasetSpec) -> DataFrame:
@@ -152,48 +214,29 @@ def of_dataset(records: DataFrame, spec: DatasetSpec) -> DataFrame:
 
 def required_keys_check(records: DataFrame) -> DataFrame:
     """Records lacking required top-level keys, with the missing keys sorted."""
-    parts = []
-    for spec in SPECS.values():
-        parts.append(
-            of_dataset(records, spec)
-            .select("body_id", "pos", "dataset", missing_keys(spec).alias("missing"))
-            .filter(F.size("missing") > 0)
-        )
+    parts = [
+        of_dataset(records, spec)
+        .select("body_id", "pos", "dataset", _missing(spec.required, object_map(F.col("rec"))).alias("missing"))
+        .filter(F.size("missing") > 0)
+        for spec in SPECS.values()
+    ]
     return _union(parts)
 
 
 def nested_shape_check(records: DataFrame, spec: DatasetSpec = USERS) -> DataFrame:
     """One row per failing nested path of records that hold all the top-level nested keys."""
     return (
-        of_dataset(records, spec)
-        .filter(_shape_examined(spec))
-        .select("body_id", "pos", F.explode(shape_failures(spec)).alias("f"))
+        analyze(records, spec)
+        .select("body_id", "pos", F.explode("shape").alias("f"))
         .select("body_id", "pos", "f.path", "f.problem", "f.missing")
     )
 
 
-def _converted(spec: DatasetSpec) -> list[Column]:
-    out = []
-    for f in spec.fields:
-        v = _value(f.path)
-        out.append((json_int(v) if f.kind == "int" else json_text(v)).alias(f.column))
-    return out
-
-
-def _convertible(spec: DatasetSpec) -> Column:
-    ok = F.lit(True)
-    for f in spec.fields:
-        v = _value(f.path)
-        ok = ok & (json_int(v).isNotNull() if f.kind == "int" else is_text_value(v))
-    return ok
-
-
 def map_records(records: DataFrame, spec: DatasetSpec, keep: tuple[str, ...] = RECORD_ID) -> DataFrame:
     """Typed raw rows of one dataset; records with missing keys, bad shape or bad values are left out."""
-    valid = of_dataset(records, spec).filter(F.size(missing_keys(spec)) == 0)
-    if spec.nested:
-        valid = valid.filter(F.size(shape_failures(spec)) == 0)
-    return valid.filter(_convertible(spec)).select(*keep, *_converted(spec))
+    checked = analyze(records, spec)
+    valid = (F.size("missing") == 0) & (F.size("shape") == 0) & F.col("convertible")
+    return checked.filter(valid).select(*keep, *spec.columns)
 
 
 def map_posts(records: DataFrame, keep: tuple[str, ...] = RECORD_ID) -> DataFrame:
@@ -218,36 +261,10 @@ def stamp_lineage(
     return df.withColumns({names[0]: F.lit(run_id).cast("string"), names[1]: F.lit(int(at_epoch_ms)).cast("bigint")})
 
 
-def record_reasons(spec: DatasetSpec) -> Column:
-    """All problems of one record, as sorted ``kind:name`` texts."""
-    reasons = [F.transform(missing_keys(spec), lambda k: F.concat(F.lit("missing:"), k))]
-    if spec.nested:
-        reasons.append(
-            F.when(
-                _shape_examined(spec),
-                F.transform(shape_failures(spec), lambda s: F.concat(F.lit("shape:"), s["path"])),
-            ).otherwise(F.array().cast("array<string>"))
-        )
-    singles = []
-    for f in spec.fields:
-        v = _value(f.path)
-        present = _has_key(f.path[:-1], f.path[-1])
-        if f.kind == "int":
-            singles.append(F.when(present & json_int(v).isNull(), F.lit(f"bad_int:{f.column}")))
-        else:
-            singles.append(F.when(present & (json_type(v) == "VOID"), F.lit(f"null:{f.column}")))
-            if f.max_length is not None:
-                singles.append(F.when(F.char_length(json_text(v)) > f.max_length, F.lit(f"too_long:{f.column}")))
-    reasons.append(F.filter(F.array(*singles), lambda x: x.isNotNull()))
-    return F.array_sort(F.flatten(F.array(*reasons)))
-
-
 def record_violations(records: DataFrame) -> DataFrame:
     """Records of valid bodies with at least one problem: ``body_id, pos, run_id, dataset, reasons``."""
     parts = [
-        of_dataset(records, spec)
-        .select("body_id", "pos", "run_id", "dataset", record_reasons(spec).alias("reasons"))
-        .filter(F.size("reasons") > 0)
+        analyze(records, spec).select("body_id", "pos", "run_id", "dataset", "reasons").filter(F.size("reasons") > 0)
         for spec in SPECS.values()
     ]
     return _union(parts)

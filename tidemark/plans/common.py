@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans.store import Warehouse
-from tidemark.session import fresh_dir
+from tidemark.session import fresh_dir, shared_dir
 from tidemark.sources.tables import BUSINESS_TABLES, read_table, table_paths
 
 SEEDED_TABLES = BUSINESS_TABLES + ("api_payloads", "replica_posts")
@@ -29,4 +29,5 @@ class Tables:
 
 def seeded_warehouse(spark: SparkSession, data_dir: str, label: str = "warehouse") -> Warehouse:
     """A new warehouse in the shared folder whose first state is the folder's tables (not copied)."""
+    shared_dir(spark)
     return Warehouse(spark, fresh_dir(spark, label), seed=table_paths(data_dir, SEEDED_TABLES))

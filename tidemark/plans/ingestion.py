@@ -86,7 +86,7 @@ def insert_if_absent(spark: SparkSession, data_dir: str, run_id: str | None = No
     run_id, at_ms = _run_and_time(t, run_id, at_ms)
     wh = seeded_warehouse(spark, data_dir, "insert-if-absent")
     records = pl.payload_records(load.run_pages(t.api_payloads, run_id))
-    posts = load.winning_rows(load.mapped_batch(records, "posts"), "posts")
+    posts = load.winning_rows(load.valid_rows(ingest.analyze(records, ingest.POSTS), "posts"), "posts")
     new_rows = ingest.stamp_lineage(merge.insert_if_absent(wh.read("raw_posts"), posts), run_id, at_ms)
     wh.commit(append={"raw_posts": new_rows}, tag=f"raw:{run_id}")
     return wh.read("raw_posts")
@@ -98,7 +98,8 @@ def upsert_overwrite(spark: SparkSession, data_dir: str, run_id: str | None = No
     run_id, at_ms = _run_and_time(t, run_id, at_ms)
     wh = seeded_warehouse(spark, data_dir, "upsert-overwrite")
     records = pl.payload_records(load.run_pages(t.api_payloads, run_id))
-    rows = ingest.stamp_lineage(load.winning_rows(load.mapped_batch(records, "comments"), "comments"), run_id, at_ms)
+    comments = load.winning_rows(load.valid_rows(ingest.analyze(records, ingest.COMMENTS), "comments"), "comments")
+    rows = ingest.stamp_lineage(comments, run_id, at_ms)
     wh.commit(replace={"raw_comments": merge.upsert_overwrite(wh.read("raw_comments"), rows)}, tag=f"raw:{run_id}")
     return wh.read("raw_comments")
 

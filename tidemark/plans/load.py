@@ -51,16 +51,39 @@ def run_pages(payloads: DataFrame, run_id: str) -> DataFrame:
     return pl.response_pages(payloads.filter(F.col("run_id") == run_id))
 
 
-def run_violations(pages: DataFrame) -> DataFrame:
-    """Bad pages and bad records of the given pages, as ``body_id, pos, run_id, dataset, reasons``."""
-    judged = pl.judge_bodies(pages)
-    records = pl.payload_records(pages)
-    return ingest.payload_violations(judged, records)
+def checked_records(wh, pages: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Judge the pages and check every record, each body parsed once.
+
+    Returns the judged pages and, per dataset, its records with all checks and
+    conversions as columns (:func:`tidemark.operators.ingest.analyze`). Both
+    are written once to the warehouse's scratch folder: later steps
+    (violation check, counts, raw writes) read them instead of parsing the
+    bodies again.
+    """
+    judged = wh.scratch("judged", pl.judge_bodies(pages))
+    records = pl.records_of(judged)
+    internal = ("rec",)
+    checked = {}
+    for d in DATASETS:
+        analyzed = ingest.analyze(records, ingest.SPECS[d])
+        keep = [c for c in analyzed.columns if c not in internal and not c.startswith("_")]
+        checked[d] = wh.scratch(f"checked-{d}", analyzed.select(*keep))
+    return judged, checked
+
 
+def first_violation(judged: DataFrame, checked: dict[str, DataFrame]):
+    """A bad page or record, or None."""
+    bad = judged.filter(F.col("reason").isNotNull()).select("dataset", "body_id", F.lit(-1).alias("pos"), F.array("reason").alias("reasons"))
+    for df in checked.values():
+        bad = bad.unionByName(df.filter(F.size("reasons") > 0).select("dataset", "body_id", "pos", "reasons"))
+    rows = bad.limit(1).collect()
+    return rows[0] if rows else None
 
-def mapped_batch(records: DataFrame, dataset: str) -> DataFrame:
-    """Typed rows of one dataset with ``page, pos`` kept for the first/last-wins rules."""
-    return ingest.map_records(records, ingest.SPECS[dataset], keep=("page", "pos"))
+
+def valid_rows(checked: DataFrame, dataset: str, keep=("page", "pos")) -> DataFrame:
+    """Typed rows of records that pass every check."""
+    ok = (F.size("missing") == 0) & (F.size("shape") == 0) & F.col("convertible")
+    return checked.filter(ok).select(*keep, *ingest.SPECS[dataset].columns)
 
 
 def winning_rows(mapped: DataFrame, dataset: str) -> DataFrame:
@@ -70,13 +93,13 @@ def winning_rows(mapped: DataFrame, dataset: str) -> DataFrame:
     return pick(mapped, "id", ["page", "pos"]).select(*RAW_COLUMNS[dataset])
 
 
-def raw_writes(wh, records: DataFrame, run_id: str, at_ms: int) -> tuple[dict, dict]:
-    """The raw-table changes of a batch of records: posts appended, users and comments replaced."""
-    posts = winning_rows(mapped_batch(records, "posts"), "posts")
+def raw_writes(wh, checked: dict[str, DataFrame], run_id: str, at_ms: int) -> tuple[dict, dict]:
+    """The raw-table changes of a batch: new posts appended, users and comments replaced."""
+    posts = winning_rows(valid_rows(checked["posts"], "posts"), "posts")
     new_posts = ingest.stamp_lineage(merge.insert_if_absent(wh.read("raw_posts"), posts), run_id, at_ms)
     replace = {}
     for dataset in ("users", "comments"):
-        rows = ingest.stamp_lineage(winning_rows(mapped_batch(records, dataset), dataset), run_id, at_ms)
+        rows = ingest.stamp_lineage(winning_rows(valid_rows(checked[dataset], dataset), dataset), run_id, at_ms)
         replace[RAW_OF[dataset]] = merge.upsert_overwrite(wh.read(RAW_OF[dataset]), rows)
     return {"raw_posts": new_posts}, replace
 
@@ -87,14 +110,12 @@ def ingest_run(wh, run_id: str, at_ms: int) -> dict[str, dict[str, int | None]]:
     Any bad page or record fails the run before a raw row changes. Returns
     per dataset ``received, inserted, skipped, affected``.
     """
-    pages = run_pages(wh.read("api_payloads"), run_id)
-    bad = run_violations(pages).limit(1).collect()
-    if bad:
-        b = bad[0]
-        raise PayloadError(f"{b['dataset']} page {b['body_id']} record {b['pos']}: {', '.join(b['reasons'])}")
-    records = pl.payload_records(pages)
-    received = {r["dataset"]: r["n"] for r in records.groupBy("dataset").agg(F.count("*").alias("n")).collect()}
-    append, replace = raw_writes(wh, records, run_id, at_ms)
+    judged, checked = checked_records(wh, run_pages(wh.read("api_payloads"), run_id))
+    bad = first_violation(judged, checked)
+    if bad is not None:
+        raise PayloadError(f"{bad['dataset']} page {bad['body_id']} record {bad['pos']}: {', '.join(bad['reasons'])}")
+    received = {d: df.count() for d, df in checked.items()}
+    append, replace = raw_writes(wh, checked, run_id, at_ms)
     wh.commit(replace=replace, append=append, tag=f"raw:{run_id}")
     inserted = wh.read_part("raw_posts", -1).count()
     out = {}
@@ -166,9 +187,13 @@ def _ts(at_ms: int) -> dt.datetime:
 def log_run(wh, run_id: str, status: str, started_ms: int, finished_ms: int | None = None, message: str | None = None) -> None:
     """Write the run's log row; run ids are unique, so a restart replaces the run's row and keeps its id."""
     log = wh.read("run_log").select(*RUN_LOG_COLUMNS)
-    existing = log.filter(F.col("run_id") == run_id).select("id", "started_at").first()
+    found = log.agg(
+        F.coalesce(F.max("id"), F.lit(0)).alias("top"),
+        F.max(F.when(F.col("run_id") == run_id, F.struct("id", "started_at"))).alias("mine"),
+    ).first()
+    existing = found["mine"]
     if existing is None:
-        run_key = int(log.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]) + 1
+        run_key = int(found["top"]) + 1
         started = _ts(started_ms)
     else:
         run_key = int(existing["id"])
@@ -244,24 +269,25 @@ def ingest_quarantined(wh, run_id: str, at_ms: int) -> DataFrame:
     Quarantine and raw tables are written in one commit. Returns per dataset
     ``pages, bad_pages, records, bad_records, written``.
     """
-    pages = run_pages(wh.read("api_payloads"), run_id)
-    judged = pl.judge_bodies(pages)
-    records = pl.payload_records(pages)
-    bad_records = ingest.record_violations(records)
-    quarantine = ingest.payload_violations(judged, records)
-    good = records.join(bad_records.select("body_id", "pos"), ["body_id", "pos"], "left_anti")
+    judged, checked = checked_records(wh, run_pages(wh.read("api_payloads"), run_id))
+    quarantine = judged.filter(F.col("reason").isNotNull()).select(
+        "body_id", F.lit(-1).alias("pos"), "run_id", "dataset", F.array("reason").alias("reasons")
+    )
+    good = {}
+    for d, df in checked.items():
+        quarantine = quarantine.unionByName(df.filter(F.size("reasons") > 0).select("body_id", "pos", "run_id", "dataset", "reasons"))
+        good[d] = df.filter(F.size("reasons") == 0)
     append, replace = raw_writes(wh, good, run_id, at_ms)
     append["quarantine"] = quarantine
     wh.commit(replace=replace, append=append, tag=f"raw:{run_id}")
     stats = {d: dict(pages=0, bad_pages=0, records=0, bad_records=0, written=0) for d in DATASETS}
     for r in judged.groupBy("dataset").agg(F.count("*").alias("p"), F.count_if(F.col("reason").isNotNull()).alias("b")).collect():
         stats[r["dataset"]].update(pages=r["p"], bad_pages=r["b"])
-    for r in records.groupBy("dataset").agg(F.count("*").alias("n")).collect():
-        stats[r["dataset"]]["records"] = r["n"]
-    for r in bad_records.groupBy("dataset").agg(F.count("*").alias("n")).collect():
-        stats[r["dataset"]]["bad_records"] = r["n"]
+    for d, df in checked.items():
+        r = df.agg(F.count("*").alias("n"), F.count_if(F.size("reasons") > 0).alias("b")).first()
+        stats[d].update(records=r["n"], bad_records=r["b"])
     stats["posts"]["written"] = wh.read_part("raw_posts", -1).count()
     for dataset in ("users", "comments"):
-        stats[dataset]["written"] = mapped_batch(good, dataset).select("id").distinct().count()
+        stats[dataset]["written"] = valid_rows(good[dataset], dataset).select("id").distinct().count()
     rows = [(d, *[int(stats[d][c]) for c in ("pages", "bad_pages", "records", "bad_records", "written")]) for d in DATASETS]
     return wh.spark.createDataFrame(rows, QUARANTINE_COUNTS_SCHEMA)

@@ -34,6 +34,7 @@ class Warehouse:
         self.version = 0
         self.tables: dict[str, list[str]] = dict(seed or {})
         self.tags: dict[str, int] = {}
+        self.history: dict[str, dict[int, list[str]]] = {}
         self._schemas: dict[str, StructType] = {}
 
     @classmethod
@@ -47,12 +48,19 @@ class Warehouse:
                 raise
             log = []
         for row in log:
-            wh.tables.update(json.loads(row["tables"]))
+            changed = json.loads(row["tables"])
+            wh.tables.update(changed)
             wh.version = row["version"]
+            wh._remember(row["version"])
             if row["tag"] is not None:
                 wh.tags[row["tag"]] = row["version"]
         return wh
 
+    def _remember(self, version: int) -> None:
+        """Keep the folders of every table as of ``version``, for reads of earlier states."""
+        for name, paths in self.tables.items():
+            self.history.setdefault(name, {})[version] = list(paths)
+
     def has(self, name: str) -> bool:
         return name in self.tables
 
@@ -66,6 +74,15 @@ class Warehouse:
         """One folder of a table, such as the rows of its latest append."""
         return self.spark.read.parquet(self.tables[name][index])
 
+    def scratch(self, label: str, df: DataFrame) -> DataFrame:
+        """Write an intermediate result once and read it back, cutting its lineage.
+
+        Later steps read the written files instead of recomputing the plan.
+        """
+        path = f"{self.root}/_scratch/{label}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
     def _write(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
         path = f"{self.root}/{name}/v{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
@@ -104,6 +121,7 @@ class Warehouse:
         record.coalesce(1).write.mode("append").json(f"{self.root}/_commits")
         self.tables.update(changed)
         self.version = version
+        self._remember(version)
         if tag is not None:
             self.tags[tag] = version
         return version

@@ -40,6 +40,7 @@ def shared_dir(spark: SparkSession) -> str:
     if not current:
         current = tempfile.mkdtemp(prefix="tidemark-")
         spark.conf.set(CHECKPOINT_KEY, current)
+    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(current)
     return current.rstrip("/")
 

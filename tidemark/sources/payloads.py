@@ -49,12 +49,16 @@ def response_pages(payloads: DataFrame) -> DataFrame:
     return payloads.join(response_page_ids(payloads), "body_id", "left_semi")
 
 
+def records_of(judged: DataFrame) -> DataFrame:
+    """One row per record of the valid bodies of :func:`judge_bodies` output."""
+    return judged.filter(F.col("reason").isNull()).select(
+        *PAGE_COLUMNS, F.posexplode("elements").alias("pos", "rec")
+    ).withColumn("pos", F.col("pos").cast("int"))
+
+
 def payload_records(payloads: DataFrame) -> DataFrame:
     """One row per record of every valid body: page columns, ``pos`` and ``rec`` (VARIANT)."""
-    judged = judge_bodies(payloads).filter(F.col("reason").isNull())
-    return judged.select(*PAGE_COLUMNS, F.posexplode("elements").alias("pos", "rec")).withColumn(
-        "pos", F.col("pos").cast("int")
-    )
+    return records_of(judge_bodies(payloads))
 
 
 def json_payload_records(payloads: DataFrame) -> DataFrame:
