@@ -97,20 +97,23 @@ def new_version_rows(history: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def assign_surrogate_ids(rows: DataFrame, high_water: Column | int, order_by: str = "post_id", buckets: int | None = None) -> DataFrame:
-    """``rows`` with ``id`` = high_water + 1 .. high_water + n, each used once, without gaps.
+    """``rows`` with ``id`` = high_water + 1 .. high_water + n in ``order_by`` order, without gaps.
 
-    A global row_number would run in one task. Instead rows are spread over
-    ``buckets`` hash buckets, the (small, ``buckets``-row) per-bucket counts
-    are prefix-summed, and rows are numbered within their bucket.
+    A global row_number would run in one task. Instead rows are range
+    partitioned on ``order_by`` into ``buckets`` key ranges (boundaries come
+    from a distributed sample), the small per-bucket counts are prefix-summed,
+    and rows are numbered within their bucket. The id order equals the key
+    order, and no task holds more than one key range.
     """
     if buckets is None:
         buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = rows.withColumn("_bucket", F.pmod(F.xxhash64(order_by), F.lit(buckets)))
+    keyed = rows.repartitionByRange(buckets, order_by).withColumn("_bucket", F.spark_partition_id())
     counts = keyed.groupBy("_bucket").agg(F.count("*").alias("_n"))
+    # One row per bucket: a bounded table, safe to broadcast.
     offsets = counts.select(
         "_bucket",
-        (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
-    ).fillna(0, ["_before"])
+        F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+    )
     within = Window.partitionBy("_bucket").orderBy(order_by)
     base = high_water if isinstance(high_water, Column) else F.lit(int(high_water))
     return (

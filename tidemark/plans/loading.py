@@ -162,3 +162,175 @@ def rebuild_history_from_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_snapshot_from_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return history.rebuild_snapshot(history.successful_batches(t.stage_posts, t.run_log))
+
+
+# Statements of the results above in plain SQL over the stored tables (views named as the tables).
+
+PENDING_FETCH_RUN_SQL = """
+(SELECT run_id FROM (SELECT run_id, max(fetched_at) AS last FROM api_payloads GROUP BY run_id)
+ WHERE run_id NOT IN (SELECT run_id FROM run_log) ORDER BY last DESC, run_id DESC LIMIT 1)
+"""
+
+FETCH_TIME_MS_SQL = """
+(SELECT epoch_us(max(fetched_at)) // 1000 FROM api_payloads WHERE run_id = """ + PENDING_FETCH_RUN_SQL + """)
+"""
+
+LATEST_STAGED_RUN_SQL = """
+(SELECT load_run_id FROM stage_posts GROUP BY load_run_id
+ ORDER BY max(load_at_epoch_ms) DESC, load_run_id DESC LIMIT 1)
+"""
+
+
+def row_hash_sql(prefix: str = "") -> str:
+    """The change hash as a SQL expression over columns with an optional table prefix."""
+    p = prefix
+    parts = [
+        f"coalesce(CAST({p}post_id AS VARCHAR), '')", f"coalesce(CAST({p}user_id AS VARCHAR), '')",
+        f"coalesce({p}user_name, '')", f"coalesce({p}user_email, '')", f"coalesce({p}title, '')",
+        f"coalesce({p}body, '')", f"coalesce(CAST({p}comment_count AS VARCHAR), '')",
+    ]
+    return "sha256(" + " || '||' || ".join(parts) + ")"
+
+
+COMMENT_COUNTS_SQL = "SELECT post_id, CAST(count(*) AS INTEGER) AS comment_count FROM raw_comments GROUP BY post_id"
+
+JOIN_POST_AUTHOR_SQL = """
+SELECT p.id AS post_id, p.user_id, p.title, p.body, u.name AS user_name, u.email AS user_email
+FROM raw_posts p JOIN raw_users u ON u.id = p.user_id
+"""
+
+JOIN_COMMENT_COUNTS_SQL = """
+SELECT p.id AS post_id, CAST(coalesce(c.n, 0) AS INTEGER) AS comment_count
+FROM raw_posts p LEFT JOIN (SELECT post_id, count(*) AS n FROM raw_comments GROUP BY post_id) c ON c.post_id = p.id
+"""
+
+ROW_HASH_SQL = "SELECT post_id, " + row_hash_sql() + " AS row_hash FROM post_snapshot"
+
+
+def enriched_sql(run_sql: str, time_sql: str) -> str:
+    return f"""
+SELECT e.*, {row_hash_sql('e.')} AS row_hash, {run_sql} AS load_run_id, {time_sql} AS load_at_epoch_ms FROM (
+  SELECT p.id AS post_id, p.user_id, u.name AS user_name, u.email AS user_email, p.title, p.body,
+         CAST(coalesce(c.n, 0) AS INTEGER) AS comment_count
+  FROM raw_posts p JOIN raw_users u ON u.id = p.user_id
+  LEFT JOIN (SELECT post_id, count(*) AS n FROM raw_comments GROUP BY post_id) c ON c.post_id = p.id
+) e
+"""
+
+
+ENRICH_POSTS_SQL = enriched_sql(PENDING_FETCH_RUN_SQL, FETCH_TIME_MS_SQL)
+
+ENRICH_AND_STAGE_RUN_SQL = ENRICH_POSTS_SQL
+
+STAGE_APPEND_SQL = "SELECT * FROM stage_posts UNION ALL " + ENRICH_POSTS_SQL
+
+STAGE_BATCH_FILTER_SQL = "SELECT * FROM stage_posts WHERE load_run_id = " + LATEST_STAGED_RUN_SQL
+
+BATCH_CTE = "WITH b AS (SELECT DISTINCT * FROM stage_posts WHERE load_run_id = " + LATEST_STAGED_RUN_SQL + ")"
+
+_TAKE_BATCH = "(s.post_id IS NULL OR (b.post_id IS NOT NULL AND s.row_hash IS DISTINCT FROM b.row_hash))"
+
+
+def _pick(batch_col: str, stored_col: str, name: str) -> str:
+    return f"CASE WHEN {_TAKE_BATCH} THEN b.{batch_col} ELSE s.{stored_col} END AS {name}"
+
+
+MERGE_SNAPSHOT_SQL = BATCH_CTE + """
+SELECT coalesce(b.post_id, s.post_id) AS post_id, """ + ", ".join(
+    [_pick(c, c, c) for c in ("user_id", "user_name", "user_email", "title", "body", "comment_count")]
+    + [_pick("load_run_id", "loaded_run_id", "loaded_run_id"), _pick("load_at_epoch_ms", "loaded_at_epoch_ms", "loaded_at_epoch_ms"), _pick("row_hash", "row_hash", "row_hash")]
+) + """
+FROM post_snapshot s FULL OUTER JOIN b ON s.post_id = b.post_id
+"""
+
+NEW_VERSION_ROWS_SQL = BATCH_CTE + """
+SELECT b.* FROM b WHERE NOT EXISTS (
+  SELECT 1 FROM post_history h WHERE h.is_current AND h.post_id = b.post_id AND h.row_hash = b.row_hash)
+"""
+
+CHANGED_CURRENT_ROWS_SQL = BATCH_CTE + """
+SELECT h.* FROM post_history h WHERE h.is_current AND EXISTS (
+  SELECT 1 FROM b WHERE b.post_id = h.post_id AND b.row_hash IS DISTINCT FROM h.row_hash)
+"""
+
+ASSIGN_SURROGATE_IDS_SQL = """
+WITH n AS (""" + NEW_VERSION_ROWS_SQL + """)
+SELECT post_id, (SELECT coalesce(max(id), 0) FROM post_history) + row_number() OVER (ORDER BY post_id) AS id FROM n
+"""
+
+MERGE_HISTORY_SQL = BATCH_CTE + """
+SELECT h.id, h.post_id, h.user_id, h.user_name, h.user_email, h.title, h.body, h.comment_count, h.row_hash,
+       h.valid_from_run_id, h.valid_from_epoch_ms,
+       h.is_current AND NOT EXISTS (SELECT 1 FROM b WHERE b.post_id = h.post_id AND b.row_hash IS DISTINCT FROM h.row_hash) AS is_current
+FROM post_history h
+UNION ALL
+SELECT (SELECT coalesce(max(id), 0) FROM post_history) + row_number() OVER (ORDER BY b.post_id),
+       b.post_id, b.user_id, b.user_name, b.user_email, b.title, b.body, b.comment_count, b.row_hash,
+       b.load_run_id, b.load_at_epoch_ms, true
+FROM b WHERE NOT EXISTS (SELECT 1 FROM post_history h WHERE h.is_current AND h.post_id = b.post_id AND h.row_hash = b.row_hash)
+"""
+
+LOAD_METRICS_SQL = BATCH_CTE + """
+SELECT 'post_snapshot' AS target, 'insert' AS action,
+       (SELECT count(*) FROM b WHERE b.post_id NOT IN (SELECT post_id FROM post_snapshot)) AS n_rows
+UNION ALL SELECT 'post_snapshot', 'update',
+       (SELECT count(*) FROM b JOIN post_snapshot s ON s.post_id = b.post_id WHERE s.row_hash IS DISTINCT FROM b.row_hash)
+UNION ALL SELECT 'post_snapshot', 'unchanged',
+       (SELECT count(*) FROM b JOIN post_snapshot s ON s.post_id = b.post_id WHERE s.row_hash IS NOT DISTINCT FROM b.row_hash)
+UNION ALL SELECT 'post_history', 'insert', (SELECT count(*) FROM (""" + NEW_VERSION_ROWS_SQL.replace(BATCH_CTE, "") + """))
+UNION ALL SELECT 'post_history', 'close', (SELECT count(*) FROM (""" + CHANGED_CURRENT_ROWS_SQL.replace(BATCH_CTE, "") + """))
+UNION ALL SELECT 'post_history', 'unchanged',
+       (SELECT count(*) FROM b WHERE EXISTS (SELECT 1 FROM post_history h WHERE h.is_current AND h.post_id = b.post_id AND h.row_hash = b.row_hash))
+"""
+
+PURGE_COMPLETED_STAGE_SQL = """
+SELECT * FROM stage_posts WHERE load_run_id NOT IN (
+  SELECT run_id FROM run_log WHERE status = 'SUCCESS' AND run_id <> """ + LATEST_STAGED_RUN_SQL + """)
+"""
+
+ROLLBACK_INGEST_RUN_SQL = """
+SELECT * FROM raw_posts WHERE ingested_run_id IS DISTINCT FROM (
+  SELECT ingested_run_id FROM raw_posts GROUP BY ingested_run_id
+  ORDER BY max(ingested_at_epoch_ms) DESC, ingested_run_id ASC LIMIT 1)
+"""
+
+HISTORY_VALIDITY_INTERVALS_SQL = """
+SELECT id, post_id, valid_from_epoch_ms,
+       lead(valid_from_epoch_ms) OVER (PARTITION BY post_id ORDER BY valid_from_epoch_ms, id) AS valid_to_epoch_ms, is_current
+FROM post_history
+"""
+
+HISTORY_AS_OF_SQL = """
+WITH t AS (SELECT (min(valid_from_epoch_ms) + max(valid_from_epoch_ms)) // 2 AS at FROM post_history)
+SELECT post_id, id, row_hash, comment_count, user_email, valid_from_run_id FROM (
+  SELECT h.*, row_number() OVER (PARTITION BY post_id ORDER BY valid_from_epoch_ms DESC, id DESC) AS rn
+  FROM post_history h, t WHERE h.valid_from_epoch_ms <= t.at
+) WHERE rn = 1
+"""
+
+SUCCESSFUL_BATCHES_CTE = """
+WITH rows AS (
+  SELECT DISTINCT * FROM stage_posts WHERE load_run_id IN (SELECT run_id FROM run_log WHERE status = 'SUCCESS')
+), ordered AS (
+  SELECT r.*, min(load_at_epoch_ms) OVER (PARTITION BY load_run_id) AS batch_start FROM rows r
+), marked AS (
+  SELECT o.*,
+    row_number() OVER w = 1 OR row_hash IS DISTINCT FROM lag(row_hash) OVER w AS starts,
+    row_number() OVER (PARTITION BY post_id ORDER BY batch_start DESC, load_run_id DESC) AS from_last
+  FROM ordered o WINDOW w AS (PARTITION BY post_id ORDER BY batch_start, load_run_id)
+)
+"""
+
+REBUILD_HISTORY_FROM_STAGE_SQL = SUCCESSFUL_BATCHES_CTE + """
+SELECT post_id, user_id, user_name, user_email, title, body, comment_count, row_hash,
+       load_run_id AS valid_from_run_id, load_at_epoch_ms AS valid_from_epoch_ms,
+       row_number() OVER (PARTITION BY post_id ORDER BY batch_start DESC, load_run_id DESC) = 1 AS is_current
+FROM marked WHERE starts
+"""
+
+REBUILD_SNAPSHOT_FROM_STAGE_SQL = SUCCESSFUL_BATCHES_CTE + """
+SELECT post_id, user_id, user_name, user_email, title, body, comment_count,
+       load_run_id AS loaded_run_id, load_at_epoch_ms AS loaded_at_epoch_ms, row_hash FROM (
+  SELECT m.*, row_number() OVER (PARTITION BY post_id ORDER BY batch_start DESC, load_run_id DESC) AS k FROM marked m WHERE starts
+) WHERE k = 1
+"""

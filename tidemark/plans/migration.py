@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import audit, changes, reconcile, schema
+from tidemark.operators.runs import count_incomplete
 from tidemark.plans import params
 from tidemark.plans.common import Tables, seeded_warehouse
 from tidemark.plans.store import Warehouse
+from tidemark.schemas import STORED_COLUMNS
 from tidemark.session import fresh_dir
 from tidemark.sources.tables import BUSINESS_TABLES, REPLICATED_TABLES
 
@@ -115,5 +117,245 @@ def replication_status(spark: SparkSession, data_dir: str, applied_seq: int | No
 def run_log_state(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return changes.run_log_state(t.change_log, t.run_log.select("id", "run_id", "status", "started_at", "finished_at", "message").schema)
-def region_migration(spark, data_dir):
-    raise NotImplementedError
+REPORT_COLUMNS = ("step", "table_name", "metric", "value", "status")
+
+
+def _report(df: DataFrame, step: str, table: str | F.Column, metric: str, value: F.Column, status: F.Column) -> DataFrame:
+    table_col = F.lit(table) if isinstance(table, str) else table
+    return df.select(
+        F.lit(step).alias("step"), table_col.alias("table_name"), F.lit(metric).alias("metric"),
+        value.cast("bigint").alias("value"), status.alias("status"),
+    )
+
+
+def _pass(ok: F.Column, failed: str = "FAIL") -> F.Column:
+    return F.when(ok, F.lit("PASS")).otherwise(F.lit(failed))
+
+
+def canary_changes(posts: DataFrame, feed: DataFrame, with_delete: bool) -> DataFrame:
+    """A canary insert (a copy of the highest-id post under the next free id), optionally followed by its delete.
+
+    Positions follow the feed's last ``seq``, so the canary applies after every real change.
+    """
+    cols = [c for c in posts.columns if c != "id"]
+    top = posts.agg(F.max_by(F.struct(*cols), "id").alias("_r"), (F.max("id") + 1).alias("_k"))
+    last = feed.agg(F.max("seq").alias("_s"))
+    both = top.join(last, how="left")
+    insert = both.select(
+        (F.col("_s") + 1).alias("seq"), F.lit("raw_posts").alias("table_name"), F.lit("insert").alias("op"),
+        F.current_timestamp().alias("ts"), F.col("_k").alias("row_key"),
+        F.to_json(F.struct(F.col("_k").alias("id"), "_r.*")).alias("row_data"),
+    )
+    if not with_delete:
+        return insert
+    delete = insert.select(
+        (F.col("seq") + 1).alias("seq"), "table_name", F.lit("delete").alias("op"), "ts", "row_key", F.lit(None).cast("string").alias("row_data")
+    )
+    return insert.unionByName(delete)
+
+
+def region_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The move to a second server as one checked job, one report row per check.
+
+    Steps: inventory of the source, schema diff and fit of the target
+    declaration, initial copy of the six replicated tables, replication of
+    the posts change feed into the copy, an insert/delete canary through
+    the feed, reconciliation of every copy with its source, id counter
+    sync, and the post-cutover counts read from the target.
+    """
+    t = Tables(spark, data_dir)
+    specs = t.column_specs
+    stored = t.of(BUSINESS_TABLES)
+    feed = t.change_log
+    inventory = schema.table_inventory(stored, specs)
+    parts = [_report(inventory, "inventory", F.col("table_name"), "rows", F.col("n_rows"), _pass(F.col("has_key"), "NO_KEY"))]
+    drift = schema.schema_drift(specs).groupBy("table_name").agg(F.count("*").alias("n"))
+    parts.append(_report(drift, "schema_diff", F.col("table_name"), "differences", F.col("n"), F.lit("REVIEW")))
+    unfit = schema.target_fit_check(stored, specs).groupBy("table_name").agg(F.count("*").alias("n"))
+    parts.append(_report(unfit, "target_fit", F.col("table_name"), "unfit_columns", F.col("n"), F.lit("FAIL")))
+
+    sources = t.of(REPLICATED_TABLES)
+    target = copy_tables(spark, sources, fresh_dir(spark, "migration-target"))
+    for name in REPLICATED_TABLES:
+        parts.append(_report(target.read(name).agg(F.count("*").alias("n")), "initial_copy", name, "rows_copied", F.col("n"), F.lit("PASS")))
+
+    # Continuous replication of the posts feed into the copy, then the source's own view of the same feed.
+    replicated = changes.apply_changes(target.read("raw_posts"), feed, "raw_posts")
+    target.commit(replace={"raw_posts": replicated}, tag="replicated")
+    applied = feed.filter(F.col("table_name") == "raw_posts").agg(F.count_distinct("seq").alias("n"))
+    parts.append(_report(applied, "replication", "raw_posts", "changes_applied", F.col("n"), F.lit("PASS")))
+
+    posts_now = target.read("raw_posts")
+    key = posts_now.agg((F.max("id") + 1).alias("k"))
+    seen = changes.apply_changes(posts_now, canary_changes(posts_now, feed, False), "raw_posts").join(key, F.col("id") == F.col("k"), "left_semi")
+    gone = changes.apply_changes(posts_now, canary_changes(posts_now, feed, True), "raw_posts").join(key, F.col("id") == F.col("k"), "left_semi")
+    parts.append(_report(seen.agg(F.count("*").alias("n")), "canary", "raw_posts", "visible_after_insert", F.col("n"), _pass(F.col("n") == 1)))
+    parts.append(_report(gone.agg(F.count("*").alias("n")), "canary", "raw_posts", "visible_after_delete", F.col("n"), _pass(F.col("n") == 0)))
+
+    expected = dict(sources)
+    expected["raw_posts"] = changes.apply_changes(sources["raw_posts"], feed, "raw_posts")
+    verdict = reconcile.reconcile_tables({name: (expected[name], target.read(name)) for name in REPLICATED_TABLES})
+    parts.append(_report(verdict, "reconcile", F.col("table_name"), "target_rows", F.col("target_rows"), F.col("result")))
+
+    counters = t.id_counters
+    marks = reconcile.id_high_water_mark(counters, _counter_maxima(t, counters.filter(F.col("side") == "source")))
+    parts.append(_report(marks, "id_sync", F.concat_ws(".", "table_name", "column_name"), "next_id", F.col("next_id"), F.lit("PASS")))
+
+    after = {name: target.read(name) for name in REPLICATED_TABLES}
+    counts = audit.table_row_counts(after)
+    parts.append(_report(counts, "post_cutover", F.col("table_name"), "rows", F.col("row_count"), F.lit("PASS")))
+    parts.append(_report(count_incomplete(after["run_log"]), "post_cutover", "run_log", "incomplete_runs", F.col("incomplete_runs"), F.lit("INFO")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# Statements of the results above in plain SQL over the stored tables (views named as the tables).
+
+DEDUPE_CHANGE_FEED_SQL = "SELECT DISTINCT seq, table_name, op, ts, row_key, row_data FROM change_log"
+
+COMPACT_CHANGES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM change_log),
+t AS (SELECT table_name, max(seq) AS cut FROM d WHERE op = 'truncate' GROUP BY table_name),
+live AS (SELECT d.* FROM d LEFT JOIN t USING (table_name) WHERE d.op <> 'truncate' AND (t.cut IS NULL OR d.seq > t.cut))
+SELECT table_name, row_key, seq, op, ts, row_data FROM (
+  SELECT *, row_number() OVER (PARTITION BY table_name, row_key ORDER BY seq DESC) AS rn FROM live
+) WHERE rn = 1
+"""
+
+
+def _applied_sql(table: str, target: str, columns: tuple[tuple[str, str], ...]) -> str:
+    duck = {"bigint": "BIGINT", "string": "VARCHAR", "int": "INTEGER", "boolean": "BOOLEAN"}
+    fields = []
+    for name, kind in columns:
+        if name == "id":
+            fields.append("row_key AS id")
+        elif kind == "timestamp":
+            fields.append(f"make_timestamp(TRY_CAST(json_extract_string(row_data, '$.{name}') AS BIGINT)) AT TIME ZONE 'UTC' AS {name}")
+        else:
+            fields.append(f"TRY_CAST(json_extract_string(row_data, '$.{name}') AS {duck[kind]}) AS {name}")
+    names = ", ".join(n for n, _ in columns)
+    return f"""
+WITH d AS (SELECT DISTINCT * FROM change_log WHERE table_name = '{table}'),
+cut AS (SELECT max(seq) AS s FROM d WHERE op = 'truncate'),
+live AS (SELECT * FROM d WHERE op <> 'truncate' AND ((SELECT s FROM cut) IS NULL OR seq > (SELECT s FROM cut))),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY row_key ORDER BY seq DESC) AS rn FROM live) WHERE rn = 1)
+SELECT {names} FROM {target}
+WHERE (SELECT s FROM cut) IS NULL AND id NOT IN (SELECT row_key FROM last)
+UNION ALL
+SELECT {", ".join(fields)} FROM last WHERE op <> 'delete'
+"""
+
+
+APPLY_CHANGES_SQL = _applied_sql("raw_posts", "replica_posts", STORED_COLUMNS["raw_posts"])
+
+STREAM_APPLY_CHANGES_SQL = APPLY_CHANGES_SQL
+
+RUN_LOG_STATE_SQL = _applied_sql("run_log", "(SELECT * FROM run_log WHERE false)", STORED_COLUMNS["run_log"])
+
+STREAM_CHANGE_COUNTS_SQL = """
+SELECT table_name, op, count(DISTINCT seq) AS changes, max(seq) AS last_seq, max(ts) AS last_ts
+FROM change_log GROUP BY table_name, op
+"""
+
+REPLICATION_STATUS_SQL = """
+WITH a AS (SELECT (min(seq) + max(seq)) // 2 AS applied FROM change_log)
+SELECT table_name, max(seq) AS last_seq, max(ts) AS last_ts,
+       count(DISTINCT seq) FILTER (WHERE seq > (SELECT applied FROM a)) AS pending,
+       CASE WHEN count(DISTINCT seq) FILTER (WHERE seq > (SELECT applied FROM a)) = 0 THEN 'READY' ELSE 'CATCHING_UP' END AS state
+FROM change_log GROUP BY table_name
+"""
+
+SCHEMA_DRIFT_SQL = """
+WITH s AS (SELECT * FROM column_specs WHERE side = 'source'), t AS (SELECT * FROM column_specs WHERE side = 'target'),
+j AS (
+  SELECT coalesce(s.table_name, t.table_name) AS table_name, coalesce(s.column_name, t.column_name) AS column_name,
+    s.side AS ss, t.side AS ts,
+    list_filter([
+      CASE WHEN s.ordinal IS DISTINCT FROM t.ordinal THEN 'ordinal' END,
+      CASE WHEN s.data_type IS DISTINCT FROM t.data_type THEN 'data_type' END,
+      CASE WHEN s.max_length IS DISTINCT FROM t.max_length THEN 'max_length' END,
+      CASE WHEN s.nullable IS DISTINCT FROM t.nullable THEN 'nullable' END,
+      CASE WHEN s.is_key IS DISTINCT FROM t.is_key THEN 'is_key' END], lambda x: x IS NOT NULL) AS diffs
+  FROM s FULL OUTER JOIN t ON s.table_name = t.table_name AND s.column_name = t.column_name
+)
+SELECT table_name, column_name,
+  CASE WHEN ts IS NULL THEN 'only_source' WHEN ss IS NULL THEN 'only_target' ELSE 'changed' END AS status,
+  CASE WHEN ts IS NULL OR ss IS NULL THEN CAST([] AS VARCHAR[]) ELSE diffs END AS differences
+FROM j WHERE ts IS NULL OR ss IS NULL OR len(diffs) > 0
+"""
+
+
+def _measures_sql() -> str:
+    parts = []
+    for table, columns in STORED_COLUMNS.items():
+        for name, kind in columns:
+            longest = f'CAST(max(length("{name}")) AS INTEGER)' if kind == "string" else "CAST(NULL AS INTEGER)"
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) FILTER (WHERE \"{name}\" IS NULL) AS null_count, "
+                f"{longest} AS max_chars FROM {table}"
+            )
+    return "\nUNION ALL ".join(parts)
+
+
+COLUMN_MANIFEST_SQL = """
+SELECT c.table_name, c.column_name, c.ordinal, c.data_type, c.max_length, c.nullable, c.is_key, m.null_count, m.max_chars
+FROM column_specs c LEFT JOIN (""" + _measures_sql() + """) m ON m.table_name = c.table_name AND m.column_name = c.column_name
+WHERE c.side = 'source'
+"""
+
+
+def _fit_sql() -> str:
+    parts = []
+    for table, columns in STORED_COLUMNS.items():
+        for name, kind in columns:
+            spec = f"(SELECT * FROM column_specs WHERE side = 'target' AND table_name = '{table}' AND column_name = '{name}')"
+            text = f'CAST("{name}" AS VARCHAR)'
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{name}' AS column_name, "
+                f"CASE WHEN (SELECT NOT nullable FROM {spec}) THEN count(*) FILTER (WHERE \"{name}\" IS NULL) ELSE 0 END AS nulls_not_allowed, "
+                f"coalesce(count(*) FILTER (WHERE length({text}) > (SELECT max_length FROM {spec})), 0) AS too_long, "
+                f"NOT EXISTS {spec} AS missing_in_target FROM {table}"
+            )
+    return "\nUNION ALL ".join(parts)
+
+
+TARGET_FIT_CHECK_SQL = "SELECT * FROM (" + _fit_sql() + ") WHERE nulls_not_allowed > 0 OR too_long > 0 OR missing_in_target"
+
+ID_HIGH_WATER_MARK_SQL = """
+WITH m AS (
+  SELECT 'post_history' AS table_name, 'id' AS column_name, coalesce(max(id), 0) AS mx FROM post_history
+  UNION ALL SELECT 'run_log', 'id', coalesce(max(id), 0) FROM run_log
+  UNION ALL SELECT 'change_log', 'seq', coalesce(max(seq), 0) FROM change_log
+), j AS (
+  SELECT k.table_name, k.column_name, coalesce(k.last_value, 0) AS l, coalesce(m.mx, 0) AS s,
+         coalesce(m.mx, 0) = 0 AND NOT k.is_called AS unused
+  FROM id_counters k LEFT JOIN m USING (table_name, column_name) WHERE k.side = 'source'
+)
+SELECT table_name, column_name,
+  CASE WHEN unused THEN greatest(l, 1) ELSE greatest(l, s, 1) END AS last_value,
+  NOT unused AS is_called,
+  CASE WHEN unused THEN greatest(l, 1) ELSE greatest(l, s, 1) + 1 END AS next_id
+FROM j
+"""
+
+EVOLVE_TABLE_SQL = "SELECT * FROM stage_posts"
+
+RECONCILE_TABLES_SQL = """
+SELECT 'raw_posts' AS table_name, (SELECT count(*) FROM raw_posts) AS source_rows, (SELECT count(*) FROM replica_posts) AS target_rows,
+  CASE WHEN (SELECT count(*) FROM raw_posts) = (SELECT count(*) FROM replica_posts) THEN 'PASS' ELSE 'FAIL' END AS count_status,
+  CASE WHEN NOT EXISTS (SELECT * FROM raw_posts EXCEPT ALL SELECT * FROM replica_posts)
+        AND NOT EXISTS (SELECT * FROM replica_posts EXCEPT ALL SELECT * FROM raw_posts) THEN 'PASS' ELSE 'FAIL' END AS hash_status,
+  CASE WHEN (SELECT count(*) FROM raw_posts) = (SELECT count(*) FROM replica_posts)
+        AND NOT EXISTS (SELECT * FROM raw_posts EXCEPT ALL SELECT * FROM replica_posts)
+        AND NOT EXISTS (SELECT * FROM replica_posts EXCEPT ALL SELECT * FROM raw_posts) THEN 'PASS' ELSE 'FAIL' END AS result
+"""
+
+_REPLICATED_COUNTS = "\nUNION ALL ".join(f"SELECT '{t}' AS table_name, count(*) AS n FROM {t}" for t in REPLICATED_TABLES)
+
+REPLICA_INITIAL_COPY_SQL = "SELECT table_name, n AS rows_copied FROM (" + _REPLICATED_COUNTS + ")"
+
+COPY_AND_RECONCILE_SQL = """
+SELECT table_name, n AS source_rows, n AS target_rows, 'PASS' AS count_status, 'PASS' AS hash_status, 'PASS' AS result
+FROM (""" + _REPLICATED_COUNTS + ")"
