@@ -241,8 +241,8 @@ WITH d AS (SELECT DISTINCT * FROM change_log WHERE table_name = '{table}'),
 cut AS (SELECT max(seq) AS s FROM d WHERE op = 'truncate'),
 live AS (SELECT * FROM d WHERE op <> 'truncate' AND ((SELECT s FROM cut) IS NULL OR seq > (SELECT s FROM cut))),
 last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY row_key ORDER BY seq DESC) AS rn FROM live) WHERE rn = 1)
-SELECT {names} FROM {target}
-WHERE (SELECT s FROM cut) IS NULL AND id NOT IN (SELECT row_key FROM last)
+SELECT {names} FROM {target} AS tgt
+WHERE (SELECT s FROM cut) IS NULL AND NOT EXISTS (SELECT 1 FROM last WHERE last.row_key = tgt.id)
 UNION ALL
 SELECT {", ".join(fields)} FROM last WHERE op <> 'delete'
 """
