@@ -39,9 +39,14 @@ def as_of(history: DataFrame, at_epoch_ms: int, columns: tuple[str, ...] | None
 
 
 def successful_batches(stage: DataFrame, run_log: DataFrame) -> DataFrame:
-    """Distinct staged rows of runs logged 'SUCCESS', with ``_batch_order`` (batch start, then run id)."""
+    """Staged rows of runs logged 'SUCCESS', with ``_batch_order`` (batch start, then run id).
+
+    Exact repeats of a staged row share ``(load_run_id, post_id)``; they are
+    removed by the per-post windows that replay the batches, which shuffle
+    by ``post_id`` once.
+    """
     ok = run_log.filter(F.col("status") == "SUCCESS").select(F.col("run_id").alias("load_run_id")).distinct()
-    rows = stage.join(ok, "load_run_id", "left_semi").distinct()
+    rows = stage.join(ok, "load_run_id", "left_semi")
     starts = rows.groupBy("load_run_id").agg(F.min("load_at_epoch_ms").alias("_batch_start"))
     return rows.join(starts, "load_run_id").withColumn("_batch_order", F.struct("_batch_start", "load_run_id"))
 
@@ -49,9 +54,12 @@ def successful_batches(stage: DataFrame, run_log: DataFrame) -> DataFrame:
 def _version_starts(batches: DataFrame) -> DataFrame:
     """Batch rows of each post in batch order, marked where the hash differs from the previous row."""
     w = Window.partitionBy("post_id").orderBy("_batch_order")
+    # One shuffle by post: both the repeat removal and the version windows are clustered by it.
+    once = batches.repartition("post_id").withColumn("_copy", F.row_number().over(Window.partitionBy("post_id", "load_run_id").orderBy("_batch_order")))
+    once = once.filter(F.col("_copy") == 1).drop("_copy")
     prev = F.lag("row_hash").over(w)
     first = F.row_number().over(w) == 1
-    return batches.withColumn("_starts", first | ~F.col("row_hash").eqNullSafe(prev))
+    return once.withColumn("_starts", first | ~F.col("row_hash").eqNullSafe(prev))
 
 
 def rebuild_history(batches: DataFrame) -> DataFrame:

@@ -96,20 +96,40 @@ def new_version_rows(history: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
+def range_bucket(key: Column, bounds: list) -> Column:
+    """Index of the key range holding ``key``: the number of ``bounds`` (sorted) below or at it.
+
+    Built as a balanced tree of comparisons, so a row costs log2(len(bounds)) tests.
+    """
+
+    def pick(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(key < F.lit(bounds[mid]), pick(lo, mid)).otherwise(pick(mid + 1, hi))
+
+    return pick(0, len(bounds))
+
+
 def assign_surrogate_ids(rows: DataFrame, high_water: Column | int, order_by: str = "post_id", buckets: int | None = None) -> DataFrame:
     """``rows`` with ``id`` = high_water + 1 .. high_water + n in ``order_by`` order, without gaps.
 
-    A global row_number would run in one task. Instead rows are range
-    partitioned on ``order_by`` into ``buckets`` key ranges (boundaries come
-    from a distributed sample), the small per-bucket counts are prefix-summed,
-    and rows are numbered within their bucket. The id order equals the key
-    order, and no task holds more than one key range.
+    ``order_by`` must be unique among ``rows``. A global row_number would run
+    in one task. Instead the key space is cut into ``buckets`` ranges at
+    approximate quantiles (one mergeable sketch aggregate; the cut points, at
+    most ``buckets`` values, come back to the driver), rows are counted per
+    range, the per-range counts (one row per range) are prefix-summed and
+    broadcast, and rows are numbered within their range. Rows are shuffled
+    once, by range, for the numbering.
     """
     if buckets is None:
         buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = rows.repartitionByRange(buckets, order_by).withColumn("_bucket", F.spark_partition_id())
+    fractions = [i / buckets for i in range(1, buckets)]
+    cuts = rows.agg(F.percentile_approx(order_by, fractions, 10_000).alias("_q")).first()["_q"] if fractions else []
+    bounds = sorted({c for c in (cuts or []) if c is not None})
+    keyed = rows.withColumn("_bucket", range_bucket(F.col(order_by), bounds))
     counts = keyed.groupBy("_bucket").agg(F.count("*").alias("_n"))
-    # One row per bucket: a bounded table, safe to broadcast.
+    # One row per key range: a bounded table, safe to broadcast.
     offsets = counts.select(
         "_bucket",
         F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
@@ -153,6 +173,16 @@ def merge_history(history: DataFrame, batch: DataFrame, high_water: int | None =
     return old.unionByName(appended), appended
 
 
+def stage_batch(stage: DataFrame, run_id: str) -> DataFrame:
+    """One run's staged rows, each exact repeat once.
+
+    Staged rows that share ``(load_run_id, post_id)`` are copies of one row,
+    so the repeats are dropped by post key: the rows are shuffled by
+    ``post_id`` once, and the merge joins on that key reuse the partitioning.
+    """
+    return stage.filter(F.col("load_run_id") == F.lit(run_id)).dropDuplicates(["post_id"])
+
+
 def purge_completed_stage(stage: DataFrame, run_log: DataFrame, current_run_id: str) -> DataFrame:
     """Stage rows except those of runs logged 'SUCCESS' other than ``current_run_id``.
 

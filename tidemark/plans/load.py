@@ -62,13 +62,11 @@ def checked_records(wh, pages: DataFrame) -> tuple[DataFrame, dict[str, DataFram
     """
     judged = wh.scratch("judged", pl.judge_bodies(pages))
     records = pl.records_of(judged)
-    internal = ("rec",)
-    checked = {}
+    frames = {}
     for d in DATASETS:
         analyzed = ingest.analyze(records, ingest.SPECS[d])
-        keep = [c for c in analyzed.columns if c not in internal and not c.startswith("_")]
-        checked[d] = wh.scratch(f"checked-{d}", analyzed.select(*keep))
-    return judged, checked
+        frames[d] = analyzed.select(*[c for c in analyzed.columns if c != "rec" and not c.startswith("_")])
+    return judged, wh.scratch_many(frames)
 
 
 def first_violation(judged: DataFrame, checked: dict[str, DataFrame]):
@@ -114,7 +112,11 @@ def ingest_run(wh, run_id: str, at_ms: int) -> dict[str, dict[str, int | None]]:
     bad = first_violation(judged, checked)
     if bad is not None:
         raise PayloadError(f"{bad['dataset']} page {bad['body_id']} record {bad['pos']}: {', '.join(bad['reasons'])}")
-    received = {d: df.count() for d, df in checked.items()}
+    sizes = None
+    for d, df in checked.items():
+        part = df.agg(F.count("*").alias("n")).select(F.lit(d).alias("dataset"), "n")
+        sizes = part if sizes is None else sizes.unionByName(part)
+    received = {r["dataset"]: r["n"] for r in sizes.collect()}
     append, replace = raw_writes(wh, checked, run_id, at_ms)
     wh.commit(replace=replace, append=append, tag=f"raw:{run_id}")
     inserted = wh.read_part("raw_posts", -1).count()
@@ -153,7 +155,7 @@ def append_stage(wh, batch: DataFrame, run_id: str, check_rules: bool = False) -
 
 def staged_batch(wh, run_id: str) -> DataFrame:
     """The distinct staged rows of one run (exact repeats once)."""
-    return wh.read("stage_posts").filter(F.col("load_run_id") == run_id).distinct()
+    return merge.stage_batch(wh.read("stage_posts"), run_id)
 
 
 def merge_run(wh, run_id: str) -> dict[str, int]:
@@ -161,7 +163,8 @@ def merge_run(wh, run_id: str) -> dict[str, int]:
 
     Returns ``snapshot_writes, history_inserted, history_closed``.
     """
-    batch = staged_batch(wh, run_id)
+    # The batch feeds both merges and the id numbering; it is deduplicated once and written.
+    batch = wh.scratch("batch", staged_batch(wh, run_id))
     snapshot = wh.read("post_snapshot")
     history = wh.read("post_history")
     current_before = history.filter("is_current").count()

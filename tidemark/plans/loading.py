@@ -54,7 +54,7 @@ def stage_batch_filter(spark: SparkSession, data_dir: str, run_id: str | None =
 def _batch(t: Tables, run_id):
     stage = t.stage_posts
     run_id = run_id or params.latest_staged_run(stage)
-    return run_id, stage.filter(F.col("load_run_id") == run_id).distinct()
+    return run_id, merge.stage_batch(stage, run_id)
 
 
 def merge_snapshot(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:

@@ -83,6 +83,13 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    def scratch_many(self, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """:meth:`scratch` for several independent results, written side by side."""
+        names = list(frames)
+        with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+            done = list(pool.map(lambda n: self.scratch(n, frames[n]), names))
+        return dict(zip(names, done))
+
     def _write(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
         path = f"{self.root}/{name}/v{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
