@@ -71,3 +71,70 @@ def test_violations(spark, folder):
     got = sorted((r["body_id"], r["pos"], list(r["reasons"])) for r in ingestion.payload_violations(spark, root).collect())
     want = sorted([(b, -1, [reason]) for b, reason in model["invalid"]] + [(b, p, a[3]) for (b, p), (_, _, a) in model["analysed"].items() if a[3]])
     assert got == want
+
+
+def _responses(rows):
+    best = {}
+    for row in rows:
+        k = (row["run_id"], row["dataset"], row["page"])
+        if k not in best or (row["fetched_at"], row["body_id"]) > (best[k]["fetched_at"], best[k]["body_id"]):
+            best[k] = row
+    return list(best.values())
+
+
+def _pending_run(root):
+    rows = _bodies(root)
+    logged = {r["run_id"] for r in pq.read_table(os.path.join(root, "run_log.parquet")).to_pylist()}
+    last = {}
+    for r in rows:
+        last[r["run_id"]] = max(last.get(r["run_id"], r["fetched_at"]), r["fetched_at"])
+    run = max((t, r) for r, t in last.items() if r not in logged)[1]
+    return run, int(last[run].timestamp() * 1000)
+
+
+def _mapped_by_run(root, run, dataset):
+    """Mapped rows of a run's response pages in (page, pos) order."""
+    out = []
+    for row in sorted(_responses(_bodies(root)), key=lambda r: r["page"]):
+        if row["run_id"] != run or row["dataset"] != dataset:
+            continue
+        reason, records = judge(row["http_status"], row["body"])
+        for pos, rec in enumerate(records or []):
+            mapped = analyse(dataset, rec)[2]
+            if mapped is not None:
+                out.append(mapped)
+    return out
+
+
+def test_profile(spark, folder):
+    root, _ = folder
+    counts = {}
+    for row in _responses(_bodies(root)):
+        reason, records = judge(row["http_status"], row["body"])
+        for rec in records or []:
+            total = counts.setdefault((row["run_id"], row["dataset"]), {"_n": 0})
+            total["_n"] += 1
+            for key, value in rec.items():
+                c = total.setdefault(key, [0, 0])
+                c[0] += 1
+                c[1] += value is None
+    want = sorted((r, d, k, t["_n"], v[0], v[1]) for (r, d), t in counts.items() for k, v in t.items() if k != "_n")
+    got = sorted(tuple(r) for r in ingestion.payload_profile(spark, root).collect())
+    assert got == want
+
+
+def test_insert_if_absent_and_upsert(spark, folder):
+    root, _ = folder
+    run, at_ms = _pending_run(root)
+    stored = {r["id"]: r for r in pq.read_table(os.path.join(root, "raw_posts.parquet")).to_pylist()}
+    want = dict(stored)
+    for rec in _mapped_by_run(root, run, "posts"):
+        if rec["id"] not in want:
+            want[rec["id"]] = dict(rec, ingested_run_id=run, ingested_at_epoch_ms=at_ms)
+    got = {r["id"]: r.asDict() for r in ingestion.insert_if_absent(spark, root).collect()}
+    assert got == want
+    comments = {r["id"]: r for r in pq.read_table(os.path.join(root, "raw_comments.parquet")).to_pylist()}
+    for rec in _mapped_by_run(root, run, "comments"):
+        comments[rec["id"]] = dict(rec, ingested_run_id=run, ingested_at_epoch_ms=at_ms)
+    got = {r["id"]: r.asDict() for r in ingestion.upsert_overwrite(spark, root).collect()}
+    assert got == comments
