@@ -7,13 +7,15 @@ up. Tables that change together (the three raw tables; snapshot and history)
 are named in one record, so a reader sees all of a group's writes or none.
 Appends add a folder to a table's list without rewriting the old ones.
 
-The commit records are small JSON rows written by Spark under ``_commits``.
-There is one writer per warehouse.
+The commit records are small JSON rows under ``_commits``: written with a
+rename on a local or mounted file system, and by a Spark job on other
+storage. There is one writer per warehouse.
 """
 
 from __future__ import annotations
 
 import json
+import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -41,13 +43,7 @@ class Warehouse:
     def open(cls, spark: SparkSession, root: str, seed: dict[str, list[str]] | None = None) -> "Warehouse":
         """The warehouse at ``root`` in its last committed state (``seed`` when nothing is committed)."""
         wh = cls(spark, root, seed)
-        try:
-            log = spark.read.schema(_LOG_SCHEMA).json(f"{wh.root}/_commits").orderBy("version").collect()
-        except Exception as err:  # no commit folder yet
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-            log = []
-        for row in log:
+        for row in wh._read_log():
             changed = json.loads(row["tables"])
             wh.tables.update(changed)
             wh.version = row["version"]
@@ -56,6 +52,48 @@ class Warehouse:
                 wh.tags[row["tag"]] = row["version"]
         return wh
 
+    def _local_root(self) -> str | None:
+        """The root as a local path when it is on this machine's file system, else None."""
+        if "://" not in self.root and not self.root.startswith("file:"):
+            return self.root
+        if self.root.startswith("file:"):
+            return "/" + self.root[len("file:"):].lstrip("/")
+        return None
+
+    def _append_log(self, record: dict) -> None:
+        """Write one commit record; it becomes visible at once and whole (a rename, or a Spark job commit)."""
+        local = self._local_root()
+        if local is not None:
+            folder = os.path.join(local, "_commits")
+            os.makedirs(folder, exist_ok=True)
+            final = os.path.join(folder, f"{record['version']:010d}.json")
+            partial = final + f".{uuid.uuid4().hex[:8]}.partial"
+            with open(partial, "w", encoding="utf-8") as out:
+                out.write(json.dumps(record) + "\n")
+            os.replace(partial, final)
+            return
+        row = self.spark.createDataFrame([(record["version"], record["tag"], record["tables"])], _LOG_SCHEMA)
+        row.coalesce(1).write.mode("append").json(f"{self.root}/_commits")
+
+    def _read_log(self) -> list[dict]:
+        local = self._local_root()
+        if local is not None:
+            folder = os.path.join(local, "_commits")
+            if not os.path.isdir(folder):
+                return []
+            rows = []
+            for name in sorted(os.listdir(folder)):
+                if name.endswith(".json"):
+                    with open(os.path.join(folder, name), encoding="utf-8") as src:
+                        rows.append(json.loads(src.read()))
+            return sorted(rows, key=lambda r: r["version"])
+        try:
+            return [r.asDict() for r in self.spark.read.schema(_LOG_SCHEMA).json(f"{self.root}/_commits").orderBy("version").collect()]
+        except Exception as err:
+            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                raise
+            return []
+
     def _remember(self, version: int) -> None:
         """Keep the folders of every table as of ``version``, for reads of earlier states."""
         for name, paths in self.tables.items():
@@ -124,8 +162,7 @@ class Warehouse:
             else:
                 changed[name] = list(changed.get(name, self.tables.get(name, []))) + [path]
         version = self.version + 1
-        record = self.spark.createDataFrame([(version, tag, json.dumps(changed))], _LOG_SCHEMA)
-        record.coalesce(1).write.mode("append").json(f"{self.root}/_commits")
+        self._append_log({"version": version, "tag": tag, "tables": json.dumps(changed)})
         self.tables.update(changed)
         self.version = version
         self._remember(version)
