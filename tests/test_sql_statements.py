@@ -58,6 +58,8 @@ CASES = {
     "rebuild_snapshot_from_stage": (loading.rebuild_snapshot_from_stage, loading.REBUILD_SNAPSHOT_FROM_STAGE_SQL),
     "estimated_table_rows": (auditing.estimated_table_rows, auditing.ESTIMATED_TABLE_ROWS_SQL),
     "stage_retention_report": (auditing.stage_retention_report, auditing.STAGE_RETENTION_REPORT_SQL),
+    "run_duration_report": (auditing.run_duration_report, auditing.RUN_DURATION_REPORT_SQL),
+    "stage_batch_diff": (loading.stage_batch_diff, loading.STAGE_BATCH_DIFF_SQL),
 }
 
 

@@ -97,3 +97,30 @@ def rebuild_snapshot(batches: DataFrame) -> DataFrame:
         F.col("_m._row.load_at_epoch_ms").alias("loaded_at_epoch_ms"),
         F.col("_m._row.row_hash").alias("row_hash"),
     )
+
+
+def batch_diffs(batches: DataFrame) -> DataFrame:
+    """Per successful batch after the first: posts added, removed, changed and unchanged against the previous batch.
+
+    Batches are numbered in replay order (one row per batch, so the window
+    that numbers them is small); rows of batch k meet rows of batch k-1 in
+    one equi-join on (post, number), which pairs each post with at most one
+    earlier row.
+    """
+    rows = batches.dropDuplicates(["load_run_id", "post_id"])
+    order = rows.groupBy("load_run_id", "_batch_order").agg(F.count("*").alias("_rows"))
+    numbered = order.withColumn("_k", F.row_number().over(Window.orderBy("_batch_order")))
+    tagged = rows.join(numbered.select("load_run_id", "_k"), "load_run_id")
+    cur = tagged.select("post_id", "_k", F.col("row_hash").alias("_h"))
+    prev = tagged.select("post_id", (F.col("_k") + 1).alias("_k"), F.col("row_hash").alias("_p"))
+    joined = cur.join(prev, ["post_id", "_k"], "full_outer")
+    counts = joined.groupBy("_k").agg(
+        F.count_if(F.col("_p").isNull()).alias("added"),
+        F.count_if(F.col("_h").isNull()).alias("removed"),
+        F.count_if(F.col("_p").isNotNull() & F.col("_h").isNotNull() & ~F.col("_h").eqNullSafe(F.col("_p"))).alias("changed"),
+        F.count_if(F.col("_h").eqNullSafe(F.col("_p")) & F.col("_h").isNotNull()).alias("unchanged"),
+    )
+    pairs = numbered.select("_k", "load_run_id").join(
+        numbered.select((F.col("_k") + 1).alias("_k"), F.col("load_run_id").alias("previous_run_id")), "_k"
+    )
+    return pairs.join(counts, "_k").select("load_run_id", "previous_run_id", "added", "removed", "changed", "unchanged")

@@ -72,3 +72,31 @@ def fold_run_events(events: DataFrame) -> DataFrame:
         F.when(F.col("_last.status") != "STARTED", F.col("_last.message")).alias("message"),
         "_first_seq",
     )
+
+
+# Counters written into the message of a successful run, in the order they appear there.
+MESSAGE_COUNTERS = (
+    "posts_received", "posts_inserted", "posts_skipped", "users_received", "users_affected",
+    "comments_received", "comments_affected", "snapshot_rows", "history_rows",
+)
+
+
+def run_durations(run_log: DataFrame) -> DataFrame:
+    """Per logged run: status, duration in seconds and the counters read from its success message.
+
+    Messages may run counters together (``snapshot_rows=153history_rows=158``);
+    each counter is matched by name, so a missing one is NULL.
+    """
+    counters = {
+        name: F.when(
+            F.col("message").rlike(rf"{name}\s*=\s*[0-9]+"),
+            F.regexp_extract(F.col("message"), rf"{name}\s*=\s*([0-9]+)", 1).cast("bigint"),
+        )
+        for name in MESSAGE_COUNTERS
+    }
+    duration = (F.unix_micros("finished_at") - F.unix_micros("started_at")) / F.lit(1_000_000.0)
+    return run_log.select(
+        "run_id", "status", "started_at", "finished_at",
+        duration.alias("duration_s"),
+        *[F.when(F.col("status") == "SUCCESS", c).alias(n) for n, c in counters.items()],
+    )

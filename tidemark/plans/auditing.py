@@ -109,6 +109,11 @@ def incomplete_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.incomplete_runs(Tables(spark, data_dir).run_log)
 
 
+def run_duration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per logged run: how long it took and the counts its success message reports."""
+    return runs.run_durations(Tables(spark, data_dir).run_log)
+
+
 def canonical_row_json(spark: SparkSession, data_dir: str) -> DataFrame:
     log = Tables(spark, data_dir).run_log.select(*runs.RUN_LOG_COLUMNS)
     return log.select("id", canonical_json(log).alias("row_json"))
@@ -274,3 +279,14 @@ INCOMPLETE_RUNS_SQL = """
 SELECT run_id, status, started_at, finished_at, message FROM run_log
 WHERE status IS NULL OR status NOT IN ('SUCCESS', 'FAILED') ORDER BY started_at DESC, run_id ASC
 """
+
+RUN_DURATION_REPORT_SQL = """
+SELECT run_id, status, started_at, finished_at,
+       (epoch_us(finished_at) - epoch_us(started_at)) / 1000000.0 AS duration_s,
+""" + ",\n".join(
+    f"       CASE WHEN status = 'SUCCESS' AND regexp_matches(message, '{n}\\s*=\\s*[0-9]+') "
+    f"THEN CAST(regexp_extract(message, '{n}\\s*=\\s*([0-9]+)', 1) AS BIGINT) END AS {n}"
+    for n in runs.MESSAGE_COUNTERS
+) + """
+FROM run_log
+"""

@@ -159,6 +159,12 @@ def rebuild_history_from_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.rebuild_history(history.successful_batches(t.stage_posts, t.run_log))
 
 
+def stage_batch_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each successful staged batch changed against the one before it, in replay order."""
+    t = Tables(spark, data_dir)
+    return history.batch_diffs(history.successful_batches(t.stage_posts, t.run_log))
+
+
 def rebuild_snapshot_from_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return history.rebuild_snapshot(history.successful_batches(t.stage_posts, t.run_log))
@@ -334,3 +340,23 @@ SELECT post_id, user_id, user_name, user_email, title, body, comment_count,
   SELECT m.*, row_number() OVER (PARTITION BY post_id ORDER BY batch_start DESC, load_run_id DESC) AS k FROM marked m WHERE starts
 ) WHERE k = 1
 """
+
+STAGE_BATCH_DIFF_SQL = """
+WITH rows AS (
+  SELECT DISTINCT post_id, row_hash, load_run_id FROM stage_posts
+  WHERE load_run_id IN (SELECT run_id FROM run_log WHERE status = 'SUCCESS')
+), runs AS (
+  SELECT load_run_id, row_number() OVER (ORDER BY min(load_at_epoch_ms), load_run_id) AS k
+  FROM stage_posts WHERE load_run_id IN (SELECT run_id FROM run_log WHERE status = 'SUCCESS') GROUP BY load_run_id
+), tagged AS (SELECT rows.*, runs.k FROM rows JOIN runs USING (load_run_id)),
+j AS (
+  SELECT coalesce(c.k, p.k + 1) AS k, c.row_hash AS h, p.row_hash AS ph
+  FROM tagged c FULL OUTER JOIN tagged p ON c.post_id = p.post_id AND c.k = p.k + 1
+)
+SELECT r.load_run_id, q.load_run_id AS previous_run_id,
+  count(*) FILTER (WHERE ph IS NULL) AS added, count(*) FILTER (WHERE h IS NULL) AS removed,
+  count(*) FILTER (WHERE h IS NOT NULL AND ph IS NOT NULL AND h <> ph) AS changed,
+  count(*) FILTER (WHERE h = ph) AS unchanged
+FROM j JOIN runs r ON r.k = j.k JOIN runs q ON q.k = j.k - 1
+GROUP BY r.load_run_id, q.load_run_id
+"""
