@@ -136,3 +136,21 @@ def test_high_water_mark_cases(spark):
     maxima = spark.createDataFrame([("a", "id", 9), ("b", "id", 0), ("c", "id", 40), ("d", "id", 0)], "table_name string, column_name string, max_id bigint")
     got = {r["table_name"]: (r["last_value"], r["is_called"], r["next_id"]) for r in id_high_water_mark(counters, maxima).collect()}
     assert got == {"a": (10, True, 11), "b": (1, False, 1), "c": (40, True, 41), "d": (3, True, 4)}
+
+
+def test_validity_intervals_split_a_hot_post(spark):
+    from tidemark.operators.history import validity_intervals
+
+    rnd = random.Random(3)
+    rows = []
+    for i in range(600):
+        post = 1 if i % 3 else rnd.randint(2, 40)
+        rows.append((i + 1, post, rnd.randint(0, 200), i % 7 == 0))
+    df = spark.createDataFrame(rows, "id bigint, post_id bigint, valid_from_epoch_ms bigint, is_current boolean")
+    got = {r["id"]: r["valid_to_epoch_ms"] for r in validity_intervals(df, chunks=5).collect()}
+    want = {}
+    for post in {r[1] for r in rows}:
+        versions = sorted((r for r in rows if r[1] == post), key=lambda r: (r[2], r[0]))
+        for a, b in zip(versions, versions[1:] + [None]):
+            want[a[0]] = None if b is None else b[2]
+    assert got == want

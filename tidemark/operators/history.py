@@ -13,12 +13,29 @@ from pyspark.sql import functions as F
 from tidemark.functions.hashing import BUSINESS_COLUMNS
 
 
-def validity_intervals(history: DataFrame) -> DataFrame:
-    """Each version with ``valid_to_epoch_ms``: the start of the post's next version (by time, then id)."""
-    w = Window.partitionBy("post_id").orderBy("valid_from_epoch_ms", "id")
-    return history.select(
+def validity_intervals(history: DataFrame, chunks: int | None = None) -> DataFrame:
+    """Each version with ``valid_to_epoch_ms``: the start of the post's next version (by time, then id).
+
+    A post may hold a large share of all versions, so versions are not
+    grouped by post alone. They are range partitioned on (post, start, id)
+    into ``chunks`` sorted key ranges, which splits a hot post into several
+    chunks; the next start is found within each (chunk, post) piece, and the
+    last version of a piece takes the first start of the post's next piece.
+    Pieces are one row per (chunk, post), so linking them is a small step.
+    """
+    order = ["valid_from_epoch_ms", "id"]
+    if chunks is None:
+        chunks = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = history.repartitionByRange(chunks, "post_id", *order).withColumn("_chunk", F.spark_partition_id())
+    piece = Window.partitionBy("_chunk", "post_id").orderBy(*order)
+    inner = ranged.withColumn("_next", F.lead("valid_from_epoch_ms").over(piece))
+    heads = ranged.groupBy("post_id", "_chunk").agg(F.min(F.struct(*order)).alias("_head"))
+    links = heads.withColumn(
+        "_next_head", F.lead(F.col("_head.valid_from_epoch_ms")).over(Window.partitionBy("post_id").orderBy("_chunk"))
+    ).select("post_id", "_chunk", "_next_head")
+    return inner.join(links, ["post_id", "_chunk"], "left").select(
         "id", "post_id", "valid_from_epoch_ms",
-        F.lead("valid_from_epoch_ms").over(w).alias("valid_to_epoch_ms"),
+        F.coalesce("_next", "_next_head").alias("valid_to_epoch_ms"),
         "is_current",
     )
 
@@ -42,8 +59,7 @@ def successful_batches(stage: DataFrame, run_log: DataFrame) -> DataFrame:
     """Staged rows of runs logged 'SUCCESS', with ``_batch_order`` (batch start, then run id).
 
     Exact repeats of a staged row share ``(load_run_id, post_id)``; they are
-    removed by the per-post windows that replay the batches, which shuffle
-    by ``post_id`` once.
+    removed before the per-post windows that replay the batches.
     """
     ok = run_log.filter(F.col("status") == "SUCCESS").select(F.col("run_id").alias("load_run_id")).distinct()
     rows = stage.join(ok, "load_run_id", "left_semi")
@@ -54,9 +70,10 @@ def successful_batches(stage: DataFrame, run_log: DataFrame) -> DataFrame:
 def _version_starts(batches: DataFrame) -> DataFrame:
     """Batch rows of each post in batch order, marked where the hash differs from the previous row."""
     w = Window.partitionBy("post_id").orderBy("_batch_order")
-    # One shuffle by post: both the repeat removal and the version windows are clustered by it.
-    once = batches.repartition("post_id").withColumn("_copy", F.row_number().over(Window.partitionBy("post_id", "load_run_id").orderBy("_batch_order")))
-    once = once.filter(F.col("_copy") == 1).drop("_copy")
+    # Repeats are removed by an aggregate first, which combines them on the map side
+    # however many copies of one staged row there are; each post then has at most
+    # one row per batch in its window.
+    once = batches.dropDuplicates(["load_run_id", "post_id"])
     prev = F.lag("row_hash").over(w)
     first = F.row_number().over(w) == 1
     return once.withColumn("_starts", first | ~F.col("row_hash").eqNullSafe(prev))
