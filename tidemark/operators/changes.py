@@ -24,16 +24,20 @@ def dedupe_change_feed(changes: DataFrame) -> DataFrame:
 
 
 def last_truncates(changes: DataFrame) -> DataFrame:
-    """Per table, the ``seq`` of its last truncate (one row per table that has one)."""
-    return changes.filter(F.col("op") == "truncate").groupBy("table_name").agg(F.max("seq").alias("_trunc_seq"))
+    """Per table, the ``seq`` of its last truncate (one row per table that has one).
+
+    The result has at most one row per replicated table, a set bounded by the
+    schema, so it is broadcast: a table holding most of the feed then meets it
+    without a shuffle.
+    """
+    return F.broadcast(changes.filter(F.col("op") == "truncate").groupBy("table_name").agg(F.max("seq").alias("_trunc_seq")))
 
 
 def compact_changes(changes: DataFrame) -> DataFrame:
     """The last effective change per (table, key); deletes kept, truncates and what they cut dropped.
 
     The truncate positions are one row per table name, a set bounded by the
-    schema rather than the data; the optimizer broadcasts it when its measured
-    size allows and shuffles otherwise.
+    schema rather than the data, and are broadcast.
     """
     trunc = last_truncates(changes)
     live = (
