@@ -54,8 +54,7 @@ def payload_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def stamp_lineage(spark: SparkSession, data_dir: str, run_id: str | None = None, at_ms: int | None = None) -> DataFrame:
     """A fetch run's mapped posts stamped with the run id and time."""
     t = Tables(spark, data_dir)
-    run_id = run_id or params.pending_fetch_run(t.api_payloads, t.run_log)
-    at_ms = params.fetch_time_ms(t.api_payloads, run_id) if at_ms is None else at_ms
+    run_id, at_ms = _run_and_time(t, run_id, at_ms)
     records = pl.payload_records(t.api_payloads.filter(F.col("run_id") == run_id))
     return ingest.stamp_lineage(ingest.map_posts(records), run_id, at_ms)
 
@@ -75,6 +74,9 @@ def payload_repeated_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run_and_time(t: Tables, run_id, at_ms):
+    """The given run and time, defaulting to the pending fetch run and its last page's time."""
+    if run_id is None and at_ms is None:
+        return params.pending_fetch(t.api_payloads, t.run_log)
     run_id = run_id or params.pending_fetch_run(t.api_payloads, t.run_log)
     at_ms = params.fetch_time_ms(t.api_payloads, run_id) if at_ms is None else at_ms
     return run_id, at_ms

@@ -13,6 +13,9 @@ from tidemark.plans.common import Tables, seeded_warehouse
 
 
 def _run_and_time(t: Tables, run_id, at_ms):
+    """The given run and time, defaulting to the pending fetch run and its last page's time."""
+    if run_id is None and at_ms is None:
+        return params.pending_fetch(t.api_payloads, t.run_log)
     run_id = run_id or params.pending_fetch_run(t.api_payloads, t.run_log)
     at_ms = params.fetch_time_ms(t.api_payloads, run_id) if at_ms is None else at_ms
     return run_id, at_ms

@@ -20,6 +20,16 @@ def pending_fetch_run(payloads: DataFrame, run_log: DataFrame) -> str:
     return row["run_id"]
 
 
+def pending_fetch(payloads: DataFrame, run_log: DataFrame) -> tuple[str, int]:
+    """The pending fetch run (as :func:`pending_fetch_run`) and its last page's time in epoch ms, in one query."""
+    runs = payloads.groupBy("run_id").agg(F.max("fetched_at").alias("_last"))
+    flagged = runs.join(run_log.select("run_id").distinct().withColumn("_logged", F.lit(True)), "run_id", "left")
+    row = flagged.orderBy(F.col("_logged").isNotNull(), F.desc("_last"), F.desc("run_id")).select(
+        "run_id", F.unix_millis("_last").alias("ms")
+    ).first()
+    return row["run_id"], int(row["ms"])
+
+
 def fetch_time_ms(payloads: DataFrame, run_id: str) -> int:
     """Epoch milliseconds of a fetch run's last page."""
     return int(payloads.filter(F.col("run_id") == run_id).agg(F.max(F.unix_millis("fetched_at"))).first()[0])

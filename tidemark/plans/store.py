@@ -37,6 +37,7 @@ class Warehouse:
         self.tables: dict[str, list[str]] = dict(seed or {})
         self.tags: dict[str, int] = {}
         self.history: dict[str, dict[int, list[str]]] = {}
+        self._frames: dict[tuple[str, ...], DataFrame] = {}
         self._schemas: dict[str, StructType] = {}
 
     @classmethod
@@ -103,10 +104,13 @@ class Warehouse:
         return name in self.tables
 
     def read(self, name: str) -> DataFrame:
-        paths = self.tables[name]
+        """The table in its current state; the relation is built once per set of folders."""
+        paths = tuple(self.tables[name])
         if not paths:
             return self.spark.createDataFrame([], self._schemas[name])
-        return self.spark.read.parquet(*paths)
+        if paths not in self._frames:
+            self._frames[paths] = self.spark.read.parquet(*paths)
+        return self._frames[paths]
 
     def read_part(self, name: str, index: int) -> DataFrame:
         """One folder of a table, such as the rows of its latest append."""
