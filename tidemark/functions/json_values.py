@@ -1,8 +1,10 @@
 """Typed reads of JSON values held as VARIANT.
 
 Records are parsed once into VARIANT; these helpers give a value's JSON type
-and its conversion to the integer or text of a raw column. Everything stays a
-built-in expression, so it runs inside whole-stage code generation.
+and its conversion to the integer or text of a raw column. Each helper has a
+SQL-text form (``*_sql``, taking SQL expressions) so that a whole projection
+can be handed to ``selectExpr`` at once, and a Column form built from it.
+Everything stays a built-in expression inside whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -13,50 +15,64 @@ from pyspark.sql import functions as F
 INT32_MIN = -2147483648
 INT32_MAX = 2147483647
 
+INTEGER_KINDS = "('BIGINT', 'INT', 'SMALLINT', 'TINYINT', 'BOOLEAN')"
+FRACTION_KINDS = "('DECIMAL', 'DOUBLE', 'FLOAT')"
+CONTAINER_KINDS = "('OBJECT', 'ARRAY')"
+# Optional white space, an optional sign, ASCII digits, optional white space.
+INTEGER_TEXT = r"'^[ \\t\\n\\r\\f\\x0B]*[+-]?[0-9]+[ \\t\\n\\r\\f\\x0B]*$'"
+EDGE_SPACE = r"'^[ \\t\\n\\r\\f\\x0B]+|[ \\t\\n\\r\\f\\x0B]+$'"
 
-def object_map(value: Column) -> Column:
-    """The JSON object as ``map<string, variant>``; NULL when it is not an object."""
-    return F.try_variant_get(value, "$", "map<string,variant>")
 
+def object_map_sql(value: str, path: str = "$") -> str:
+    """The JSON object at ``path`` as ``map<string, variant>``; NULL when it is not an object."""
+    return f"try_variant_get({value}, '{path}', 'map<string,variant>')"
 
-def json_type(value: Column) -> Column:
-    """Upper-case JSON type name: STRING, BIGINT, DECIMAL, DOUBLE, BOOLEAN, VOID, OBJECT, ARRAY.
 
-    VOID is JSON null; a SQL NULL (key absent) gives NULL.
-    """
-    return F.regexp_extract(F.schema_of_variant(value), r"^[A-Z_]+", 0)
+def json_type_sql(value: str) -> str:
+    """Upper-case JSON type name: STRING, BIGINT, DECIMAL, DOUBLE, BOOLEAN, VOID (JSON null), OBJECT, ARRAY."""
+    return f"regexp_extract(schema_of_variant({value}), '^[A-Z_]+', 0)"
 
 
-def json_int(value: Column, kind: Column | None = None) -> Column:
-    """A JSON value as a 32-bit integer, NULL when it does not convert.
+def json_number_sql(value: str, kind: str) -> str:
+    """The value as decimal(38,0) under the integer rule, before the 32-bit range check.
 
     Integers are themselves, other numbers are cut toward zero, booleans are 1
     and 0, strings of an optional sign and digits (white space around allowed)
-    are their value. Everything else, and any value outside the 32-bit range,
-    gives NULL.
+    are their value; anything else is NULL.
     """
-    kind = json_type(value) if kind is None else kind
-    as_text = F.try_variant_get(value, "$", "string")
-    number = (
-        F.when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "BOOLEAN"), F.try_variant_get(value, "$", "decimal(38,0)"))
-        # A cast to bigint cuts toward zero; a decimal cast would round.
-        .when(kind.isin("DECIMAL", "DOUBLE", "FLOAT"), F.try_variant_get(value, "$", "bigint").cast("decimal(38,0)"))
-        .when((kind == "STRING") & as_text.rlike(r"^\s*[+-]?[0-9]+\s*$"), F.regexp_replace(as_text, r"^\s+|\s+$", "").try_cast("decimal(38,0)"))
+    text = f"try_variant_get({value}, '$', 'string')"
+    return (
+        f"CASE WHEN {kind} IN {INTEGER_KINDS} THEN try_variant_get({value}, '$', 'decimal(38,0)') "
+        f"WHEN {kind} IN {FRACTION_KINDS} THEN CAST(try_variant_get({value}, '$', 'bigint') AS decimal(38,0)) "
+        f"WHEN {kind} = 'STRING' AND {text} RLIKE {INTEGER_TEXT} "
+        f"THEN try_cast(regexp_replace({text}, {EDGE_SPACE}, '') AS decimal(38,0)) END"
     )
-    return F.when(number.between(INT32_MIN, INT32_MAX), number.cast("bigint"))
 
 
-def json_text(value: Column, kind: Column | None = None) -> Column:
-    """A JSON value as text: strings as they are, numbers and booleans as JSON text, null as NULL.
+def int32_sql(number: str) -> str:
+    return f"CASE WHEN {number} BETWEEN {INT32_MIN} AND {INT32_MAX} THEN CAST({number} AS bigint) END"
 
-    Objects and arrays give NULL too; use :func:`is_text_value` to tell them apart.
-    """
-    kind = json_type(value) if kind is None else kind
-    return F.when(kind.isin("OBJECT", "ARRAY"), F.lit(None).cast("string")).otherwise(
-        F.try_variant_get(value, "$", "string")
-    )
+
+def json_text_sql(value: str, kind: str) -> str:
+    """Strings as they are, numbers and booleans as JSON text, null as NULL; objects and arrays NULL too."""
+    return f"CASE WHEN {kind} IN {CONTAINER_KINDS} THEN NULL ELSE try_variant_get({value}, '$', 'string') END"
+
+
+def object_map(value: Column) -> Column:
+    """The JSON object as ``map<string, variant>``; NULL when it is not an object."""
+    return F.try_variant_get(value, "$", "map<string,variant>")
+
+
+def json_type(value: Column) -> Column:
+    return F.regexp_extract(F.schema_of_variant(value), r"^[A-Z_]+", 0)
+
+
+def json_int(column: str) -> Column:
+    """The integer rule applied to the VARIANT column ``column``: a 32-bit value or NULL."""
+    kind = json_type_sql(column)
+    return F.expr(int32_sql(f"({json_number_sql(column, kind)})"))
 
 
-def is_text_value(value: Column) -> Column:
-    """True when the value may fill a text column (anything but an object or array)."""
-    return ~F.coalesce(json_type(value).isin("OBJECT", "ARRAY"), F.lit(False))
+def json_text(column: str) -> Column:
+    """The text rule applied to the VARIANT column ``column``."""
+    return F.expr(json_text_sql(column, json_type_sql(column)))

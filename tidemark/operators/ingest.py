@@ -13,7 +13,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.json_values import json_int, json_text, json_type, object_map
+from tidemark.functions.json_values import (
+    CONTAINER_KINDS,
+    int32_sql,
+    json_number_sql,
+    json_text_sql,
+    json_type_sql,
+    object_map,
+    object_map_sql,
+)
 
 
 @dataclass(frozen=True)
@@ -97,11 +105,6 @@ SPECS = {spec.dataset: spec for spec in (POSTS, USERS, COMMENTS)}
 RECORD_ID = ("body_id", "pos")
 
 
-def _value(path: tuple[str, ...] | str) -> Column:
-    parts = path.split(".") if isinstance(path, str) else path
-    return F.try_variant_get(F.col("rec"), "$." + ".".join(parts), "variant")
-
-
 def _missing(keys: tuple[str, ...], parent: Column) -> Column:
     """Sorted required keys absent from the object ``parent`` (a key holding null is present)."""
     return F.array_sort(F.array_except(F.array(*[F.lit(k) for k in keys]), F.map_keys(parent)))
@@ -127,85 +130,88 @@ def _parents(spec: DatasetSpec) -> list[tuple[str, ...]]:
 _SHAPE_TYPE = "array<struct<path:string,problem:string,missing:array<string>>>"
 
 
-def analyze(records: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """Records of one dataset with every check and conversion as columns.
+def _text_list(keys) -> str:
+    return "array(" + ", ".join(f"'{k}'" for k in keys) + ")"
+
+
+def _missing_sql(keys, obj: str) -> str:
+    return f"array_sort(array_except({_text_list(keys)}, map_keys({obj})))"
 
-    Adds the typed raw columns, ``missing`` (sorted missing required keys),
-    ``shape`` (failing nested paths), ``convertible`` (every field converts)
-    and ``reasons`` (all problems as sorted ``kind:name`` texts). The work is
-    laid out in successive projections, each reading the previous one's
-    columns, so every JSON value is extracted and typed once per record.
-    """
-    df = of_dataset(records, spec)
-    # 1. Object maps of the record and of its nested parents (NULL when not an object).
-    objs = {}
-    for path in _parents(spec):
-        objs[_obj(path)] = F.try_variant_get(F.col("rec"), "$." + ".".join(path) if path else "$", "map<string,variant>")
-    df = df.withColumns(objs)
-    # 2. Each field's value and whether its key is present in its parent object.
-    vals = {}
-    for f in spec.fields:
-        vals[f"_v_{f.column}"] = F.col(_obj(f.path[:-1]))[f.path[-1]]
-        vals[f"_p_{f.column}"] = F.coalesce(F.map_contains_key(F.col(_obj(f.path[:-1])), F.lit(f.path[-1])), F.lit(False))
-    df = df.withColumns(vals)
-    # 3. JSON type of each value.
-    df = df.withColumns({f"_t_{f.column}": json_type(F.col(f"_v_{f.column}")) for f in spec.fields})
-    # 4. Conversions, required keys and nested shape.
-    conv = {}
-    for f in spec.fields:
-        v = F.col(f"_v_{f.column}")
-        conv[f.column] = json_int(v, F.col(f"_t_{f.column}")) if f.kind == "int" else json_text(v, F.col(f"_t_{f.column}"))
-    conv["missing"] = _missing(spec.required, F.col(_obj(())))
-    conv["shape"] = _shape(spec)
-    df = df.withColumns(conv)
-    # 5. Verdicts.
-    ok = F.lit(True)
-    for f in spec.fields:
-        ok = ok & (F.col(f.column).isNotNull() if f.kind == "int" else ~F.coalesce(F.col(f"_t_{f.column}").isin("OBJECT", "ARRAY"), F.lit(False)))
-    return df.withColumns({"convertible": ok, "reasons": _reasons(spec)})
 
+def _has_sql(obj: str, key: str) -> str:
+    return f"coalesce(map_contains_key({obj}, '{key}'), false)"
 
-def _shape(spec: DatasetSpec) -> Column:
+
+def _shape_sql(spec: DatasetSpec) -> str:
     if not spec.nested:
-        return F.array().cast(_SHAPE_TYPE)
+        return f"CAST(array() AS {_SHAPE_TYPE})"
     checks = []
     for path, keys in spec.nested:
         parts = tuple(path.split("."))
-        obj = F.col(_obj(parts))
-        failure = F.when(
-            obj.isNull(), F.struct(F.lit(path).alias("path"), F.lit("not_object").alias("problem"), F.lit(None).cast("array<string>").alias("missing"))
-        ).when(
-            F.size(_missing(keys, obj)) > 0,
-            F.struct(F.lit(path).alias("path"), F.lit("missing_keys").alias("problem"), _missing(keys, obj).alias("missing")),
+        obj = _obj(parts)
+        check = (
+            f"CASE WHEN {obj} IS NULL THEN named_struct('path', '{path}', 'problem', 'not_object', 'missing', CAST(NULL AS array<string>)) "
+            f"WHEN size({_missing_sql(keys, obj)}) > 0 THEN named_struct('path', '{path}', 'problem', 'missing_keys', 'missing', {_missing_sql(keys, obj)}) END"
         )
         if len(parts) > 1:
             # A nested path is examined only when its parent is an object holding the key.
-            parent = F.col(_obj(parts[:-1]))
-            failure = F.when(parent.isNotNull() & F.coalesce(F.map_contains_key(parent, F.lit(parts[-1])), F.lit(False)), failure)
-        checks.append(failure)
-    examined = F.lit(True)
-    for top in sorted({p.split(".")[0] for p, _ in spec.nested}):
-        examined = examined & F.coalesce(F.map_contains_key(F.col(_obj(())), F.lit(top)), F.lit(False))
-    return F.when(examined, F.filter(F.array(*checks), lambda x: x.isNotNull())).otherwise(F.array().cast(_SHAPE_TYPE))
+            parent = _obj(parts[:-1])
+            check = f"CASE WHEN {parent} IS NOT NULL AND {_has_sql(parent, parts[-1])} THEN {check} END"
+        checks.append(check)
+    examined = " AND ".join(_has_sql(_obj(()), top) for top in sorted({p.split(".")[0] for p, _ in spec.nested}))
+    return f"CASE WHEN {examined} THEN filter(array({', '.join(checks)}), x -> x IS NOT NULL) ELSE CAST(array() AS {_SHAPE_TYPE}) END"
 
 
-def _reasons(spec: DatasetSpec) -> Column:
+def _reasons_sql(spec: DatasetSpec) -> str:
     singles = []
     for f in spec.fields:
-        present = F.col(f"_p_{f.column}")
-        kind = F.col(f"_t_{f.column}")
         if f.kind == "int":
-            singles.append(F.when(present & F.col(f.column).isNull(), F.lit(f"bad_int:{f.column}")))
+            singles.append(f"CASE WHEN _p_{f.column} AND {f.column} IS NULL THEN 'bad_int:{f.column}' END")
         else:
-            singles.append(F.when(present & (kind == "VOID"), F.lit(f"null:{f.column}")))
+            singles.append(f"CASE WHEN _p_{f.column} AND _t_{f.column} = 'VOID' THEN 'null:{f.column}' END")
             if f.max_length is not None:
-                singles.append(F.when(F.char_length(F.col(f.column)) > f.max_length, F.lit(f"too_long:{f.column}")))
-    parts = [
-        F.transform(F.col("missing"), lambda k: F.concat(F.lit("missing:"), k)),
-        F.transform(F.col("shape"), lambda x: F.concat(F.lit("shape:"), x["path"])),
-        F.filter(F.array(*singles), lambda x: x.isNotNull()),
-    ]
-    return F.array_sort(F.concat(*parts))
+                singles.append(f"CASE WHEN char_length({f.column}) > {f.max_length} THEN 'too_long:{f.column}' END")
+    return (
+        "array_sort(concat(transform(missing, k -> concat('missing:', k)), "
+        "transform(shape, s -> concat('shape:', s.path)), "
+        f"filter(array({', '.join(singles)}), x -> x IS NOT NULL)))"
+    )
+
+
+def analyze(records: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Records of one dataset with every check and conversion as columns.
+
+    Adds the typed raw columns, ``missing`` (sorted missing required keys),
+    ``shape`` (failing nested paths), ``convertible`` (every field converts)
+    and ``reasons`` (all problems as sorted ``kind:name`` texts). The work is
+    laid out in successive projections, each reading the previous one's
+    columns, so every JSON value is extracted and typed once per record.
+    """
+    df = of_dataset(records, spec)
+    # 1. Object maps of the record and of its nested parents (NULL when not an object).
+    df = df.selectExpr("*", *[f"{object_map_sql('rec', '$.' + '.'.join(p) if p else '$')} AS {_obj(p)}" for p in _parents(spec)])
+    # 2. Each field's value and whether its key is present in its parent object.
+    values = []
+    for f in spec.fields:
+        parent = _obj(f.path[:-1])
+        values += [f"{parent}['{f.path[-1]}'] AS _v_{f.column}", f"{_has_sql(parent, f.path[-1])} AS _p_{f.column}"]
+    df = df.selectExpr("*", *values)
+    # 3. JSON type of each value.
+    df = df.selectExpr("*", *[f"{json_type_sql('_v_' + f.column)} AS _t_{f.column}" for f in spec.fields])
+    # 4. Text fields, integer candidates, required keys and nested shape.
+    step = []
+    for f in spec.fields:
+        v, t = f"_v_{f.column}", f"_t_{f.column}"
+        step.append(f"{json_number_sql(v, t)} AS _n_{f.column}" if f.kind == "int" else f"{json_text_sql(v, t)} AS {f.column}")
+    step += [f"{_missing_sql(spec.required, _obj(()))} AS missing", f"{_shape_sql(spec)} AS shape"]
+    df = df.selectExpr("*", *step)
+    # 5. Integers within the 32-bit range.
+    df = df.selectExpr("*", *[f"{int32_sql('_n_' + f.column)} AS {f.column}" for f in spec.fields if f.kind == "int"])
+    # 6. Verdicts.
+    ok = " AND ".join(
+        f"{f.column} IS NOT NULL" if f.kind == "int" else f"NOT coalesce(_t_{f.column} IN {CONTAINER_KINDS}, false)" for f in spec.fields
+    )
+    return df.selectExpr("*", f"{ok} AS convertible", f"{_reasons_sql(spec)} AS reasons")
 
 
 def of_dataset(records: DataFrame, spec: DatasetSpec) -> DataFrame:
