@@ -138,3 +138,34 @@ def test_insert_if_absent_and_upsert(spark, folder):
         comments[rec["id"]] = dict(rec, ingested_run_id=run, ingested_at_epoch_ms=at_ms)
     got = {r["id"]: r.asDict() for r in ingestion.upsert_overwrite(spark, root).collect()}
     assert got == comments
+
+
+def test_repeated_ids(spark, folder):
+    root, _ = folder
+    seen = {}
+    for row in sorted(_responses(_bodies(root)), key=lambda r: r["page"]):
+        reason, records = judge(row["http_status"], row["body"])
+        for pos, rec in enumerate(records or []):
+            mapped = analyse(row["dataset"], rec)[2]
+            if mapped is not None:
+                seen.setdefault((row["run_id"], row["dataset"], mapped["id"]), []).append((row["page"], pos))
+    want = sorted(
+        (r, d, i, len(v), *(min(v) if d == "posts" else max(v))) for (r, d, i), v in seen.items() if len(v) > 1
+    )
+    got = sorted(tuple(r) for r in ingestion.payload_repeated_ids(spark, root).collect())
+    assert got == want
+
+
+def test_ingest_counts(spark, folder):
+    root, _ = folder
+    run, _ = _pending_run(root)
+    stored = {r["id"] for r in pq.read_table(os.path.join(root, "raw_posts.parquet")).to_pylist()}
+    posts = _mapped_by_run(root, run, "posts")
+    received = {d: len(_mapped_by_run(root, run, d)) for d in ("posts", "users", "comments")}
+    inserted = len({p["id"] for p in posts} - stored)
+    got = {r["dataset"]: tuple(r)[1:] for r in ingestion.ingest_raw_payloads(spark, root).collect()}
+    assert got == {
+        "posts": (received["posts"], inserted, received["posts"] - inserted, None),
+        "users": (received["users"], None, None, received["users"]),
+        "comments": (received["comments"], None, None, received["comments"]),
+    }
