@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 _S, _L, _I, _B, _T = "string", "bigint", "int", "boolean", "timestamp"
 
@@ -33,5 +33,9 @@ STORED_COLUMNS: dict[str, tuple[tuple[str, str], ...]] = {
 }
 
 
+_TYPES = {"string": StringType, "bigint": LongType, "int": IntegerType, "boolean": BooleanType, "timestamp": TimestampType}
+
+
 def struct_of(table: str) -> StructType:
-    return StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in STORED_COLUMNS[table]))
+    """The stored schema of ``table``, all columns nullable."""
+    return StructType([StructField(name, _TYPES[kind](), True) for name, kind in STORED_COLUMNS[table]])
