@@ -129,14 +129,3 @@ def column_measures(table_name: str, df: DataFrame) -> DataFrame:
         for name in df.columns
     ]
     return row.select(F.explode(F.array(*entries)).alias("m")).select(F.lit(table_name).alias("table_name"), "m.*")
-
-
-def too_long_counts(table_name: str, df: DataFrame, limits: Mapping[str, int]) -> DataFrame:
-    """Per column with a length limit: rows longer than it (one pass)."""
-    names = [c for c in df.columns if c in limits]
-    if not names:
-        return None
-    row = df.agg(*[F.count_if(F.char_length(F.col(c).cast("string")) > limits[c]).alias(c) for c in names])
-    return row.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("too_long")) for c in names])).alias("m")
-    ).select(F.lit(table_name).alias("table_name"), "m.*")

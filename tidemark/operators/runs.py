@@ -52,28 +52,6 @@ def stage_retention_report(stage: DataFrame, run_log: DataFrame, current_run_id:
     return sizes.join(status, "load_run_id", "left").select("load_run_id", "n_rows", "run_status", purged.alias("purged_next"))
 
 
-def fold_run_events(events: DataFrame) -> DataFrame:
-    """One row per run from append-only run events ``(run_id, seq, status, at, message)``.
-
-    ``started_at`` is the time of the run's first event; status, finish time
-    and message come from its latest event. A restart of a run that is still
-    STARTED replaces it instead of adding a row.
-    """
-    last = F.max_by(F.struct("status", "at", "message"), "seq")
-    return events.groupBy("run_id").agg(
-        F.min_by("at", "seq").alias("started_at"),
-        last.alias("_last"),
-        F.min("seq").alias("_first_seq"),
-    ).select(
-        "run_id",
-        F.col("_last.status").alias("status"),
-        "started_at",
-        F.when(F.col("_last.status") != "STARTED", F.col("_last.at")).alias("finished_at"),
-        F.when(F.col("_last.status") != "STARTED", F.col("_last.message")).alias("message"),
-        "_first_seq",
-    )
-
-
 # Counters written into the message of a successful run, in the order they appear there.
 MESSAGE_COUNTERS = (
     "posts_received", "posts_inserted", "posts_skipped", "users_received", "users_affected",
