@@ -8,7 +8,6 @@ import json
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tidemark.functions.hashing import canonical_row_json, row_hash
 from tidemark.operators.reconcile import reconcile_tables, table_fingerprint

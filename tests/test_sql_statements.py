@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_rows
-from tidemark.plans import auditing, ingestion, loading, migration
+from tidemark.plans import auditing, loading, migration
 
 CASES = {
     "post_cutover_validation": (auditing.post_cutover_validation, auditing.POST_CUTOVER_VALIDATION_SQL),
