@@ -60,3 +60,12 @@ def test_failed_commit_leaves_previous_state(spark):
     reopened = Warehouse.open(spark, root)
     assert reopened.read("a").count() == 3 and reopened.read("b").count() == 2
     assert reopened.version == 1
+
+
+def test_appends_are_folded_into_one_folder(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="fold-"), max_folders=3)
+    for i in range(5):
+        wh.commit(append={"t": spark.range(i * 10, i * 10 + 10)})
+    assert len(wh.tables["t"]) <= 3
+    assert sorted(r[0] for r in wh.read("t").collect()) == list(range(50))
+    assert sorted(r[0] for r in Warehouse.open(spark, wh.root).read("t").collect()) == list(range(50))
