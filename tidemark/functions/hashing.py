@@ -31,33 +31,43 @@ def row_hash(*columns: str | Column) -> Column:
     return F.sha2(F.concat_ws(HASH_SEPARATOR, *parts), 256)
 
 
-def _iso_utc(ts: Column) -> Column:
-    """ISO-8601 text in UTC with a +00:00 offset; the fraction is left out when zero."""
-    utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
-    whole = F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss")
-    micros = F.unix_micros(ts) % 1_000_000
-    return F.when(ts.isNull(), F.lit(None).cast("string")).when(
-        micros == 0, F.concat(whole, F.lit("+00:00"))
-    ).otherwise(F.concat(whole, F.lit("."), F.date_format(utc, "SSSSSS"), F.lit("+00:00")))
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
-def canonical_row_json(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
-    """Compact JSON of a row: keys sorted by code point, nulls kept, ISO times.
+def iso_utc_sql(column: str) -> str:
+    """ISO-8601 text of a timestamp in UTC with a +00:00 offset; the fraction is left out when zero."""
+    utc = f"convert_timezone(current_timezone(), 'UTC', CAST({column} AS timestamp_ntz))"
+    return (
+        f"CASE WHEN {column} IS NULL THEN NULL "
+        f"WHEN unix_micros({column}) % 1000000 = 0 THEN concat(date_format({utc}, \"yyyy-MM-dd'T'HH:mm:ss\"), '+00:00') "
+        f"ELSE concat(date_format({utc}, \"yyyy-MM-dd'T'HH:mm:ss.SSSSSS\"), '+00:00') END"
+    )
 
-    Spark's JSON writer escapes only quotes, backslashes and control characters
-    and leaves non-ASCII text as it is, which is the canonical form wanted here.
-    """
+
+def canonical_row_json_sql(df: DataFrame, columns: Sequence[str] | None = None) -> str:
+    """SQL text of the canonical JSON of a row (see :func:`canonical_row_json`)."""
     names = sorted(columns or df.columns)
     types = {f.name: f.dataType for f in df.schema.fields}
     fields = []
     for name in names:
-        col = F.col(name)
+        col = quoted(name)
         if isinstance(types[name], TimestampType):
-            col = _iso_utc(col)
+            col = iso_utc_sql(col)
         elif isinstance(types[name], TimestampNTZType):
-            col = _iso_utc(F.to_utc_timestamp(col, "UTC"))
-        fields.append(col.alias(name))
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+            col = iso_utc_sql(f"to_utc_timestamp({col}, 'UTC')")
+        key = name.replace("\\", "\\\\").replace("'", "\\'")
+        fields.append(f"'{key}', {col}")
+    return f"to_json(named_struct({', '.join(fields)}), map('ignoreNullFields', 'false'))"
+
+
+def canonical_row_json(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
+    """Compact JSON of a row: keys sorted by code point, nulls kept, ISO times.
+
+    Spark's JSON writer escapes only quotes, backslashes and control characters
+    and leaves non-ASCII text as it is, which is the canonical form wanted here.
+    """
+    return F.expr(canonical_row_json_sql(df, columns))
 
 
 # A SHA-256 hex text is cut into four slices of 15 hex digits (60 bits each).
@@ -65,16 +75,25 @@ def canonical_row_json(df: DataFrame, columns: Sequence[str] | None = None) -> C
 _SLICES = ((1, 15), (16, 15), (31, 15), (46, 15))
 
 
-def digest_aggregates(row_text: Column) -> tuple[list[Column], Column]:
+def digest_aggregates(row_text: Column | str) -> tuple[list[Column], Column]:
     """Aggregate columns of a table digest and the expression that prints them.
 
-    Returns ``(aggregates, digest)``: ``aggregates`` go into one ``agg`` and are
-    named ``_d0`` .. ``_d3``; ``digest`` reads them back as one text.
+    ``row_text`` is a Column or SQL text. Returns ``(aggregates, digest)``:
+    ``aggregates`` go into one ``agg`` and are named ``_d0`` .. ``_d3``;
+    ``digest`` reads them back as one text.
     """
-    h = F.sha2(row_text, 256)
-    aggs = [
-        F.coalesce(F.sum(F.conv(F.substring(h, start, length), 16, 10).cast("decimal(38,0)")), F.lit(0).cast("decimal(38,0)")).alias(f"_d{i}")
-        for i, (start, length) in enumerate(_SLICES)
-    ]
-    digest = F.sha2(F.concat_ws(":", *[F.col(f"_d{i}").cast("string") for i in range(len(_SLICES))]), 256)
+    text = row_text if isinstance(row_text, str) else None
+    if text is None:
+        h = F.sha2(row_text, 256)
+        aggs = [
+            F.coalesce(F.sum(F.conv(F.substring(h, start, length), 16, 10).cast("decimal(38,0)")), F.lit(0).cast("decimal(38,0)")).alias(f"_d{i}")
+            for i, (start, length) in enumerate(_SLICES)
+        ]
+    else:
+        h = f"sha2({text}, 256)"
+        aggs = [
+            F.expr(f"coalesce(sum(CAST(conv(substring({h}, {start}, {length}), 16, 10) AS decimal(38,0))), CAST(0 AS decimal(38,0)))").alias(f"_d{i}")
+            for i, (start, length) in enumerate(_SLICES)
+        ]
+    digest = F.expr("sha2(concat_ws(':', " + ", ".join(f"CAST(_d{i} AS string)" for i in range(len(_SLICES))) + "), 256)")
     return aggs, digest

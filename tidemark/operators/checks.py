@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.hashing import BUSINESS_COLUMNS, row_hash
+from tidemark.functions.hashing import BUSINESS_COLUMNS, quoted, row_hash
 from tidemark.functions.json_values import INT32_MAX, INT32_MIN
 
 # Column rules of the stage table: every column NOT NULL, text length limits, 32-bit integers.
@@ -112,20 +112,13 @@ def column_measures(table_name: str, df: DataFrame) -> DataFrame:
 
     One aggregate pass over the table, then unpivoted to one row per column.
     """
-    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    aggs = []
-    for name in df.columns:
-        aggs.append(F.count_if(F.col(name).isNull()).alias(f"n::{name}"))
-        if types[name] == "string":
-            aggs.append(F.max(F.char_length(F.col(name))).alias(f"l::{name}"))
-    row = df.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.col(f"`n::{name}`").alias("null_count"),
-            (F.col(f"`l::{name}`") if types[name] == "string" else F.lit(None)).cast("int").alias("max_chars"),
-            F.lit(types[name]).alias("stored_type"),
+    entries = []
+    for f in df.schema.fields:
+        q = quoted(f.name)
+        kind = f.dataType.simpleString()
+        longest = f"CAST(max(char_length({q})) AS int)" if kind == "string" else "CAST(NULL AS int)"
+        entries.append(
+            f"named_struct('column_name', '{f.name}', 'null_count', count_if({q} IS NULL), 'max_chars', {longest}, 'stored_type', '{kind}')"
         )
-        for name in df.columns
-    ]
-    return row.select(F.explode(F.array(*entries)).alias("m")).select(F.lit(table_name).alias("table_name"), "m.*")
+    row = df.agg(F.expr(f"array({', '.join(entries)})").alias("_a"))
+    return row.selectExpr(f"'{table_name}' AS table_name", "explode(_a) AS m").select("table_name", "m.*")

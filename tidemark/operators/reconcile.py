@@ -14,12 +14,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.hashing import canonical_row_json, digest_aggregates
+from tidemark.functions.hashing import canonical_row_json_sql, digest_aggregates
 
 
 def table_fingerprint(table_name: str, df: DataFrame) -> DataFrame:
     """One row: ``table_name, n_rows, digest``."""
-    aggs, digest = digest_aggregates(canonical_row_json(df))
+    aggs, digest = digest_aggregates(canonical_row_json_sql(df))
     return df.agg(F.count("*").alias("n_rows"), *aggs).select(F.lit(table_name).alias("table_name"), "n_rows", digest.alias("digest"))
 
 

@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.hashing import quoted
 from tidemark.operators.checks import column_measures
 
 SPEC_ATTRIBUTES = ("ordinal", "data_type", "max_length", "nullable", "is_key")
@@ -93,25 +94,25 @@ def schema_drift(specs: DataFrame) -> DataFrame:
 
 
 def target_fit_check(tables: Mapping[str, DataFrame], specs: DataFrame) -> DataFrame:
-    """Per stored column that does not fit the target declaration: nulls where not allowed, too-long text, absence."""
+    """Per stored column that does not fit the target declaration: nulls where not allowed, too-long text, absence.
+
+    One aggregate pass per table computes every column's counts.
+    """
     target = {(r["table_name"], r["column_name"]): r for r in side_specs(specs, "target").collect()}
     parts = []
     for name, df in tables.items():
-        aggs = []
+        entries = []
         for col in df.columns:
             spec = target.get((name, col))
-            nulls = F.count_if(F.col(col).isNull()) if spec is not None and spec["nullable"] is False else F.lit(0)
+            q = quoted(col)
+            nulls = f"count_if({q} IS NULL)" if spec is not None and spec["nullable"] is False else "0"
             limit = spec["max_length"] if spec is not None else None
-            long_ = F.count_if(F.char_length(F.col(col).cast("string")) > limit) if limit is not None else F.lit(0)
-            aggs.append(
-                F.struct(
-                    F.lit(col).alias("column_name"),
-                    nulls.cast("bigint").alias("nulls_not_allowed"),
-                    long_.cast("bigint").alias("too_long"),
-                    F.lit(spec is None).alias("missing_in_target"),
-                )
+            long_ = f"count_if(char_length(CAST({q} AS string)) > {int(limit)})" if limit is not None else "0"
+            entries.append(
+                f"named_struct('column_name', '{col}', 'nulls_not_allowed', CAST({nulls} AS bigint), "
+                f"'too_long', CAST({long_} AS bigint), 'missing_in_target', {'true' if spec is None else 'false'})"
             )
-        parts.append(df.agg(F.array(*aggs).alias("_a")).select(F.lit(name).alias("table_name"), F.explode("_a").alias("m")))
+        parts.append(df.agg(F.expr(f"array({', '.join(entries)})").alias("_a")).selectExpr(f"'{name}' AS table_name", "explode(_a) AS m"))
     out = _union(parts).select("table_name", "m.*")
     return out.filter((F.col("nulls_not_allowed") > 0) | (F.col("too_long") > 0) | F.col("missing_in_target"))
 
