@@ -110,12 +110,17 @@ class Warehouse:
         if not paths:
             return self.spark.createDataFrame([], self._schemas[name])
         if paths not in self._frames:
-            self._frames[paths] = self.spark.read.parquet(*paths)
+            self._frames[paths] = self._reader(name).parquet(*paths)
         return self._frames[paths]
 
+    def _reader(self, name: str):
+        """A reader given the schema of tables this warehouse wrote, so no file footer is read to infer it."""
+        schema = self._schemas.get(name)
+        return self.spark.read if schema is None else self.spark.read.schema(schema)
+
     def read_part(self, name: str, index: int) -> DataFrame:
         """One folder of a table, such as the rows of its latest append."""
-        return self.spark.read.parquet(self.tables[name][index])
+        return self._reader(name).parquet(self.tables[name][index])
 
     def scratch(self, label: str, df: DataFrame) -> DataFrame:
         """Write an intermediate result once and read it back, cutting its lineage.
@@ -124,7 +129,7 @@ class Warehouse:
         """
         path = f"{self.root}/_scratch/{label}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def scratch_many(self, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """:meth:`scratch` for several independent results, written side by side."""
