@@ -148,19 +148,26 @@ def history_high_water(history: DataFrame) -> int:
     return int(history.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
 
 
-def merge_history(history: DataFrame, batch: DataFrame, high_water: int | None = None) -> tuple[DataFrame, DataFrame]:
+def merge_history(
+    history: DataFrame, batch: DataFrame, high_water: int | None = None, mark: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """The new history and the appended rows.
 
     Current rows whose post is in the batch with another hash are closed;
     staged rows without a current row of the same hash become new current
-    versions with fresh ids. Returns ``(new_history, appended)``.
+    versions with fresh ids. Returns ``(new_history, appended)``. With
+    ``mark``, the new history carries ``_merge``: 'closed' or 'appended' on
+    the rows this merge changed, for counting while it is written.
     """
     # Closed rows never enter the join; only current rows meet the batch keys.
     staged = batch.select("post_id", F.col("row_hash").alias("_b_hash"), F.lit(True).alias("_in_batch"))
     closed_before = history.filter(~F.col("is_current")).select(*HISTORY_COLUMNS)
     flagged = current_versions(history).join(staged, "post_id", "left")
     close = F.coalesce(F.col("_in_batch"), F.lit(False)) & ~F.col("row_hash").eqNullSafe(F.col("_b_hash"))
-    still = flagged.select(*[(~close).alias(c) if c == "is_current" else F.col(c) for c in HISTORY_COLUMNS])
+    marks = [F.when(close, F.lit("closed")).alias("_merge")] if mark else []
+    still = flagged.select(*[(~close).alias(c) if c == "is_current" else F.col(c) for c in HISTORY_COLUMNS], *marks)
+    if mark:
+        closed_before = closed_before.withColumn("_merge", F.lit(None).cast("string"))
     old = closed_before.unionByName(still)
     fresh = new_version_rows(history, batch)
     hw = history_high_water(history) if high_water is None else high_water
@@ -170,6 +177,8 @@ def merge_history(history: DataFrame, batch: DataFrame, high_water: int | None =
         F.col("load_at_epoch_ms").alias("valid_from_epoch_ms"),
         F.lit(True).alias("is_current"),
     )
+    if mark:
+        return old.unionByName(appended.withColumn("_merge", F.lit("appended"))), appended
     return old.unionByName(appended), appended
 
 

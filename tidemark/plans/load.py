@@ -9,9 +9,10 @@ history; a failure after the raw commit leaves the raw tables advanced.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -161,25 +162,31 @@ def staged_batch(wh, run_id: str) -> DataFrame:
 def merge_run(wh, run_id: str) -> dict[str, int]:
     """Merge run ``run_id``'s batch into snapshot and history in one commit.
 
-    Returns ``snapshot_writes, history_inserted, history_closed``.
+    Returns ``snapshot_writes, history_inserted, history_closed``, counted by
+    observations while the two tables are written, so no extra pass reads
+    them back.
     """
     # The batch feeds both merges and the id numbering; it is deduplicated once and written.
     batch = wh.scratch("batch", staged_batch(wh, run_id))
-    snapshot = wh.read("post_snapshot")
-    history = wh.read("post_history")
-    current_before = history.filter("is_current").count()
-    new_snapshot = merge.merge_snapshot(snapshot, batch).drop("action")
-    new_history, _ = merge.merge_history(history, batch)
+    tag = uuid.uuid4().hex[:8]
+    snap_seen, hist_seen = Observation(f"snapshot-{tag}"), Observation(f"history-{tag}")
+    new_snapshot = (
+        merge.merge_snapshot(wh.read("post_snapshot"), batch)
+        .observe(snap_seen, F.count_if(F.col("action").isin("insert", "update")).alias("writes"))
+        .drop("action")
+    )
+    new_history, _ = merge.merge_history(wh.read("post_history"), batch, mark=True)
+    new_history = new_history.observe(
+        hist_seen,
+        F.count_if(F.col("_merge") == "appended").alias("inserted"),
+        F.count_if(F.col("_merge") == "closed").alias("closed"),
+    ).drop("_merge")
     wh.commit(replace={"post_snapshot": new_snapshot, "post_history": new_history}, tag=f"merge:{run_id}")
-    snap_writes = wh.read("post_snapshot").filter(F.col("loaded_run_id") == run_id).count()
-    hist = wh.read("post_history").agg(
-        F.count_if(F.col("valid_from_run_id") == run_id).alias("ins"), F.count_if("is_current").alias("cur")
-    ).first()
-    inserted = int(hist["ins"])
+    snap, hist = snap_seen.get, hist_seen.get
     return {
-        "snapshot_writes": int(snap_writes),
-        "history_inserted": inserted,
-        "history_closed": int(current_before - hist["cur"] + inserted),
+        "snapshot_writes": int(snap["writes"]),
+        "history_inserted": int(hist["inserted"]),
+        "history_closed": int(hist["closed"]),
     }
 
 
