@@ -70,6 +70,11 @@ def checked_records(wh, pages: DataFrame) -> tuple[DataFrame, dict[str, DataFram
     return judged, wh.scratch_many(frames)
 
 
+def _count_while_writing(df: DataFrame) -> tuple[DataFrame, Observation]:
+    seen = Observation(f"rows-{uuid.uuid4().hex[:8]}")
+    return df.observe(seen, F.count("*").alias("n")), seen
+
+
 def first_violation(judged: DataFrame, checked: dict[str, DataFrame]):
     """A bad page or record, or None."""
     bad = judged.filter(F.col("reason").isNotNull()).select("dataset", "body_id", F.lit(-1).alias("pos"), F.array("reason").alias("reasons"))
@@ -119,8 +124,9 @@ def ingest_run(wh, run_id: str, at_ms: int) -> dict[str, dict[str, int | None]]:
         sizes = part if sizes is None else sizes.unionByName(part)
     received = {r["dataset"]: r["n"] for r in sizes.collect()}
     append, replace = raw_writes(wh, checked, run_id, at_ms)
+    append["raw_posts"], new_posts = _count_while_writing(append["raw_posts"])
     wh.commit(replace=replace, append=append, tag=f"raw:{run_id}")
-    inserted = wh.read_part("raw_posts", -1).count()
+    inserted = int(new_posts.get["n"])
     out = {}
     for dataset in DATASETS:
         n = int(received.get(dataset, 0))
@@ -142,16 +148,23 @@ def stage_batch(wh, run_id: str, at_ms: int) -> DataFrame:
 
 
 def append_stage(wh, batch: DataFrame, run_id: str, check_rules: bool = False) -> int:
-    """Append ``batch`` as run ``run_id``'s part of the stage; fails if the run is already staged."""
-    stage = wh.read("stage_posts")
-    if stage.filter(F.col("load_run_id") == run_id).limit(1).count() > 0:
+    """Append ``batch`` as run ``run_id``'s part of the stage; fails if the run is already staged.
+
+    The batch is computed once: it is written to a folder no commit names
+    yet, checked there against the stage rules when asked, and only then
+    committed. Returns the number of rows appended.
+    """
+    if wh.read("stage_posts").filter(F.col("load_run_id") == run_id).limit(1).count() > 0:
         raise AlreadyStagedError(f"run {run_id} is already staged")
+    seen = Observation(f"staged-{uuid.uuid4().hex[:8]}")
+    folder = wh.write_folder("stage_posts", batch.select(*enrich.STAGE_COLUMNS).observe(seen, F.count("*").alias("n")))
     if check_rules:
-        broken = checks.column_constraint_check(batch).limit(1).collect()
+        written = wh.spark.read.schema(batch.select(*enrich.STAGE_COLUMNS).schema).parquet(folder)
+        broken = checks.column_constraint_check(written).limit(1).collect()
         if broken:
             raise StageRuleError(f"post {broken[0]['post_id']} breaks {', '.join(broken[0]['broken'])}")
-    wh.commit(append={"stage_posts": batch.select(*enrich.STAGE_COLUMNS)}, tag=f"stage:{run_id}")
-    return wh.read_part("stage_posts", -1).count()
+    wh.commit(written={"stage_posts": folder}, tag=f"stage:{run_id}")
+    return int(seen.get["n"])
 
 
 def staged_batch(wh, run_id: str) -> DataFrame:

@@ -138,6 +138,10 @@ class Warehouse:
             done = list(pool.map(lambda n: self.scratch(n, frames[n]), names))
         return dict(zip(names, done))
 
+    def write_folder(self, name: str, df: DataFrame) -> str:
+        """Write rows for ``name`` to a new folder that no commit names yet; pass it to ``commit(written=...)``."""
+        return self._write(name, df)
+
     def _write(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
         path = f"{self.root}/{name}/v{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
@@ -153,10 +157,12 @@ class Warehouse:
         append: dict[str, DataFrame] | None = None,
         tag: str | None = None,
         partition_by: dict[str, tuple[str, ...]] | None = None,
+        written: dict[str, str] | None = None,
     ) -> int:
         """Write new folders, then record them in one commit; returns the new version.
 
-        ``replace`` gives a table new contents, ``append`` adds rows to it.
+        ``replace`` gives a table new contents, ``append`` adds rows to it, and
+        ``written`` appends folders already made by :meth:`write_folder`.
         Every DataFrame is computed before the commit record is written, so a
         failure leaves the previous state in force.
         """
@@ -165,6 +171,8 @@ class Warehouse:
         # The writes of a group are independent Spark jobs; they are submitted side by side.
         with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
             paths = list(pool.map(lambda job: self._write(job[1], job[2], partition_by.get(job[1], ())), jobs))
+        jobs += [("append", n, None) for n in (written or {})]
+        paths += list((written or {}).values())
         changed: dict[str, list[str]] = {}
         for (kind, name, _), path in zip(jobs, paths):
             if kind == "replace":
