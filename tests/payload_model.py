@@ -47,7 +47,7 @@ def _no_constants(name):
     raise ValueError(name)
 
 
-def judge(status, body):
+def assess(status, body):
     """(reason, records) of one fetched body."""
     if status != 200:
         return "http_status", None

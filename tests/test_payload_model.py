@@ -7,7 +7,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from tests.payload_model import analyse, judge
+from tests.payload_model import analyse, assess
 from tidemark.plans import ingestion
 
 FOLDERS = ["sf0.01", "odd"]
@@ -23,7 +23,7 @@ def folder(request):
     rows = _bodies(root)
     model = {"records": [], "invalid": [], "analysed": {}}
     for row in rows:
-        reason, records = judge(row["http_status"], row["body"])
+        reason, records = assess(row["http_status"], row["body"])
         if reason:
             model["invalid"].append((row["body_id"], reason))
             continue
@@ -98,7 +98,7 @@ def _mapped_by_run(root, run, dataset):
     for row in sorted(_responses(_bodies(root)), key=lambda r: r["page"]):
         if row["run_id"] != run or row["dataset"] != dataset:
             continue
-        reason, records = judge(row["http_status"], row["body"])
+        reason, records = assess(row["http_status"], row["body"])
         for pos, rec in enumerate(records or []):
             mapped = analyse(dataset, rec)[2]
             if mapped is not None:
@@ -110,7 +110,7 @@ def test_profile(spark, folder):
     root, _ = folder
     counts = {}
     for row in _responses(_bodies(root)):
-        reason, records = judge(row["http_status"], row["body"])
+        reason, records = assess(row["http_status"], row["body"])
         for rec in records or []:
             total = counts.setdefault((row["run_id"], row["dataset"]), {"_n": 0})
             total["_n"] += 1
@@ -144,7 +144,7 @@ def test_repeated_ids(spark, folder):
     root, _ = folder
     seen = {}
     for row in sorted(_responses(_bodies(root)), key=lambda r: r["page"]):
-        reason, records = judge(row["http_status"], row["body"])
+        reason, records = assess(row["http_status"], row["body"])
         for pos, rec in enumerate(records or []):
             mapped = analyse(row["dataset"], rec)[2]
             if mapped is not None:

@@ -130,7 +130,7 @@ def test_violations_list_every_reason(spark):
         {"id": 2, "userId": 2, "title": "t" * 300, "body": "b"},
     ]
     payloads = _pages(spark, [json.dumps(items), "[]"])
-    got = {(r["body_id"], r["pos"]): r["reasons"] for r in ingest.payload_violations(pl.judge_bodies(payloads), pl.payload_records(payloads)).collect()}
+    got = {(r["body_id"], r["pos"]): r["reasons"] for r in ingest.payload_violations(pl.assess_bodies(payloads), pl.payload_records(payloads)).collect()}
     assert got == {
         (1, 0): ["bad_int:id", "null:title"],
         (1, 1): ["missing:userId", "too_long:title"],

@@ -276,13 +276,13 @@ def record_violations(records: DataFrame) -> DataFrame:
     return _union(parts)
 
 
-def payload_violations(judged: DataFrame, records: DataFrame) -> DataFrame:
+def payload_violations(assessed: DataFrame, records: DataFrame) -> DataFrame:
     """Every bad body (pos -1, its reason) and every bad record with all its reasons.
 
-    ``judged`` is :func:`tidemark.sources.payloads.judge_bodies` output and
+    ``assessed`` is :func:`tidemark.sources.payloads.assess_bodies` output and
     ``records`` the records of its valid bodies.
     """
-    bad_bodies = judged.filter(F.col("reason").isNotNull()).select(
+    bad_bodies = assessed.filter(F.col("reason").isNotNull()).select(
         "body_id", F.lit(-1).alias("pos"), "run_id", "dataset", F.array("reason").alias("reasons")
     )
     return bad_bodies.unionByName(record_violations(records))

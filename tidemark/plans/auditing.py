@@ -171,7 +171,7 @@ WITH h AS (
   SELECT * FROM post_history WHERE is_current
 ), ids AS (
   SELECT post_id FROM post_snapshot UNION SELECT post_id FROM post_history
-), judged AS (
+), assessed AS (
   SELECT ids.post_id,
     CASE
       WHEN h.post_id IS NOT NULL AND h.cur <> 1 THEN 'not_one_current'
@@ -187,7 +187,7 @@ WITH h AS (
   LEFT JOIN post_snapshot s ON s.post_id = ids.post_id
   LEFT JOIN c ON c.post_id = ids.post_id
 )
-SELECT DISTINCT post_id, status FROM judged WHERE status IS NOT NULL
+SELECT DISTINCT post_id, status FROM assessed WHERE status IS NOT NULL
 """
 
 STAGE_HASH_AUDIT_SQL = """

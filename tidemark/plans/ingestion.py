@@ -16,7 +16,7 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_payload_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fetched body judged; valid ones exploded to one row per record with its position."""
+    """Every fetched body assessed; valid ones exploded to one row per record with its position."""
     return pl.json_payload_records(Tables(spark, data_dir).api_payloads)
 
 
@@ -48,7 +48,7 @@ def map_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     payloads = Tables(spark, data_dir).api_payloads
-    return ingest.payload_violations(pl.judge_bodies(payloads), pl.payload_records(payloads))
+    return ingest.payload_violations(pl.assess_bodies(payloads), pl.payload_records(payloads))
 
 
 def stamp_lineage(spark: SparkSession, data_dir: str, run_id: str | None = None, at_ms: int | None = None) -> DataFrame:

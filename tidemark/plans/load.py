@@ -53,21 +53,21 @@ def run_pages(payloads: DataFrame, run_id: str) -> DataFrame:
 
 
 def checked_records(wh, pages: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Judge the pages and check every record, each body parsed once.
+    """Assess the pages and check every record, each body parsed once.
 
-    Returns the judged pages and, per dataset, its records with all checks and
+    Returns the assessed pages and, per dataset, its records with all checks and
     conversions as columns (:func:`tidemark.operators.ingest.analyze`). Both
     are written once to the warehouse's scratch folder: later steps
     (violation check, counts, raw writes) read them instead of parsing the
     bodies again.
     """
-    judged = wh.scratch("judged", pl.judge_bodies(pages))
-    records = pl.records_of(judged)
+    assessed = wh.scratch("assessed", pl.assess_bodies(pages))
+    records = pl.records_of(assessed)
     frames = {}
     for d in DATASETS:
         analyzed = ingest.analyze(records, ingest.SPECS[d])
         frames[d] = analyzed.select(*[c for c in analyzed.columns if c != "rec" and not c.startswith("_")])
-    return judged, wh.scratch_many(frames)
+    return assessed, wh.scratch_many(frames)
 
 
 def _count_while_writing(df: DataFrame) -> tuple[DataFrame, Observation]:
@@ -75,9 +75,9 @@ def _count_while_writing(df: DataFrame) -> tuple[DataFrame, Observation]:
     return df.observe(seen, F.count("*").alias("n")), seen
 
 
-def first_violation(judged: DataFrame, checked: dict[str, DataFrame]):
+def first_violation(assessed: DataFrame, checked: dict[str, DataFrame]):
     """A bad page or record, or None."""
-    bad = judged.filter(F.col("reason").isNotNull()).select("dataset", "body_id", F.lit(-1).alias("pos"), F.array("reason").alias("reasons"))
+    bad = assessed.filter(F.col("reason").isNotNull()).select("dataset", "body_id", F.lit(-1).alias("pos"), F.array("reason").alias("reasons"))
     for df in checked.values():
         bad = bad.unionByName(df.filter(F.size("reasons") > 0).select("dataset", "body_id", "pos", "reasons"))
     rows = bad.limit(1).collect()
@@ -114,8 +114,8 @@ def ingest_run(wh, run_id: str, at_ms: int) -> dict[str, dict[str, int | None]]:
     Any bad page or record fails the run before a raw row changes. Returns
     per dataset ``received, inserted, skipped, affected``.
     """
-    judged, checked = checked_records(wh, run_pages(wh.read("api_payloads"), run_id))
-    bad = first_violation(judged, checked)
+    assessed, checked = checked_records(wh, run_pages(wh.read("api_payloads"), run_id))
+    bad = first_violation(assessed, checked)
     if bad is not None:
         raise PayloadError(f"{bad['dataset']} page {bad['body_id']} record {bad['pos']}: {', '.join(bad['reasons'])}")
     sizes = None
@@ -292,8 +292,8 @@ def ingest_quarantined(wh, run_id: str, at_ms: int) -> DataFrame:
     Quarantine and raw tables are written in one commit. Returns per dataset
     ``pages, bad_pages, records, bad_records, written``.
     """
-    judged, checked = checked_records(wh, run_pages(wh.read("api_payloads"), run_id))
-    quarantine = judged.filter(F.col("reason").isNotNull()).select(
+    assessed, checked = checked_records(wh, run_pages(wh.read("api_payloads"), run_id))
+    quarantine = assessed.filter(F.col("reason").isNotNull()).select(
         "body_id", F.lit(-1).alias("pos"), "run_id", "dataset", F.array("reason").alias("reasons")
     )
     good = {}
@@ -304,7 +304,7 @@ def ingest_quarantined(wh, run_id: str, at_ms: int) -> DataFrame:
     append["quarantine"] = quarantine
     wh.commit(replace=replace, append=append, tag=f"raw:{run_id}")
     stats = {d: dict(pages=0, bad_pages=0, records=0, bad_records=0, written=0) for d in DATASETS}
-    for r in judged.groupBy("dataset").agg(F.count("*").alias("p"), F.count_if(F.col("reason").isNotNull()).alias("b")).collect():
+    for r in assessed.groupBy("dataset").agg(F.count("*").alias("p"), F.count_if(F.col("reason").isNotNull()).alias("b")).collect():
         stats[r["dataset"]].update(pages=r["p"], bad_pages=r["b"])
     for d, df in checked.items():
         r = df.agg(F.count("*").alias("n"), F.count_if(F.size("reasons") > 0).alias("b")).first()

@@ -16,7 +16,7 @@ from tidemark.functions.json_values import object_map
 PAGE_COLUMNS = ("body_id", "run_id", "dataset", "page")
 
 
-def judge_bodies(payloads: DataFrame) -> DataFrame:
+def assess_bodies(payloads: DataFrame) -> DataFrame:
     """Each payload row with ``reason`` (NULL when valid) and ``elements`` (array<variant>)."""
     parsed = F.try_parse_json(F.col("body"))
     elements = F.try_variant_get(parsed, "$", "array<variant>")
@@ -49,29 +49,29 @@ def response_pages(payloads: DataFrame) -> DataFrame:
     return payloads.join(response_page_ids(payloads), "body_id", "left_semi")
 
 
-def records_of(judged: DataFrame) -> DataFrame:
-    """One row per record of the valid bodies of :func:`judge_bodies` output."""
-    return judged.filter(F.col("reason").isNull()).select(
+def records_of(assessed: DataFrame) -> DataFrame:
+    """One row per record of the valid bodies of :func:`assess_bodies` output."""
+    return assessed.filter(F.col("reason").isNull()).select(
         *PAGE_COLUMNS, F.posexplode("elements").alias("pos", "rec")
     ).withColumn("pos", F.col("pos").cast("int"))
 
 
 def payload_records(payloads: DataFrame) -> DataFrame:
     """One row per record of every valid body: page columns, ``pos`` and ``rec`` (VARIANT)."""
-    return records_of(judge_bodies(payloads))
+    return records_of(assess_bodies(payloads))
 
 
 def json_payload_records(payloads: DataFrame) -> DataFrame:
-    """Judged bodies: one row per record of a valid body, one row with its reason per invalid body."""
-    judged = judge_bodies(payloads)
-    valid = judged.filter(F.col("reason").isNull()).select(
+    """Assessed bodies: one row per record of a valid body, one row with its reason per invalid body."""
+    assessed = assess_bodies(payloads)
+    valid = assessed.filter(F.col("reason").isNull()).select(
         *PAGE_COLUMNS,
         F.posexplode("elements").alias("pos", "rec"),
     ).select(
         "body_id", F.col("pos").cast("int").alias("pos"), "run_id", "dataset", "page",
         F.to_json("rec").alias("record"), F.lit(None).cast("string").alias("reason"),
     )
-    invalid = judged.filter(F.col("reason").isNotNull()).select(
+    invalid = assessed.filter(F.col("reason").isNotNull()).select(
         "body_id", F.lit(-1).alias("pos"), "run_id", "dataset", "page",
         F.lit(None).cast("string").alias("record"), "reason",
     )
