@@ -37,3 +37,17 @@ def test_enrichment_reads_only_needed_columns(spark, tables_dir):
 def test_comment_counts_combine_before_the_shuffle(spark, tables_dir):
     plan = _plan(loading.comment_counts(spark, tables_dir))
     assert plan.count("HashAggregate") >= 2
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        loading.enrich_posts, loading.history_validity_intervals, loading.rebuild_history_from_stage,
+        loading.history_as_of, migration.compact_changes, auditing.snapshot_history_consistency,
+        auditing.current_version_check, migration.table_fingerprint,
+    ],
+)
+def test_no_single_partition_over_table_rows(spark, tables_dir, job):
+    df = job(spark, tables_dir)
+    df.collect()
+    assert "SinglePartition" not in _plan(df)
