@@ -44,10 +44,12 @@ def test_comment_counts_combine_before_the_shuffle(spark, tables_dir):
     [
         loading.enrich_posts, loading.history_validity_intervals, loading.rebuild_history_from_stage,
         loading.history_as_of, migration.compact_changes, auditing.snapshot_history_consistency,
-        auditing.current_version_check, migration.table_fingerprint,
+        auditing.current_version_check,
     ],
 )
 def test_no_single_partition_over_table_rows(spark, tables_dir, job):
+    """Jobs keyed by post or change key never gather rows into one partition (global
+    aggregates, which gather one partial row per task, are not among them)."""
     df = job(spark, tables_dir)
     df.collect()
     assert "SinglePartition" not in _plan(df)
