@@ -48,3 +48,21 @@ def test_rest_source_lands_each_url_once(spark):
     assert set(got) == {"posts", "users"}
     assert got["posts"]["http_status"] == 200 and json.loads(got["posts"]["body"]) == [{"id": 1}]
     assert got["users"]["url"] == urls["users"]
+
+
+def test_fetched_pages_land_and_load(spark):
+    from tests.builders import comment, empty_warehouse, post, run_id, user
+    from tidemark.plans import load
+
+    folder = tempfile.mkdtemp(prefix="fetch-")
+    urls = {}
+    for name, body in (("posts", [post(1, 1)]), ("users", [user(1, "Ann", "ann@example.test")]), ("comments", [comment(1, 1)])):
+        path = os.path.join(folder, f"{name}.json")
+        with open(path, "w", encoding="utf-8") as out:
+            json.dump(body, out)
+        urls[name] = "file://" + path
+    wh = empty_warehouse(spark, folder, [])
+    assert load.land_fetch(wh, run_id(3), urls) == 3
+    assert sorted(r["body_id"] for r in wh.read("api_payloads").collect()) == [1, 2, 3]
+    result = load.incremental_run(wh, run_id(3), 1_000)
+    assert result.status == "SUCCESS" and result.counts["staged"] == 1

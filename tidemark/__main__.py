@@ -3,7 +3,8 @@
 Commands:
 
 - ``load``: one incremental run of a warehouse (created from a folder of
-  tables on first use): log it, purge finished stage batches, ingest the
+  tables on first use): optionally fetch each ``--url dataset=URL`` and land
+  the pages, then log the run, purge finished stage batches, ingest the
   run's fetched pages, enrich and stage, merge snapshot and history, log
   the outcome. Exits 1 when the run fails.
 - ``stage``: enrichment alone, appended to the stage as a run's batch.
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import argparse
 import json
+import os
 import sys
 import time
 
@@ -37,6 +39,9 @@ def _warehouse(spark, args) -> Warehouse:
 def _load(spark, args) -> int:
     wh = _warehouse(spark, args)
     at_ms = args.at_ms if args.at_ms is not None else int(time.time() * 1000)
+    if args.url:
+        urls = dict(item.split("=", 1) for item in args.url)
+        load.land_fetch(wh, args.run_id, urls, token=os.environ.get(args.token_env) if args.token_env else None, timeout=args.timeout)
     result = load.incremental_run(wh, args.run_id, at_ms)
     print(json.dumps({"run_id": result.run_id, "status": result.status, **result.counts, "message": result.message}))
     return 0 if result.status == "SUCCESS" else 1
@@ -90,6 +95,10 @@ def main(argv: list[str] | None = None) -> int:
         if name != "validate":
             p.add_argument("--run-id", required=True)
             p.add_argument("--at-ms", type=int, help="run time in epoch milliseconds (default: now)")
+        if name == "load":
+            p.add_argument("--url", action="append", help="dataset=URL to fetch before loading; repeat per dataset")
+            p.add_argument("--token-env", help="environment variable holding a bearer token for the fetch")
+            p.add_argument("--timeout", type=float, default=30.0, help="seconds per fetch (default 30)")
     p = sub.add_parser("reconcile")
     p.add_argument("--source", required=True)
     p.add_argument("--target", required=True)

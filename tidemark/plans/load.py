@@ -314,3 +314,25 @@ def ingest_quarantined(wh, run_id: str, at_ms: int) -> DataFrame:
         stats[dataset]["written"] = valid_rows(good[dataset], dataset).select("id").distinct().count()
     rows = [(d, *[int(stats[d][c]) for c in ("pages", "bad_pages", "records", "bad_records", "written")]) for d in DATASETS]
     return wh.spark.createDataFrame(rows, QUARANTINE_COUNTS_SCHEMA)
+
+
+def land_fetch(wh, run_id: str, urls: dict[str, str], token: str | None = None, timeout: float = 30.0) -> int:
+    """Fetch each dataset URL once for run ``run_id`` and append the responses to ``api_payloads``.
+
+    Every URL is one page (page 1) of its dataset; body ids continue above the
+    largest stored one. The fetch runs on the executors, one task per URL,
+    and is landed once, so later steps never fetch again. Returns the number
+    of pages landed.
+    """
+    from tidemark.sources import rest
+
+    fetched = rest.read_datasets(wh.spark, urls, token=token, timeout=timeout)
+    top = wh.read("api_payloads").agg(F.coalesce(F.max("body_id"), F.lit(0)).alias("top")).first()["top"]
+    pages = merge.assign_surrogate_ids(fetched.withColumn("_key", F.col("dataset")), int(top), order_by="_key", buckets=1)
+    landed = pages.select(
+        F.col("id").alias("body_id"), F.lit(run_id).alias("run_id"), "dataset", F.lit(1).alias("page"),
+        "url", "http_status", "fetched_at", "body",
+    )
+    seen = Observation(f"landed-{uuid.uuid4().hex[:8]}")
+    wh.commit(append={"api_payloads": landed.observe(seen, F.count("*").alias("n"))}, tag=f"fetch:{run_id}")
+    return int(seen.get["n"])
