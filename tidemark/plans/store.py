@@ -101,9 +101,6 @@ class Warehouse:
         for name, paths in self.tables.items():
             self.history.setdefault(name, {})[version] = list(paths)
 
-    def has(self, name: str) -> bool:
-        return name in self.tables
-
     def read(self, name: str) -> DataFrame:
         """The table in its current state; the relation is built once per set of folders."""
         paths = tuple(self.tables[name])
