@@ -271,17 +271,18 @@ SELECT z.load_run_id, z.n_rows, s.run_status,
 FROM sizes z LEFT JOIN status s ON s.run_id = z.load_run_id
 """
 
+# Times are given as UTC wall-clock timestamps without a zone, as Spark hands them to Python in a UTC session.
 RECENT_RUNS_SQL = """
-SELECT run_id, status, message, started_at FROM run_log ORDER BY started_at DESC, run_id ASC LIMIT 10
+SELECT run_id, status, message, started_at AT TIME ZONE 'UTC' AS started_at FROM run_log ORDER BY run_log.started_at DESC, run_id ASC LIMIT 10
 """
 
 INCOMPLETE_RUNS_SQL = """
-SELECT run_id, status, started_at, finished_at, message FROM run_log
-WHERE status IS NULL OR status NOT IN ('SUCCESS', 'FAILED') ORDER BY started_at DESC, run_id ASC
+SELECT run_id, status, started_at AT TIME ZONE 'UTC' AS started_at, finished_at AT TIME ZONE 'UTC' AS finished_at, message FROM run_log
+WHERE status IS NULL OR status NOT IN ('SUCCESS', 'FAILED') ORDER BY run_log.started_at DESC, run_id ASC
 """
 
 RUN_DURATION_REPORT_SQL = """
-SELECT run_id, status, started_at, finished_at,
+SELECT run_id, status, started_at AT TIME ZONE 'UTC' AS started_at, finished_at AT TIME ZONE 'UTC' AS finished_at,
        (epoch_us(finished_at) - epoch_us(started_at)) / 1000000.0 AS duration_s,
 """ + ",\n".join(
     f"       CASE WHEN status = 'SUCCESS' AND regexp_matches(message, '{n}\\s*=\\s*[0-9]+') "

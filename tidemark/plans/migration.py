@@ -213,13 +213,14 @@ def region_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Statements of the results above in plain SQL over the stored tables (views named as the tables).
 
-DEDUPE_CHANGE_FEED_SQL = "SELECT DISTINCT seq, table_name, op, ts, row_key, row_data FROM change_log"
+# Times are given as UTC wall-clock timestamps without a zone, as Spark hands them to Python in a UTC session.
+DEDUPE_CHANGE_FEED_SQL = "SELECT DISTINCT seq, table_name, op, ts AT TIME ZONE 'UTC' AS ts, row_key, row_data FROM change_log"
 
 COMPACT_CHANGES_SQL = """
 WITH d AS (SELECT DISTINCT * FROM change_log),
 t AS (SELECT table_name, max(seq) AS cut FROM d WHERE op = 'truncate' GROUP BY table_name),
 live AS (SELECT d.* FROM d LEFT JOIN t USING (table_name) WHERE d.op <> 'truncate' AND (t.cut IS NULL OR d.seq > t.cut))
-SELECT table_name, row_key, seq, op, ts, row_data FROM (
+SELECT table_name, row_key, seq, op, ts AT TIME ZONE 'UTC' AS ts, row_data FROM (
   SELECT *, row_number() OVER (PARTITION BY table_name, row_key ORDER BY seq DESC) AS rn FROM live
 ) WHERE rn = 1
 """
@@ -232,10 +233,10 @@ def _applied_sql(table: str, target: str, columns: tuple[tuple[str, str], ...])
         if name == "id":
             fields.append("row_key AS id")
         elif kind == "timestamp":
-            fields.append(f"make_timestamp(TRY_CAST(json_extract_string(row_data, '$.{name}') AS BIGINT)) AT TIME ZONE 'UTC' AS {name}")
+            fields.append(f"make_timestamp(TRY_CAST(json_extract_string(row_data, '$.{name}') AS BIGINT)) AS {name}")
         else:
             fields.append(f"TRY_CAST(json_extract_string(row_data, '$.{name}') AS {duck[kind]}) AS {name}")
-    names = ", ".join(n for n, _ in columns)
+    names = ", ".join(f"{n} AT TIME ZONE 'UTC' AS {n}" if k == "timestamp" else n for n, k in columns)
     return f"""
 WITH d AS (SELECT DISTINCT * FROM change_log WHERE table_name = '{table}'),
 cut AS (SELECT max(seq) AS s FROM d WHERE op = 'truncate'),
@@ -255,13 +256,13 @@ STREAM_APPLY_CHANGES_SQL = APPLY_CHANGES_SQL
 RUN_LOG_STATE_SQL = _applied_sql("run_log", "(SELECT * FROM run_log WHERE false)", STORED_COLUMNS["run_log"])
 
 STREAM_CHANGE_COUNTS_SQL = """
-SELECT table_name, op, count(DISTINCT seq) AS changes, max(seq) AS last_seq, max(ts) AS last_ts
+SELECT table_name, op, count(DISTINCT seq) AS changes, max(seq) AS last_seq, max(ts) AT TIME ZONE 'UTC' AS last_ts
 FROM change_log GROUP BY table_name, op
 """
 
 REPLICATION_STATUS_SQL = """
 WITH a AS (SELECT (min(seq) + max(seq)) // 2 AS applied FROM change_log)
-SELECT table_name, max(seq) AS last_seq, max(ts) AS last_ts,
+SELECT table_name, max(seq) AS last_seq, max(ts) AT TIME ZONE 'UTC' AS last_ts,
        count(DISTINCT seq) FILTER (WHERE seq > (SELECT applied FROM a)) AS pending,
        CASE WHEN count(DISTINCT seq) FILTER (WHERE seq > (SELECT applied FROM a)) = 0 THEN 'READY' ELSE 'CATCHING_UP' END AS state
 FROM change_log GROUP BY table_name
