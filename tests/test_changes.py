@@ -7,6 +7,8 @@ import json
 import random
 import tempfile
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tidemark.operators.changes import apply_changes, compact_changes, replication_status
@@ -154,3 +156,46 @@ def test_validity_intervals_split_a_hot_post(spark):
         for a, b in zip(versions, versions[1:] + [None]):
             want[a[0]] = None if b is None else b[2]
     assert got == want
+
+
+def _model_apply(target: dict, feed: list[tuple]) -> dict:
+    """Plain statement of change application: last change per key after the last truncate."""
+    once = {c[0]: c for c in feed if c[1] == "raw_posts"}
+    cuts = [s for s, c in once.items() if c[2] == "truncate"]
+    cut = max(cuts) if cuts else None
+    state = {} if cut is not None else dict(target)
+    last = {}
+    for seq in sorted(once):
+        c = once[seq]
+        if c[2] == "truncate" or (cut is not None and seq <= cut):
+            continue
+        last[c[4]] = c
+    for key, c in last.items():
+        if c[2] == "delete":
+            state.pop(key, None)
+        else:
+            row = json.loads(c[5])
+            state[key] = (row.get("user_id"), row.get("title"))
+    return state
+
+
+ops = st.sampled_from(["insert", "update", "delete", "delete", "truncate"])
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 60), ops, st.integers(1, 6), st.sampled_from(["x", "y", None])), max_size=25), st.booleans())
+def test_apply_changes_matches_the_plain_statement(spark, items, repeat):
+    feed = []
+    for seq, op, key, title in items:
+        if op == "truncate":
+            feed.append(change(seq, "truncate", None))
+        elif op == "delete":
+            feed.append(change(seq, "delete", key))
+        else:
+            feed.append(change(seq, op, key, _row(title)))
+    # A seq names one change: keep the first of any clashes, as a feed would.
+    feed = list({c[0]: c for c in reversed(feed)}.values())
+    if repeat:
+        feed = feed + feed[: len(feed) // 2]
+    target = {1: (1, "one"), 2: (1, "two"), 3: (1, "three")}
+    assert _apply(spark, feed) == _model_apply(target, feed)
