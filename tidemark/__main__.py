@@ -84,6 +84,7 @@ def _reconcile(spark, args) -> int:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the command and return its exit status."""
     parser = argparse.ArgumentParser(prog="tidemark")
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--checkpoint-dir", help="shared folder for checkpoints (spark.checkpoint.dir)")

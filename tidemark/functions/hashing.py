@@ -32,6 +32,7 @@ def row_hash(*columns: str | Column) -> Column:
 
 
 def quoted(name: str) -> str:
+    """A column name quoted for SQL text."""
     return "`" + name.replace("`", "``") + "`"
 
 

@@ -50,6 +50,7 @@ def json_number_sql(value: str, kind: str) -> str:
 
 
 def int32_sql(number: str) -> str:
+    """The number when it fits a 32-bit integer, else NULL."""
     return f"CASE WHEN {number} BETWEEN {INT32_MIN} AND {INT32_MAX} THEN CAST({number} AS bigint) END"
 
 
@@ -64,6 +65,7 @@ def object_map(value: Column) -> Column:
 
 
 def json_type(value: Column) -> Column:
+    """Column form of :func:`json_type_sql`."""
     return F.regexp_extract(F.schema_of_variant(value), r"^[A-Z_]+", 0)
 
 

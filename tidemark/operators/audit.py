@@ -28,6 +28,7 @@ def one_row(measures: list[tuple[str, DataFrame]]) -> DataFrame:
 
 
 def table_totals(snapshot: DataFrame, history: DataFrame, stage: DataFrame) -> DataFrame:
+    """Snapshot, history, current-history and stage row counts in one row."""
     return one_row(
         [
             ("snapshot_rows", snapshot.agg(F.count("*"))),
@@ -39,6 +40,7 @@ def table_totals(snapshot: DataFrame, history: DataFrame, stage: DataFrame) -> D
 
 
 def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per named table with its exact row count."""
     parts = [df.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count") for name, df in tables.items()]
     out = parts[0]
     for p in parts[1:]:
@@ -47,6 +49,7 @@ def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def bad_current_posts(history: DataFrame) -> DataFrame:
+    """One row: posts whose number of current versions is not one."""
     per_post = history.groupBy("post_id").agg(F.count_if("is_current").alias("_c"))
     return per_post.agg(F.count_if(F.col("_c") != 1).alias("bad_current_posts"))
 

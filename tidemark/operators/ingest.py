@@ -215,6 +215,7 @@ def analyze(records: DataFrame, spec: DatasetSpec) -> DataFrame:
 
 
 def of_dataset(records: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """The records of one dataset."""
     return records.filter(F.col("dataset") == spec.dataset)
 
 
@@ -246,14 +247,17 @@ def map_records(records: DataFrame, spec: DatasetSpec, keep: tuple[str, ...] = R
 
 
 def map_posts(records: DataFrame, keep: tuple[str, ...] = RECORD_ID) -> DataFrame:
+    """Typed raw post rows; see :func:`map_records`."""
     return map_records(records, POSTS, keep)
 
 
 def map_users(records: DataFrame, keep: tuple[str, ...] = RECORD_ID) -> DataFrame:
+    """Typed raw user rows; see :func:`map_records`."""
     return map_records(records, USERS, keep)
 
 
 def map_comments(records: DataFrame, keep: tuple[str, ...] = RECORD_ID) -> DataFrame:
+    """Typed raw comment rows; see :func:`map_records`."""
     return map_records(records, COMMENTS, keep)
 
 

@@ -76,6 +76,7 @@ def merge_snapshot(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def current_versions(history: DataFrame) -> DataFrame:
+    """The history rows flagged current."""
     return history.filter(F.col("is_current"))
 
 

@@ -25,6 +25,7 @@ def incomplete_runs(run_log: DataFrame) -> DataFrame:
 
 
 def count_incomplete(run_log: DataFrame) -> DataFrame:
+    """One row: the number of runs that neither succeeded nor failed."""
     return run_log.agg(F.count_if(~F.coalesce(F.col("status").isin(*FINISHED), F.lit(False))).alias("incomplete_runs"))
 
 

@@ -30,6 +30,7 @@ def _union(parts):
 
 
 def side_specs(specs: DataFrame, side: str) -> DataFrame:
+    """The declared columns of one side, without the side column."""
     return specs.filter(F.col("side") == side).drop("side")
 
 

@@ -13,11 +13,13 @@ from tidemark.sources.tables import BUSINESS_TABLES, RAW_TABLES
 
 
 def table_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot, history, current-history and stage row counts in one row."""
     t = Tables(spark, data_dir)
     return audit.table_totals(t.post_snapshot, t.post_history, t.stage_posts)
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact row count of each business table."""
     return audit.table_row_counts(Tables(spark, data_dir).of(BUSINESS_TABLES))
 
 
@@ -38,6 +40,7 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_cutover_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the business tables and the number of unfinished runs, one row per check."""
     t = Tables(spark, data_dir)
     counts = audit.table_row_counts(t.of(BUSINESS_TABLES)).select(
         F.lit("row_count").alias("check_name"), "table_name", F.col("row_count").alias("n")
@@ -49,36 +52,44 @@ def post_cutover_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_version_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts whose history does not hold exactly one current version."""
     return checks.current_version_check(Tables(spark, data_dir).post_history)
 
 
 def history_hash_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts whose history holds one row hash in several versions."""
     return checks.history_hash_reuse(Tables(spark, data_dir).post_history)
 
 
 def snapshot_history_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts where snapshot and current history disagree or one side is missing."""
     t = Tables(spark, data_dir)
     return checks.snapshot_history_consistency(t.post_snapshot, t.post_history)
 
 
 def stage_hash_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows whose stored hash is not the hash of their own columns."""
     return checks.stage_hash_audit(Tables(spark, data_dir).stage_posts)
 
 
 def orphan_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts of unknown authors and comments on unknown posts."""
     t = Tables(spark, data_dir)
     return checks.orphan_report(t.raw_posts, t.raw_users, t.raw_comments)
 
 
 def column_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows breaking the stage table's not-null, length or 32-bit rules."""
     return checks.column_constraint_check(Tables(spark, data_dir).stage_posts)
 
 
 def unique_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage key values (load_run_id, post_id) held more than once."""
     return checks.unique_key_check(Tables(spark, data_dir).stage_posts, ("load_run_id", "post_id"))
 
 
 def max_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest value of each id column, 0 for an empty table."""
     t = Tables(spark, data_dir)
     columns = {(name, "id"): getattr(t, name) for name in ("raw_posts", "raw_users", "raw_comments", "run_log", "post_history")}
     columns[("change_log", "seq")] = t.change_log
@@ -86,15 +97,18 @@ def max_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimated_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts for planning, read from the Parquet footers."""
     return audit.estimated_row_counts(Tables(spark, data_dir).of(BUSINESS_TABLES))
 
 
 def ingest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw table and ingesting run: rows, their time range and the run's status."""
     t = Tables(spark, data_dir)
     return runs.ingest_run_summary(t.of(RAW_TABLES), t.run_log)
 
 
 def stage_retention_report(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """Per staged batch: size, its run's status and whether the next purge removes it."""
     t = Tables(spark, data_dir)
     stage = t.stage_posts
     run_id = run_id or params.latest_staged_run(stage)
@@ -102,10 +116,12 @@ def stage_retention_report(spark: SparkSession, data_dir: str, run_id: str | Non
 
 
 def recent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten latest runs with status and message."""
     return runs.recent_runs(Tables(spark, data_dir).run_log)
 
 
 def incomplete_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs that neither succeeded nor failed, newest first."""
     return runs.incomplete_runs(Tables(spark, data_dir).run_log)
 
 
@@ -115,6 +131,7 @@ def run_duration_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def canonical_row_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One canonical JSON text per run-log row, for hashing whole rows."""
     log = Tables(spark, data_dir).run_log.select(*runs.RUN_LOG_COLUMNS)
     return log.select("id", canonical_json(log).alias("row_json"))
 

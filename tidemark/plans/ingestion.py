@@ -27,26 +27,32 @@ def payload_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def required_keys_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records missing required top-level keys, with the missing keys sorted."""
     return ingest.required_keys_check(_records(spark, data_dir))
 
 
 def nested_shape_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failing nested paths (address, address.geo, company) of user records."""
     return ingest.nested_shape_check(_records(spark, data_dir))
 
 
 def map_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed raw post rows of every valid record."""
     return ingest.map_posts(_records(spark, data_dir))
 
 
 def map_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flattened, typed raw user rows of every valid record."""
     return ingest.map_users(_records(spark, data_dir))
 
 
 def map_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed raw comment rows of every valid record."""
     return ingest.map_comments(_records(spark, data_dir))
 
 
 def payload_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bad body and every bad record, each with all its reasons."""
     payloads = Tables(spark, data_dir).api_payloads
     return ingest.payload_violations(pl.assess_bodies(payloads), pl.payload_records(payloads))
 

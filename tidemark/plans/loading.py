@@ -22,15 +22,18 @@ def _run_and_time(t: Tables, run_id, at_ms):
 
 
 def comment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comments per post id, whether or not the post exists."""
     return enrich.comment_counts(Tables(spark, data_dir).raw_comments)
 
 
 def join_post_author(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts with their author's name and email; posts of unknown authors are dropped."""
     t = Tables(spark, data_dir)
     return enrich.join_post_author(t.raw_posts, t.raw_users)
 
 
 def join_comment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every post with its comment count, 0 when it has none."""
     t = Tables(spark, data_dir)
     return enrich.join_comment_counts(t.raw_posts, t.raw_comments)
 
@@ -77,12 +80,14 @@ def merge_history(spark: SparkSession, data_dir: str, run_id: str | None = None)
 
 
 def changed_current_rows(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """Current history rows a merge of the staged batch would close."""
     t = Tables(spark, data_dir)
     _, batch = _batch(t, run_id)
     return merge.changed_current_rows(t.post_history, batch)
 
 
 def new_version_rows(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """Staged rows a merge of the batch would append as new versions."""
     t = Tables(spark, data_dir)
     _, batch = _batch(t, run_id)
     return merge.new_version_rows(t.post_history, batch)
@@ -98,6 +103,7 @@ def assign_surrogate_ids(spark: SparkSession, data_dir: str, run_id: str | None
 
 
 def load_metrics(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """What merging the staged batch does to the snapshot and the history, six counts."""
     t = Tables(spark, data_dir)
     _, batch = _batch(t, run_id)
     return load_metrics_op(t.post_snapshot, t.post_history, batch)
@@ -148,16 +154,19 @@ def incremental_load(spark: SparkSession, data_dir: str, run_id: str | None = No
 
 
 def history_validity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every history version with the start of the post's next version as its end."""
     return history.validity_intervals(Tables(spark, data_dir).post_history)
 
 
 def history_as_of(spark: SparkSession, data_dir: str, at_ms: int | None = None) -> DataFrame:
+    """The version of every post in force at a given time (default: the middle of the history)."""
     hist = Tables(spark, data_dir).post_history
     at_ms = params.history_midpoint_ms(hist) if at_ms is None else at_ms
     return history.as_of(hist, at_ms, ("id", "row_hash", "comment_count", "user_email", "valid_from_run_id"))
 
 
 def rebuild_history_from_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history replayed from scratch out of the staged batches of successful runs."""
     t = Tables(spark, data_dir)
     return history.rebuild_history(history.successful_batches(t.stage_posts, t.run_log))
 
@@ -169,6 +178,7 @@ def stage_batch_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebuild_snapshot_from_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot replayed from scratch out of the staged batches of successful runs."""
     t = Tables(spark, data_dir)
     return history.rebuild_snapshot(history.successful_batches(t.stage_posts, t.run_log))
 
@@ -217,6 +227,7 @@ ROW_HASH_SQL = "SELECT post_id, " + row_hash_sql() + " AS row_hash FROM post_sna
 
 
 def enriched_sql(run_sql: str, time_sql: str) -> str:
+    """SQL of the enriched batch for a run id and time given as SQL expressions."""
     return f"""
 SELECT e.*, {row_hash_sql('e.')} AS row_hash, {run_sql} AS load_run_id, {time_sql} AS load_at_epoch_ms FROM (
   SELECT p.id AS post_id, p.user_id, u.name AS user_name, u.email AS user_email, p.title, p.body,

@@ -41,6 +41,7 @@ def copy_and_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and order-independent content digest of raw_posts and of its copy replica_posts."""
     t = Tables(spark, data_dir)
     return reconcile.table_fingerprint("raw_posts", t.raw_posts).unionByName(
         reconcile.table_fingerprint("replica_posts", t.replica_posts)
@@ -48,6 +49,7 @@ def table_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """raw_posts against its copy replica_posts: counts, content and one verdict."""
     t = Tables(spark, data_dir)
     return reconcile.reconcile_tables({"raw_posts": (t.raw_posts, t.replica_posts)})
 
@@ -59,26 +61,31 @@ def _counter_maxima(t: Tables, counters: DataFrame) -> DataFrame:
 
 
 def id_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The safe counter state and next id of every source id counter after a copy."""
     t = Tables(spark, data_dir)
     counters = t.id_counters
     return reconcile.id_high_water_mark(counters, _counter_maxima(t, counters.filter(F.col("side") == "source")))
 
 
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, stored bytes and declared key of every declared source table."""
     t = Tables(spark, data_dir)
     return schema.table_inventory(t.of(BUSINESS_TABLES), t.column_specs)
 
 
 def column_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every declared source column with the nulls and longest text measured in the stored table."""
     t = Tables(spark, data_dir)
     return schema.column_manifest(t.of(BUSINESS_TABLES), t.column_specs)
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every difference between the source and target column declarations."""
     return schema.schema_drift(Tables(spark, data_dir).column_specs)
 
 
 def target_fit_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored columns whose data breaks the target declaration (nulls, length) or that the target lacks."""
     t = Tables(spark, data_dir)
     return schema.target_fit_check(t.of(BUSINESS_TABLES), t.column_specs)
 
@@ -101,20 +108,24 @@ def apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last effective change per table and key of the change feed."""
     return changes.compact_changes(Tables(spark, data_dir).change_log)
 
 
 def dedupe_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change feed with each repeated delivery once."""
     return changes.dedupe_change_feed(Tables(spark, data_dir).change_log)
 
 
 def replication_status(spark: SparkSession, data_dir: str, applied_seq: int | None = None) -> DataFrame:
+    """Per replicated table: last position and time, changes above the applied position, sync label."""
     feed = Tables(spark, data_dir).change_log
     applied_seq = params.feed_midpoint_seq(feed) if applied_seq is None else applied_seq
     return changes.replication_status(feed, applied_seq)
 
 
 def run_log_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run log as rebuilt from its replicated changes."""
     t = Tables(spark, data_dir)
     return changes.run_log_state(t.change_log, t.run_log.select("id", "run_id", "status", "started_at", "finished_at", "message").schema)
 REPORT_COLUMNS = ("step", "table_name", "metric", "value", "status")

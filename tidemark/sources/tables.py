@@ -18,6 +18,7 @@ REPLICATED_TABLES = ("raw_comments", "raw_posts", "raw_users", "run_log", "post_
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """The Parquet path of a table in a folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -27,4 +28,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def table_paths(data_dir: str, names=BUSINESS_TABLES + ("api_payloads",)) -> dict[str, list[str]]:
+    """Seed folders of a warehouse: each named table of a folder."""
     return {name: [table_path(data_dir, name)] for name in names}
