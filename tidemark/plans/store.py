@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -55,11 +56,12 @@ class Warehouse:
         return wh
 
     def _local_root(self) -> str | None:
-        """The root as a local path when it is on this machine's file system, else None."""
-        if "://" not in self.root and not self.root.startswith("file:"):
+        """The root as a local path when it names this machine's file system (no scheme, or ``file:``), else None."""
+        scheme = re.match(r"^([A-Za-z][A-Za-z0-9+.-]*):", self.root)
+        if scheme is None:
             return self.root
-        if self.root.startswith("file:"):
-            return "/" + self.root[len("file:"):].lstrip("/")
+        if scheme.group(1).lower() == "file":
+            return "/" + self.root[len(scheme.group(0)):].lstrip("/")
         return None
 
     def _append_log(self, record: dict) -> None:
