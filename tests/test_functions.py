@@ -81,6 +81,8 @@ def test_digest_sees_each_change(spark):
         [(1, 1, "Title", "body"), (2, 1, "x", "y")],
         [(1, 1, None, "body")] + base[1:],
         [(1, 1, "", "body")] + base[1:],
+        [(1, 1, "body", None)] + base[1:],
+        [(1, 1, None, "Titlebody")] + base[1:],
     ]
     digests = [_digest(spark, v)["digest"] for v in variants]
     assert ref not in digests and len(set(digests)) == len(digests)

@@ -5,10 +5,11 @@ byte-compatible with hashes already stored, so its input text is fixed: the
 seven business columns joined by the literal separator ``||``, integers in
 plain decimal and a null as the empty string.
 
-``canonical_row_json`` and ``digest_aggregates`` serve reconciliation: every
-row becomes an unambiguous JSON text, its SHA-256 is cut into slices, and the
-slices are summed. Sums are order-independent and count repeated rows, so two
-copies of a table can be compared with one partial/final aggregate and no sort.
+``canonical_row_json`` gives an unambiguous JSON text per row, and
+``digest_aggregates`` a table digest for reconciliation: per-row 64-bit
+hashes over canonical cell text are summed. Sums are order-independent and
+count repeated rows, so two copies of a table are compared with one
+partial/final aggregate and no sort.
 """
 
 from __future__ import annotations
@@ -71,30 +72,41 @@ def canonical_row_json(df: DataFrame, columns: Sequence[str] | None = None) -> C
     return F.expr(canonical_row_json_sql(df, columns))
 
 
-# A SHA-256 hex text is cut into four slices of 15 hex digits (60 bits each).
-# Summing each slice as decimal(38,0) cannot overflow below 2^66 rows.
-_SLICES = ((1, 15), (16, 15), (31, 15), (46, 15))
+def _cell_text_sql(name: str, data_type) -> str:
+    """A cell as canonical text: strings as they are, times as ISO UTC text, other values cast to text."""
+    col = quoted(name)
+    if isinstance(data_type, TimestampType):
+        return iso_utc_sql(col)
+    if isinstance(data_type, TimestampNTZType):
+        return iso_utc_sql(f"to_utc_timestamp({col}, 'UTC')")
+    return f"CAST({col} AS string)"
 
 
-def digest_aggregates(row_text: Column | str) -> tuple[list[Column], Column]:
-    """Aggregate columns of a table digest and the expression that prints them.
+# Two independent 64-bit row hashes (the same hash over inputs with different
+# leading tags), summed as decimal(38,0): 128 bits of digest, no overflow below 2^60 rows.
+_DIGEST_TAGS = ("a", "b")
 
-    ``row_text`` is a Column or SQL text. Returns ``(aggregates, digest)``:
-    ``aggregates`` go into one ``agg`` and are named ``_d0`` .. ``_d3``;
-    ``digest`` reads them back as one text.
+
+def digest_aggregates(df: DataFrame, columns: Sequence[str] | None = None) -> tuple[list[Column], Column]:
+    """Aggregate columns of an order-independent table digest and the expression that prints them.
+
+    Each row is hashed over its column names, a null flag per column (so a
+    null never equals an empty string and values cannot slide between
+    neighbouring null columns) and each cell's canonical text; the row
+    hashes are summed. Sums ignore row order, files and partitioning and
+    count repeated rows; two empty tables of the same columns get the same
+    digest. Returns ``(aggregates, digest)``: the aggregates (``_d0``, ``_d1``)
+    go into one ``agg``; ``digest`` reads them back as one text.
     """
-    text = row_text if isinstance(row_text, str) else None
-    if text is None:
-        h = F.sha2(row_text, 256)
-        aggs = [
-            F.coalesce(F.sum(F.conv(F.substring(h, start, length), 16, 10).cast("decimal(38,0)")), F.lit(0).cast("decimal(38,0)")).alias(f"_d{i}")
-            for i, (start, length) in enumerate(_SLICES)
-        ]
-    else:
-        h = f"sha2({text}, 256)"
-        aggs = [
-            F.expr(f"coalesce(sum(CAST(conv(substring({h}, {start}, {length}), 16, 10) AS decimal(38,0))), CAST(0 AS decimal(38,0)))").alias(f"_d{i}")
-            for i, (start, length) in enumerate(_SLICES)
-        ]
-    digest = F.expr("sha2(concat_ws(':', " + ", ".join(f"CAST(_d{i} AS string)" for i in range(len(_SLICES))) + "), 256)")
+    names = sorted(columns or df.columns)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    parts = []
+    for name in names:
+        key = name.replace("\\", "\\\\").replace("'", "\\'")
+        parts += [f"'{key}'", f"{quoted(name)} IS NULL", _cell_text_sql(name, types[name])]
+    aggs = [
+        F.expr(f"coalesce(sum(CAST(xxhash64('{tag}', {', '.join(parts)}) AS decimal(38,0))), CAST(0 AS decimal(38,0)))").alias(f"_d{i}")
+        for i, tag in enumerate(_DIGEST_TAGS)
+    ]
+    digest = F.expr("sha2(concat_ws(':', " + ", ".join(f"CAST(_d{i} AS string)" for i in range(len(_DIGEST_TAGS))) + "), 256)")
     return aggs, digest

@@ -1,10 +1,11 @@
 """Reconciliation of table copies and id counters.
 
 A table's fingerprint is its row count and an order-independent digest:
-each row becomes canonical JSON (sorted keys, nulls kept), is hashed with
-SHA-256, and slices of the hashes are summed. Sums ignore order, files and
-partitioning, count repeated rows, and change with any changed cell, so two
-copies are compared with one aggregate per side and no rows moved.
+each row is hashed over its column names, null flags and canonical cell
+text (two independent 64-bit hashes), and the hashes are summed. Sums ignore
+order, files and partitioning, count repeated rows, and change with any
+changed cell except with negligible probability, so two copies are compared
+with one aggregate per side and no rows moved.
 """
 
 from __future__ import annotations
@@ -14,12 +15,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.hashing import canonical_row_json_sql, digest_aggregates
+from tidemark.functions.hashing import digest_aggregates
 
 
 def table_fingerprint(table_name: str, df: DataFrame) -> DataFrame:
     """One row: ``table_name, n_rows, digest``."""
-    aggs, digest = digest_aggregates(canonical_row_json_sql(df))
+    aggs, digest = digest_aggregates(df)
     return df.agg(F.count("*").alias("n_rows"), *aggs).select(F.lit(table_name).alias("table_name"), "n_rows", digest.alias("digest"))
 
 
