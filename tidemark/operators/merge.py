@@ -149,6 +149,34 @@ def history_high_water(history: DataFrame) -> int:
     return int(history.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
 
 
+def merge_current(current: DataFrame, batch: DataFrame, high_water: int) -> DataFrame:
+    """The current history rows after a merge, each marked in ``_merge``.
+
+    ``current`` holds only current versions. Rows whose post is in the batch
+    with another hash come out closed (``is_current`` false, ``_merge``
+    'closed'); staged rows without a current row of the same hash come out as
+    new current versions with ids above ``high_water`` (``_merge``
+    'appended'); other rows are unchanged (``_merge`` NULL). Closed versions
+    of earlier merges are not needed: they never change.
+    """
+    staged = batch.select("post_id", F.col("row_hash").alias("_b_hash"), F.lit(True).alias("_in_batch"))
+    flagged = current.join(staged, "post_id", "left")
+    close = F.coalesce(F.col("_in_batch"), F.lit(False)) & ~F.col("row_hash").eqNullSafe(F.col("_b_hash"))
+    still = flagged.select(
+        *[(~close).alias(c) if c == "is_current" else F.col(c) for c in HISTORY_COLUMNS],
+        F.when(close, F.lit("closed")).alias("_merge"),
+    )
+    fresh = new_version_rows(current, batch)
+    appended = assign_surrogate_ids(fresh, high_water).select(
+        "id", *BUSINESS_COLUMNS, "row_hash",
+        F.col("load_run_id").alias("valid_from_run_id"),
+        F.col("load_at_epoch_ms").alias("valid_from_epoch_ms"),
+        F.lit(True).alias("is_current"),
+        F.lit("appended").alias("_merge"),
+    )
+    return still.unionByName(appended)
+
+
 def merge_history(
     history: DataFrame, batch: DataFrame, high_water: int | None = None, mark: bool = False
 ) -> tuple[DataFrame, DataFrame]:
@@ -156,31 +184,17 @@ def merge_history(
 
     Current rows whose post is in the batch with another hash are closed;
     staged rows without a current row of the same hash become new current
-    versions with fresh ids. Returns ``(new_history, appended)``. With
+    versions with fresh ids. Closed rows never enter the join; only current
+    rows meet the batch keys. Returns ``(new_history, appended)``. With
     ``mark``, the new history carries ``_merge``: 'closed' or 'appended' on
     the rows this merge changed, for counting while it is written.
     """
-    # Closed rows never enter the join; only current rows meet the batch keys.
-    staged = batch.select("post_id", F.col("row_hash").alias("_b_hash"), F.lit(True).alias("_in_batch"))
-    closed_before = history.filter(~F.col("is_current")).select(*HISTORY_COLUMNS)
-    flagged = current_versions(history).join(staged, "post_id", "left")
-    close = F.coalesce(F.col("_in_batch"), F.lit(False)) & ~F.col("row_hash").eqNullSafe(F.col("_b_hash"))
-    marks = [F.when(close, F.lit("closed")).alias("_merge")] if mark else []
-    still = flagged.select(*[(~close).alias(c) if c == "is_current" else F.col(c) for c in HISTORY_COLUMNS], *marks)
-    if mark:
-        closed_before = closed_before.withColumn("_merge", F.lit(None).cast("string"))
-    old = closed_before.unionByName(still)
-    fresh = new_version_rows(history, batch)
     hw = history_high_water(history) if high_water is None else high_water
-    appended = assign_surrogate_ids(fresh, hw).select(
-        "id", *BUSINESS_COLUMNS, "row_hash",
-        F.col("load_run_id").alias("valid_from_run_id"),
-        F.col("load_at_epoch_ms").alias("valid_from_epoch_ms"),
-        F.lit(True).alias("is_current"),
-    )
-    if mark:
-        return old.unionByName(appended.withColumn("_merge", F.lit("appended"))), appended
-    return old.unionByName(appended), appended
+    merged = merge_current(current_versions(history), batch, hw)
+    closed_before = history.filter(~F.col("is_current")).select(*HISTORY_COLUMNS, F.lit(None).cast("string").alias("_merge"))
+    out = closed_before.unionByName(merged)
+    appended = merged.filter(F.col("_merge") == "appended").select(*HISTORY_COLUMNS)
+    return (out if mark else out.drop("_merge")), appended
 
 
 def stage_batch(stage: DataFrame, run_id: str) -> DataFrame:

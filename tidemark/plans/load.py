@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation
@@ -172,12 +173,20 @@ def staged_batch(wh, run_id: str) -> DataFrame:
     return merge.stage_batch(wh.read("stage_posts"), run_id)
 
 
+CLOSED_PART, CURRENT_PART = "_part=closed", "_part=current"
+
+
 def merge_run(wh, run_id: str) -> dict[str, int]:
     """Merge run ``run_id``'s batch into snapshot and history in one commit.
 
-    Returns ``snapshot_writes, history_inserted, history_closed``, counted by
-    observations while the two tables are written, so no extra pass reads
-    them back.
+    The history is kept as folders of closed versions, which never change
+    again, plus one folder of current versions. A merge reads and rewrites
+    only the current versions (about one row per post), writing the rows it
+    closes to a new closed folder in the same pass (``partitionBy`` on the
+    part); a folder holding both kinds (such as the first, or one folded
+    from many appends) is split on first use. Counts come from observations
+    while the tables are written. Returns ``snapshot_writes,
+    history_inserted, history_closed``.
     """
     # The batch feeds both merges and the id numbering; it is deduplicated once and written.
     batch = wh.scratch("batch", staged_batch(wh, run_id))
@@ -188,16 +197,39 @@ def merge_run(wh, run_id: str) -> dict[str, int]:
         .observe(snap_seen, F.count_if(F.col("action").isin("insert", "update")).alias("writes"))
         .drop("action")
     )
-    new_history, _ = merge.merge_history(wh.read("post_history"), batch, mark=True)
-    new_history = new_history.observe(
+    history = wh.read("post_history")
+    folders = list(wh.tables["post_history"])
+    closed = [f for f in folders if f.endswith(CLOSED_PART)]
+    mixed = [f for f in folders if not f.endswith(CLOSED_PART) and not f.endswith(CURRENT_PART)]
+    current_source = [f for f in folders if f not in closed]
+    schema = history.select(*merge.HISTORY_COLUMNS).schema
+    current = wh.spark.read.schema(schema).parquet(*current_source).filter(F.col("is_current")) if current_source else None
+    high_water = merge.history_high_water(history)
+    if current is None:
+        current = wh.spark.createDataFrame([], schema)
+    merged = merge.merge_current(current, batch, high_water)
+    if mixed:
+        old_closed = wh.spark.read.schema(schema).parquet(*mixed).filter(~F.col("is_current"))
+        merged = merged.unionByName(old_closed.withColumn("_merge", F.lit(None).cast("string")))
+    merged = merged.observe(
         hist_seen,
         F.count_if(F.col("_merge") == "appended").alias("inserted"),
         F.count_if(F.col("_merge") == "closed").alias("closed"),
-    ).drop("_merge")
-    wh.commit(replace={"post_snapshot": new_snapshot, "post_history": new_history}, tag=f"merge:{run_id}")
-    snap, hist = snap_seen.get, hist_seen.get
+        F.count_if(~F.col("is_current")).alias("closed_rows"),
+        F.count_if(F.col("is_current")).alias("current_rows"),
+    )
+    parts = merged.withColumn("_part", F.when(F.col("is_current"), F.lit("current")).otherwise(F.lit("closed"))).drop("_merge")
+    target = wh.new_folder("post_history")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        snap_folder = pool.submit(wh.write_folder, "post_snapshot", new_snapshot)
+        pool.submit(lambda: parts.write.mode("errorifexists").partitionBy("_part").parquet(target)).result()
+        snap_folder = snap_folder.result()
+    hist = hist_seen.get
+    new_folders = closed + ([f"{target}/{CLOSED_PART}"] if hist["closed_rows"] > 0 else []) + ([f"{target}/{CURRENT_PART}"] if hist["current_rows"] > 0 else [])
+    wh.set_schema("post_history", schema)
+    wh.commit(folders={"post_snapshot": [snap_folder], "post_history": new_folders}, tag=f"merge:{run_id}")
     return {
-        "snapshot_writes": int(snap["writes"]),
+        "snapshot_writes": int(snap_seen.get["writes"]),
         "history_inserted": int(hist["inserted"]),
         "history_closed": int(hist["closed"]),
     }

@@ -137,12 +137,20 @@ class Warehouse:
             done = list(pool.map(lambda n: self.scratch(n, frames[n]), names))
         return dict(zip(names, done))
 
+    def new_folder(self, name: str) -> str:
+        """A fresh folder path for ``name`` that no commit names yet."""
+        return f"{self.root}/{name}/v{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
+
+    def set_schema(self, name: str, schema) -> None:
+        """Record the schema of ``name``'s rows, for reads without footer inference."""
+        self._schemas[name] = schema
+
     def write_folder(self, name: str, df: DataFrame) -> str:
         """Write rows for ``name`` to a new folder that no commit names yet; pass it to ``commit(written=...)``."""
         return self._write(name, df)
 
     def _write(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
-        path = f"{self.root}/{name}/v{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
+        path = self.new_folder(name)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -157,11 +165,13 @@ class Warehouse:
         tag: str | None = None,
         partition_by: dict[str, tuple[str, ...]] | None = None,
         written: dict[str, str] | None = None,
+        folders: dict[str, list[str]] | None = None,
     ) -> int:
         """Write new folders, then record them in one commit; returns the new version.
 
-        ``replace`` gives a table new contents, ``append`` adds rows to it, and
-        ``written`` appends folders already made by :meth:`write_folder`.
+        ``replace`` gives a table new contents, ``append`` adds rows to it,
+        ``written`` appends folders already made by :meth:`write_folder`, and
+        ``folders`` sets a table's folder list outright.
         Every DataFrame is computed before the commit record is written, so a
         failure leaves the previous state in force.
         """
@@ -172,7 +182,7 @@ class Warehouse:
             paths = list(pool.map(lambda job: self._write(job[1], job[2], partition_by.get(job[1], ())), jobs))
         jobs += [("append", n, None) for n in (written or {})]
         paths += list((written or {}).values())
-        changed: dict[str, list[str]] = {}
+        changed: dict[str, list[str]] = {name: list(paths_) for name, paths_ in (folders or {}).items()}
         for (kind, name, _), path in zip(jobs, paths):
             if kind == "replace":
                 changed[name] = [path]
