@@ -199,3 +199,11 @@ def test_apply_changes_matches_the_plain_statement(spark, items, repeat):
         feed = feed + feed[: len(feed) // 2]
     target = {1: (1, "one"), 2: (1, "two"), 3: (1, "three")}
     assert _apply(spark, feed) == _model_apply(target, feed)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.integers(-10**12, 10**12), unique=True, max_size=300), st.integers(1, 9), st.integers(0, 10**6))
+def test_surrogate_ids_for_any_keys(spark, keys, buckets, high_water):
+    rows = spark.createDataFrame([(k,) for k in keys], "post_id bigint")
+    got = sorted((r["post_id"], r["id"]) for r in assign_surrogate_ids(rows, high_water, buckets=buckets).collect())
+    assert got == [(k, high_water + i + 1) for i, k in enumerate(sorted(keys))]
