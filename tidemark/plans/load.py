@@ -9,6 +9,7 @@ history; a failure after the raw commit leaves the raw tables advanced.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -158,7 +159,7 @@ def append_stage(wh, batch: DataFrame, run_id: str, check_rules: bool = False) -
     if wh.read("stage_posts").filter(F.col("load_run_id") == run_id).limit(1).count() > 0:
         raise AlreadyStagedError(f"run {run_id} is already staged")
     seen = Observation(f"staged-{uuid.uuid4().hex[:8]}")
-    folder = wh.write_folder("stage_posts", batch.select(*enrich.STAGE_COLUMNS).observe(seen, F.count("*").alias("n")))
+    folder = wh.write_folder("stage_posts", batch.select(*enrich.STAGE_COLUMNS).observe(seen, F.count("*").alias("n")), label=f"run={run_id}")
     if check_rules:
         written = wh.spark.read.schema(batch.select(*enrich.STAGE_COLUMNS).schema).parquet(folder)
         broken = checks.column_constraint_check(written).limit(1).collect()
@@ -259,15 +260,41 @@ def log_run(wh, run_id: str, status: str, started_ms: int, finished_ms: int | No
     wh.commit(replace={"run_log": others.unionByName(row)}, tag=f"log:{run_id}:{status}")
 
 
+_RUN_FOLDER = re.compile(r"-run=([0-9A-Za-z_.]+)-[0-9a-f]{8}$")
+
+
 def purge_stage(wh, run_id: str) -> None:
-    """Drop staged batches of successful runs other than ``run_id``; no rewrite when none qualifies."""
-    stage = wh.read("stage_posts")
+    """Drop staged batches of successful runs other than ``run_id``.
+
+    Each appended batch lives in its own folder named after its run, so a
+    purged batch is dropped by leaving its folder out of the next commit;
+    only a folder holding several runs (such as the first one) is rewritten,
+    and only when it holds a purged run. The run ids looked up are those of
+    the folders, a list bounded by the folder count.
+    """
+    folders = list(wh.tables["stage_posts"])
+    by_run = {f: m.group(1) for f in folders if (m := _RUN_FOLDER.search(f))}
+    mixed = [f for f in folders if f not in by_run]
     run_log = wh.read("run_log")
-    staged_runs = stage.select("load_run_id").distinct()
-    done = run_log.filter((F.col("status") == "SUCCESS") & (F.col("run_id") != run_id)).select(F.col("run_id").alias("load_run_id"))
-    if staged_runs.join(done, "load_run_id", "left_semi").limit(1).count() == 0:
+    done = run_log.filter((F.col("status") == "SUCCESS") & (F.col("run_id") != F.lit(run_id)))
+    done_runs = set()
+    if by_run:
+        named = done.filter(F.col("run_id").isin(sorted(set(by_run.values())))).select("run_id").distinct().collect()
+        done_runs = {r["run_id"] for r in named}
+    kept = [f for f in by_run if by_run[f] not in done_runs]
+    new_mixed = mixed
+    if mixed:
+        stage = wh.spark.read.schema(wh.read("stage_posts").schema).parquet(*mixed)
+        purgeable = stage.select("load_run_id").distinct().join(done.select(F.col("run_id").alias("load_run_id")), "load_run_id", "left_semi")
+        if purgeable.limit(1).count() > 0:
+            new_mixed = [wh.write_folder("stage_posts", merge.purge_completed_stage(stage, run_log, run_id))]
+    if new_mixed == mixed and len(kept) == len(by_run):
         return
-    wh.commit(replace={"stage_posts": merge.purge_completed_stage(stage, run_log, run_id)}, tag=f"purge:{run_id}")
+    if not new_mixed + kept:
+        # Keep one empty folder, so the table keeps its schema on disk.
+        schema = wh.read("stage_posts").schema
+        new_mixed = [wh.write_folder("stage_posts", wh.spark.createDataFrame([], schema))]
+    wh.commit(folders={"stage_posts": new_mixed + kept}, tag=f"purge:{run_id}")
 
 
 @dataclass

@@ -137,20 +137,21 @@ class Warehouse:
             done = list(pool.map(lambda n: self.scratch(n, frames[n]), names))
         return dict(zip(names, done))
 
-    def new_folder(self, name: str) -> str:
-        """A fresh folder path for ``name`` that no commit names yet."""
-        return f"{self.root}/{name}/v{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
+    def new_folder(self, name: str, label: str | None = None) -> str:
+        """A fresh folder path for ``name`` that no commit names yet, optionally carrying a label."""
+        tail = f"{label}-{uuid.uuid4().hex[:8]}" if label else uuid.uuid4().hex[:8]
+        return f"{self.root}/{name}/v{self.version + 1:06d}-{tail}"
 
     def set_schema(self, name: str, schema) -> None:
         """Record the schema of ``name``'s rows, for reads without footer inference."""
         self._schemas[name] = schema
 
-    def write_folder(self, name: str, df: DataFrame) -> str:
+    def write_folder(self, name: str, df: DataFrame, label: str | None = None) -> str:
         """Write rows for ``name`` to a new folder that no commit names yet; pass it to ``commit(written=...)``."""
-        return self._write(name, df)
+        return self._write(name, df, label=label)
 
-    def _write(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
-        path = self.new_folder(name)
+    def _write(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = (), label: str | None = None) -> str:
+        path = self.new_folder(name, label)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
