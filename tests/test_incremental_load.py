@@ -139,3 +139,9 @@ def test_stage_twice_is_an_error(spark):
     with pytest.raises(load.AlreadyStagedError):
         load.append_stage(wh, load.stage_batch(wh, run_id(10), 1_000), run_id(10))
     assert wh.read("stage_posts").count() == 1
+
+
+def test_purges_drop_run_folders(scenario):
+    wh, _ = scenario
+    labeled = [f for f in wh.tables["stage_posts"] if "-run=" in f]
+    assert len(labeled) == 1 and f"-run={run_id(4)}-" in labeled[0]
