@@ -95,7 +95,7 @@ class Pieces:
 
 
 def word_cuts(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """``words`` (a column ``word``, distinct within ``part``) with where their pieces begin and end.
+    """``words`` (distinct in column ``word``, each with what else is known in ``held``) with where their pieces begin and end.
 
     ``cuts`` has a bit for each such place; for words of over ``LONGEST`` characters ``long_cuts`` has
     a character for each place, 1 where there is one. Words without an edge are left out.
@@ -109,7 +109,7 @@ def word_cuts(words: DataFrame, pieces: Pieces) -> DataFrame:
     met = substrings.withColumn("code", F.xxhash64(F.expr("left(tail, size)"))).join(F.broadcast(table), "code")
     # An edge is one number: rank, start, length. Sorting the numbers sorts edges by score, then by place.
     edge = F.col("rank") * (1 << 32) + (F.col("start") - 1) * 256 + F.col("size")
-    edges = met.groupBy("word", "part", "blocks").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+    edges = met.groupBy("word").agg(F.any_value("held").alias("held"), F.sort_array(F.collect_list(edge)).alias("edges"))
     start = "cast(shiftright(e, 8) & 16777215 as int)"
     size = "cast(e & 255 as int)"
     span = f"(shiftright(m, {start}) & (shiftleft(2L, {size}) - 1))"
@@ -120,7 +120,8 @@ def word_cuts(words: DataFrame, pieces: Pieces) -> DataFrame:
     whole = f"substring(m, {start} + 1, 1) = '1' and substring(m, {start} + {size} + 1, 1) = '1' and length(replace({inner}, '0', '')) = 1"
     long_ = f"aggregate(edges, repeat('1', length(word) + 1), (m, e) -> if({whole}, overlay(m placing repeat('0', {size} - 1) from {start} + 2), m))"
     return edges.select(
-        "word", "part", "blocks",
+        "word",
+        "held",
         F.expr(f"if(length(word) <= {LONGEST}, {short}, 0L)").alias("cuts"),
         F.expr(f"if(length(word) > {LONGEST}, {long_}, null)").alias("long_cuts"),
     )
@@ -129,12 +130,13 @@ def word_cuts(words: DataFrame, pieces: Pieces) -> DataFrame:
 def encode_texts(df: DataFrame, model_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``df``: its key and ``pieces``, the piece ids of its whole text.
 
-    A null or empty text has no pieces. Documents are dealt to as many blocks as
-    ``spark.sql.shuffle.partitions`` says; a task holds one block and its words.
+    A null or empty text has no pieces. Documents are dealt to twice as many blocks
+    as ``spark.sql.shuffle.partitions`` says; a task holds one block and its words.
     """
     spark = df.sparkSession
     pieces = Pieces(model_file)
-    blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = 2 * parts
     content = text_of(df, text)
     texts = df.select(df[key].alias("key"), F.replace(content, F.lit(SPACE), F.lit(" ")).alias("text"), F.pmod(F.xxhash64(df[key], content), F.lit(blocks)).cast("int").alias("block"))
 
@@ -146,23 +148,23 @@ def encode_texts(df: DataFrame, model_file: str, key: str = "doc_id", text: str
     words = fields.select(F.explode(F.regexp_extract_all(F.concat(F.lit(SPACE), "field"), F.lit(WORD), F.lit(0))).alias("word"), "part", "blocks")
     words = words.filter("length(word) > 1").groupBy("word", "part").agg(F.bit_or("blocks").alias("blocks"))
     # Words are few bytes but much work: they are dealt out by number, not by size.
-    cuts = word_cuts(words.repartition(blocks, "word", "part"), pieces)
-    held = F.filter(F.sequence(F.lit(0), F.lit(61)), lambda b: F.getbit("blocks", b) == 1)
-    known = cuts.select(F.explode(F.transform(held, lambda b: b + F.col("part") * 62)).alias("block"), "word", "cuts", "long_cuts")
+    whole = words.repartition(parts, "word").groupBy("word").agg(F.collect_list(F.struct("part", "blocks")).alias("held"))
+    bits = F.sequence(F.lit(0), F.lit(61))
+    numbers = lambda held: F.transform(F.filter(bits, lambda b: F.getbit(held["blocks"], b) == 1), lambda b: b + held["part"] * 62)
+    known = word_cuts(whole, pieces).select(F.explode(F.flatten(F.transform("held", numbers))).alias("block"), "word", "cuts", "long_cuts")
 
     def look_up(documents: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         code = lambda ids: np.array(ids, "<i4").tobytes()
-        words: dict[str, list[int]] = {}
+        words: dict[str, bytes] = {}
         for word, bits, places in zip(known["word"], known["cuts"], known["long_cuts"]):
             places = places or bin(int(bits))[:1:-1]
             at = [i for i, place in enumerate(places) if place == "1"]
-            words[word] = pieces.numbers(pieces.joined([word[a:b] for a, b in zip(at, at[1:])]))
+            words[word] = code(pieces.numbers(pieces.joined([word[a:b] for a, b in zip(at, at[1:])])))
         lone, fields, cut = pieces.ids[SPACE], {}, regex.compile(WORD).findall
 
-        def ids_of(field: str) -> list[int]:
-            found = cut(SPACE + field)
+        def code_of(field: str) -> bytes:
             # A word without an edge has no two characters that make a piece.
-            return [n for word in found for n in (words.get(word) or pieces.numbers(pieces.joined(list(word))))]
+            return b"".join(words.get(word) or code(pieces.numbers(pieces.joined(list(word)))) for word in cut(SPACE + field))
 
         def encoded(text: str) -> np.ndarray:
             out, run = [], 0
@@ -172,7 +174,7 @@ def encode_texts(df: DataFrame, model_file: str, key: str = "doc_id", text: str
                     continue
                 own = fields.get(field)
                 if own is None:
-                    own = fields[field] = code(ids_of(field))
+                    own = fields[field] = code_of(field)
                 if run:
                     ids = np.frombuffer(own, "<i4")
                     spaces = run + 1 if ids[0] == lone else run
