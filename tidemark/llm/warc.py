@@ -93,5 +93,5 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_warc(records: DataFrame, path: str, compression: str = "gzip") -> None:
     """Write records of :func:`read_archive` with UTF-8 payloads as WARC files that any archive tool reads."""
-    block = F.when(F.col("record_type") == "response", F.decode("payload", F.lit("UTF-8"))).otherwise("")
+    block = F.when(F.col("record_type") == "response", F.decode("payload", "UTF-8")).otherwise("")
     records.select(F.concat("header", block)).write.option("lineSep", RECORD_END).option("compression", compression).text(path)
