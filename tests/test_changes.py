@@ -207,3 +207,17 @@ def test_surrogate_ids_for_any_keys(spark, keys, buckets, high_water):
     rows = spark.createDataFrame([(k,) for k in keys], "post_id bigint")
     got = sorted((r["post_id"], r["id"]) for r in assign_surrogate_ids(rows, high_water, buckets=buckets).collect())
     assert got == [(k, high_water + i + 1) for i, k in enumerate(sorted(keys))]
+
+
+def test_validity_intervals_of_many_versions_equal_a_plain_lead(spark):
+    from pyspark.sql import Window
+    from tidemark.operators.history import validity_intervals
+
+    # Post 0 holds a third of three million versions; start times repeat.
+    rows = spark.range(3_000_000).selectExpr(
+        "id", "if(id % 3 = 0, 0, id % 100000) post_id", "pmod(xxhash64(id), 5000000) valid_from_epoch_ms", "id % 7 = 0 is_current"
+    )
+    plain = F.lead("valid_from_epoch_ms").over(Window.partitionBy("post_id").orderBy("valid_from_epoch_ms", "id"))
+    want = rows.select("id", plain.alias("want"))
+    got = validity_intervals(rows, chunks=16).join(want, "id")
+    assert got.count() == 3_000_000 and got.filter("not valid_to_epoch_ms <=> want").count() == 0

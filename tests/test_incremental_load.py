@@ -145,3 +145,29 @@ def test_purges_drop_run_folders(scenario):
     wh, _ = scenario
     labeled = [f for f in wh.tables["stage_posts"] if "-run=" in f]
     assert len(labeled) == 1 and f"-run={run_id(4)}-" in labeled[0]
+
+
+@pytest.mark.parametrize("step", ["purge_stage", "stage_batch", "merge_run"])
+def test_any_error_is_logged_and_reaches_the_caller(spark, monkeypatch, step):
+    good = {"posts": [post(1, 1)], "users": [user(1, "Ann", "ann@example.test")], "comments": [comment(1, 1)]}
+    wh = empty_warehouse(spark, tempfile.mkdtemp(prefix="fault-"), payload_rows(run_id(1), START, good, 1))
+
+    def fail(*args, **kwargs):
+        raise ValueError("no space")
+
+    monkeypatch.setattr(load, step, fail)
+    with pytest.raises(ValueError):
+        load.incremental_run(wh, run_id(1), 1_000)
+    row = wh.read("run_log").filter(F.col("run_id") == run_id(1)).first()
+    assert (row["status"], row["message"]) == ("FAILED", "ValueError: no space") and row["finished_at"] is not None
+
+
+def test_a_record_with_an_object_for_text_is_never_lost(spark):
+    posts = [post(1, 1), post(2, 1) | {"title": {"a": 1}}]
+    pages = {"posts": posts, "users": [user(1, "Ann", "ann@example.test")], "comments": [comment(1, 1)]}
+    wh = empty_warehouse(spark, tempfile.mkdtemp(prefix="object-"), payload_rows(run_id(1), START, pages, 1))
+    with pytest.raises(load.LoadError):
+        load.ingest_run(wh, run_id(1), 1_000)
+    counts = {r["dataset"]: r for r in load.ingest_quarantined(wh, run_id(1), 1_000).collect()}
+    assert (counts["posts"]["records"], counts["posts"]["bad_records"], counts["posts"]["written"]) == (2, 1, 1)
+    assert wh.read("quarantine").count() == 1

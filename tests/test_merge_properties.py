@@ -62,10 +62,15 @@ def test_failed_commit_leaves_previous_state(spark):
     assert reopened.version == 1
 
 
-def test_appends_are_folded_into_one_folder(spark):
-    wh = Warehouse(spark, tempfile.mkdtemp(prefix="fold-"), max_folders=3)
+def test_appends_stay_apart_until_folded(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="fold-"), {"t": []})
+    seed = [wh.write_folder("t", spark.range(0))] * 70
+    wh.commit(folders={"t": seed})
     for i in range(5):
         wh.commit(append={"t": spark.range(i * 10, i * 10 + 10)})
-    assert len(wh.tables["t"]) <= 3
+        assert wh.read_part("t", -1).count() == 10
+    assert len(wh.tables["t"]) == 75
+    wh.fold("t")
+    assert len(wh.tables["t"]) == 1
     assert sorted(r[0] for r in wh.read("t").collect()) == list(range(50))
     assert sorted(r[0] for r in Warehouse.open(spark, wh.root).read("t").collect()) == list(range(50))

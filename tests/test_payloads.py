@@ -24,6 +24,11 @@ def _pages(spark, bodies, dataset="posts", status=200):
     "body,reason",
     [
         ("{bad", "invalid_json"),
+        ('[{"id": 1}] junk', "invalid_json"),
+        ('[{"id": 1}][{"id": 2}]', "invalid_json"),
+        ('[{"id": 1}], [{"id": 2}]', "invalid_json"),
+        ('[{"id": 1}], "c": 2', "invalid_json"),
+        ("", "invalid_json"),
         ("{}", "not_array"),
         ("[]", "empty"),
         ("[1]", "non_object"),

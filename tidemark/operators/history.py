@@ -16,24 +16,23 @@ from tidemark.functions.hashing import BUSINESS_COLUMNS
 def validity_intervals(history: DataFrame, chunks: int | None = None) -> DataFrame:
     """Each version with ``valid_to_epoch_ms``: the start of the post's next version (by time, then id).
 
-    A post may hold a large share of all versions, so versions are not
-    grouped by post alone. They are range partitioned on (post, start, id)
-    into ``chunks`` sorted key ranges, which splits a hot post into several
-    chunks; the next start is found within each (chunk, post) piece, and the
-    last version of a piece takes the first start of the post's next piece.
-    Pieces are one row per (chunk, post), so linking them is a small step.
+    A post may hold a large share of all versions, so versions are not grouped by
+    post alone but by post and time slice. A version's slice depends on its start
+    time only (``chunks`` slices of equal width over the table's span), so every
+    step agrees on it. The next start is found within each slice, and the last
+    version of a slice takes the first start of the post's next one. Slices of
+    posts are one row each, so linking them is a small step.
     """
     order = ["valid_from_epoch_ms", "id"]
     if chunks is None:
         chunks = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = history.repartitionByRange(chunks, "post_id", *order).withColumn("_chunk", F.spark_partition_id())
-    piece = Window.partitionBy("_chunk", "post_id").orderBy(*order)
-    inner = ranged.withColumn("_next", F.lead("valid_from_epoch_ms").over(piece))
-    heads = ranged.groupBy("post_id", "_chunk").agg(F.min(F.struct(*order)).alias("_head"))
-    links = heads.withColumn(
-        "_next_head", F.lead(F.col("_head.valid_from_epoch_ms")).over(Window.partitionBy("post_id").orderBy("_chunk"))
-    ).select("post_id", "_chunk", "_next_head")
-    return inner.join(links, ["post_id", "_chunk"], "left").select(
+    span = history.agg(F.min("valid_from_epoch_ms").alias("lo"), F.max("valid_from_epoch_ms").alias("hi")).first()
+    width = max(1, ((span["hi"] or 0) - (span["lo"] or 0)) // chunks + 1)
+    sliced = history.withColumn("_slice", F.expr(f"(valid_from_epoch_ms - {span['lo'] or 0}L) div {width}L"))
+    inner = sliced.withColumn("_next", F.lead("valid_from_epoch_ms").over(Window.partitionBy("_slice", "post_id").orderBy(*order)))
+    heads = sliced.groupBy("post_id", "_slice").agg(F.min("valid_from_epoch_ms").alias("_head"))
+    links = heads.select("post_id", "_slice", F.lead("_head").over(Window.partitionBy("post_id").orderBy("_slice")).alias("_next_head"))
+    return inner.join(links, ["post_id", "_slice"], "left").select(
         "id", "post_id", "valid_from_epoch_ms",
         F.coalesce("_next", "_next_head").alias("valid_to_epoch_ms"),
         "is_current",

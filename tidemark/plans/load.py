@@ -68,6 +68,9 @@ def checked_records(wh, pages: DataFrame) -> tuple[DataFrame, dict[str, DataFram
     frames = {}
     for d in DATASETS:
         analyzed = ingest.analyze(records, ingest.SPECS[d])
+        # A record that cannot be converted always has a reason, so that it is never left out unseen.
+        unseen = ~F.coalesce("convertible", F.lit(False)) & (F.size("reasons") == 0)
+        analyzed = analyzed.withColumn("reasons", F.when(unseen, F.array(F.lit("bad_value"))).otherwise(F.col("reasons")))
         frames[d] = analyzed.select(*[c for c in analyzed.columns if c != "rec" and not c.startswith("_")])
     return assessed, wh.scratch_many(frames)
 
@@ -316,7 +319,10 @@ RESULT_SCHEMA = StructType(
 
 
 def incremental_run(wh, run_id: str, at_ms: int, finished_ms: int | None = None) -> RunResult:
-    """One whole incremental run; failures are logged as FAILED with ``Type: message``."""
+    """One whole incremental run; every failure is logged as FAILED with ``Type: message``.
+
+    Faults of the data (:class:`LoadError`) end in the result; any other error reaches the caller as well.
+    """
     result = RunResult(run_id)
     log_run(wh, run_id, "STARTED", at_ms)
     try:
@@ -332,9 +338,12 @@ def incremental_run(wh, run_id: str, at_ms: int, finished_ms: int | None = None)
         result.counts.update(merge_run(wh, run_id))
         result.status = "SUCCESS"
         result.message = ", ".join(f"{k}={result.counts[k]}" for k in RESULT_FIELDS)
-    except LoadError as err:
+    except Exception as err:
         result.status = "FAILED"
         result.message = f"{type(err).__name__}: {err}"
+        if not isinstance(err, LoadError):
+            log_run(wh, run_id, result.status, at_ms, finished_ms if finished_ms is not None else at_ms, result.message)
+            raise
     log_run(wh, run_id, result.status, at_ms, finished_ms if finished_ms is not None else at_ms, result.message)
     return result
 
@@ -385,7 +394,7 @@ def land_fetch(wh, run_id: str, urls: dict[str, str], token: str | None = None,
     """
     from tidemark.sources import rest
 
-    fetched = rest.read_datasets(wh.spark, urls, token=token, timeout=timeout)
+    fetched = wh.scratch("fetched", rest.read_datasets(wh.spark, urls, token=token, timeout=timeout))
     top = wh.read("api_payloads").agg(F.coalesce(F.max("body_id"), F.lit(0)).alias("top")).first()["top"]
     pages = merge.assign_surrogate_ids(fetched.withColumn("_key", F.col("dataset")), int(top), order_by="_key", buckets=1)
     landed = pages.select(

@@ -31,9 +31,8 @@ _LOG_SCHEMA = StructType(
 class Warehouse:
     """Tables by name, each a list of Parquet folders, changed by group commits."""
 
-    def __init__(self, spark: SparkSession, root: str, seed: dict[str, list[str]] | None = None, max_folders: int = 64):
+    def __init__(self, spark: SparkSession, root: str, seed: dict[str, list[str]] | None = None):
         self.spark = spark
-        self.max_folders = max_folders
         self.root = root.rstrip("/")
         self.version = 0
         self.tables: dict[str, list[str]] = dict(seed or {})
@@ -159,6 +158,15 @@ class Warehouse:
         self._schemas[name] = df.schema
         return path
 
+    def fold(self, name: str) -> int:
+        """Maintenance: rewrite a table grown by many appends as one folder; returns the new version.
+
+        No commit does this by itself, so an append always leaves one folder of its
+        own rows. Tables whose folders stand for runs (the stage, closed history
+        versions) are better left as they are.
+        """
+        return self.commit(replace={name: self.read(name)})
+
     def commit(
         self,
         replace: dict[str, DataFrame] | None = None,
@@ -189,11 +197,6 @@ class Warehouse:
                 changed[name] = [path]
             else:
                 changed[name] = list(changed.get(name, self.tables.get(name, []))) + [path]
-        # A table grown by many appends is rewritten as one folder in the same commit,
-        # so reads do not list an ever longer set of folders.
-        for name, folders in list(changed.items()):
-            if len(folders) > self.max_folders:
-                changed[name] = [self._write(name, self.spark.read.parquet(*folders))]
         version = self.version + 1
         self._append_log({"version": version, "tag": tag, "tables": json.dumps(changed)})
         self.tables.update(changed)

@@ -18,7 +18,11 @@ PAGE_COLUMNS = ("body_id", "run_id", "dataset", "page")
 
 def assess_bodies(payloads: DataFrame) -> DataFrame:
     """Each payload row with ``reason`` (NULL when valid) and ``elements`` (array<variant>)."""
-    parsed = F.try_parse_json(F.col("body"))
+    # The parser stops after the first value. A body is one value when it is the only
+    # element of an array and the only member of an object.
+    elements_around = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))), "$", "array<variant>")
+    member = F.try_parse_json(F.concat(F.lit('{"b":'), "body", F.lit("}")))
+    parsed = F.when((F.size(elements_around) == 1) & member.isNotNull(), F.try_parse_json(F.col("body")))
     elements = F.try_variant_get(parsed, "$", "array<variant>")
     non_object = F.exists(elements, lambda e: object_map(e).isNull())
     reason = (
