@@ -89,6 +89,21 @@ def test_near_duplicates(spark):
     assert neardup.without_near_duplicates(df.limit(0)).count() == 0
 
 
+def test_copies_that_are_near_their_original_only_join_it(spark, monkeypatch):
+    pick = np.random.default_rng(5)
+    original = [f"w{i}" for i in range(400)]
+    texts = [" ".join(original)]
+    for copy in range(200):
+        words = list(original)
+        for place in pick.choice(np.arange(5, 395, 6), 5, replace=False):
+            words[place] = f"edit{copy}at{place}"
+        texts.append(" ".join(words))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(neardup, "PART", 40)  # buckets are compared in parts
+    assert {r.class_id for r in neardup.near_duplicate_classes(df).collect()} == {0}
+
+
+
 def test_embedding_links_equal_brute_force(spark):
     pick = np.random.default_rng(7)
     centres = pick.normal(size=(40, 16))
