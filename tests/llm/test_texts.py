@@ -60,6 +60,14 @@ def test_personal_data(spark):
     assert len(pii.find_spans("1" * 100_000 + "+" * 1000)) == 0
 
 
+def test_account_numbers_and_long_secrets_are_found_whole():
+    # Made-up text: a published example account number and an invented token.
+    one, two, token = "ES91 2100 0418 4502 0005 1332", "DE89 3704 0044 0532 0130 00", "a1B2" * 100
+    for text in (f"IBAN {one} BIC", f"{one} {two} EUR", f"token: {token}"):
+        found = {text[s.start : s.end] for s in pii.find_spans(text) if s.kind in ("iban", "secret")}
+        assert found == {part for part in (one, two, token) if part in text}
+
+
 def test_licences_are_found_in_any_surroundings(spark):
     notice = licenses.TEMPLATES["MIT"][2]
     texts = [f"words before {notice.upper()} and words after", "of the to the in the", None, "Licensed under the Apache\nLicense, Version 2.0. Licensed under CC BY-NC 4.0."]

@@ -34,11 +34,31 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,4})?(?![A-Za-z0-9])")
-_SECRET = re.compile(r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/-]{20,200}(?![A-Za-z0-9_+/-])")
+_IBAN_HEAD = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}")
+_SECRET = re.compile(r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/-]{20,}+")
 _LOCAL_PHONE = re.compile(r"(?<![0-9+().-])\(?[0-9]{2,5}\)?[ /.-]?[0-9]{3,4}[ .-]?[0-9]{3,5}(?![0-9.-])")
 _ANY_DIGIT = re.compile(r"[0-9]")
 
+#: Characters of an account number by country.
+IBAN_LENGTHS = {
+    country: int(length)
+    for length, countries in (
+        line.split(":")
+        for line in (
+            "15:NO", "16:BE", "18:DK FI FK FO GL NL SD", "19:MK SI", "20:AT BA EE KZ LT LU MN XK", "21:CH HR LI LV",
+            "22:BG BH CR DE GB GE IE ME RS VA", "23:AE GI IL IQ OM SO TL", "24:AD CZ ES MD PK RO SA SE SK TN VG", "25:LY PT ST",
+            "26:IS TR", "27:BI DJ FR GR IT MC MR SM", "28:AL AZ BY CY DO GT HN HU LB NI PL SV", "29:BR EG PS QA UA", "30:JO KW MU YE",
+            "31:MT SC", "32:LC", "33:RU",
+        )
+    )
+    for country in countries.split()
+}
+#: What follows the first four characters, in groups of four, by length; None is for countries without a known length.
+_IBAN_REST = {
+    n: re.compile(rf"(?: ?[A-Z0-9]{{4}}){{{(n - 4) // 4}}}" + (rf" ?[A-Z0-9]{{{n % 4}}}" if n % 4 else "") + "(?![A-Za-z0-9])")
+    for n in set(IBAN_LENGTHS.values())
+} | {None: re.compile(r"(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,4})?(?![A-Za-z0-9])")}
+
 #: Words that make a span of the kind more likely, in several languages.
 CONTEXT = {
     "email": re.compile(r"\b(?:e-?mail|contact|write to|correo|courriel)\b", re.IGNORECASE),
@@ -88,6 +108,16 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, done))
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers of their country's length that pass the checksum, whatever follows them."""
+    done = 0
+    for head in _IBAN_HEAD.finditer(text):
+        rest = _IBAN_REST[IBAN_LENGTHS.get(head[1])].match(text, head.end()) if head.start() >= done else None
+        if rest and 15 <= len(account := (head[0] + rest[0]).replace(" ", "")) <= 34 and mod97(account):
+            done = rest.end()
+            yield head.start(), done
+
+
 def _proposals(text: str) -> Iterator[tuple[str, float, int, int]]:
     """Spans that match a pattern and pass its validator, with the kind's starting score."""
     for start, end in _emails(text):
@@ -103,9 +133,8 @@ def _proposals(text: str) -> Iterator[tuple[str, float, int, int]]:
             for m in _PHONE.finditer(text):
                 if 9 <= len(_digits(m[0])) <= 15:
                     yield "phone", 0.6, m.start(), m.end()
-        for m in _IBAN.finditer(text):
-            if 15 <= len(account := m[0].replace(" ", "")) <= 34 and mod97(account):
-                yield "iban", 0.8, m.start(), m.end()
+        for start, end in _accounts(text):
+            yield "iban", 0.8, start, end
         for m in _SECRET.finditer(text):
             if _ANY_DIGIT.search(m[0]):
                 yield "secret", 0.2, m.start(), m.end()
