@@ -68,6 +68,15 @@ def test_account_numbers_and_long_secrets_are_found_whole():
         assert found == {part for part in (one, two, token) if part in text}
 
 
+def test_related_licences_are_told_apart():
+    index = licenses.TemplateIndex(licenses.TEMPLATES, 0.8)
+    for name, notices in licenses.TEMPLATES.items():
+        for notice in notices:
+            assert [m[0] for m in index.matches(f"Some words before. {notice} And after it.")] == [name]
+    changed = licenses.TEMPLATES["BSD-2-Clause"][1].replace("COPYRIGHT HOLDERS AND CONTRIBUTORS", "AUTHOR").replace("must retain", "have to retain")
+    assert [m[0] for m in index.matches(changed)] == ["BSD-2-Clause"]
+
+
 def test_licences_are_found_in_any_surroundings(spark):
     notice = licenses.TEMPLATES["MIT"][2]
     texts = [f"words before {notice.upper()} and words after", "of the to the in the", None, "Licensed under the Apache\nLicense, Version 2.0. Licensed under CC BY-NC 4.0."]

@@ -48,6 +48,24 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         " License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any"
         " later version.",
     ),
+    "LGPL-3.0": (
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General"
+        " Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option)"
+        " any later version.",
+    ),
+    "LGPL-2.1": (
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General"
+        " Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option)"
+        " any later version.",
+    ),
+    "AGPL-3.0": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General"
+        " Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option)"
+        " any later version.",
+    ),
     "CC-BY-NC-4.0": (
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
@@ -64,12 +82,47 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         "Licensed under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
         " following conditions are met:",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
+        " following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of"
+        " conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,"
+        " this list of conditions and the following disclaimer in the documentation and/or other materials provided with the"
+        " distribution. 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse"
+        " or promote products derived from this software without specific prior written permission."
+        " THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\"",
+    ),
+    "BSD-2-Clause": (
+        "Licensed under the BSD 2-Clause License.",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
+        " following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of"
+        " conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,"
+        " this list of conditions and the following disclaimer in the documentation and/or other materials provided with the"
+        " distribution. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\"",
     ),
     "MPL-2.0": (
         "Licensed under the Mozilla Public License, version 2.0.",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not"
         " distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
     ),
+    "ISC": (
+        "Licensed under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,"
+        " provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    "CC0-1.0": (
+        "Licensed under CC0 1.0.",
+        "This work is licensed under a Creative Commons Zero 1.0 Universal License.",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    ),
+    "EPL-2.0": (
+        "Licensed under the Eclipse Public License, version 2.0.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which"
+        " is available at https://www.eclipse.org/legal/epl-2.0/",
+    ),
+    "EPL-1.0": (
+        "Licensed under the Eclipse Public License, version 1.0.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which"
+        " accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html",
+    ),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
 }
 
@@ -119,11 +172,14 @@ class TemplateIndex:
         for (number, start), _ in votes.items():
             name, template = self.templates[number]
             first, last = max(0, start), min(len(words), start + len(template))
-            score = dice(bigrams(words[first:last]), self.sets[number])
+            passage = bigrams(words[first:last])
+            score = dice(passage, self.sets[number])
             if score >= self.threshold:
-                found.append((score, len(template), -first, name, last))
-        # The best match comes first; ties go to the longer template, the earlier place, the name.
-        found.sort(key=lambda f: (-f[0], -f[1], -f[2], f[3]))
+                # What the passage has of the template, less what it lacks: tells a licence from one that shares a paragraph.
+                surplus = 2 * len(passage & self.sets[number]) - len(self.sets[number])
+                found.append((score, surplus, -first, name, last))
+        # The match with the largest surplus comes first; ties go to the higher score, the earlier place, the name.
+        found.sort(key=lambda f: (-f[1], -f[0], -f[2], f[3]))
         taken = bytearray(len(words))
         chosen = []
         for score, _, negative, name, last in found:
