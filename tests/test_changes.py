@@ -11,10 +11,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tidemark.operators.changes import apply_changes, compact_changes, replication_status
+from tidemark.operators.changes import apply_changes, compact_changes, merge_changes, replication_status
 from tidemark.operators.merge import assign_surrogate_ids
 from tidemark.operators.reconcile import id_high_water_mark
+from tidemark.plans.migration import region_migration
 from tidemark.plans.store import Warehouse
+from tidemark.sources.tables import REPLICATED_TABLES
 from tidemark.streaming.changes import CHANGE_SCHEMA, run_apply_stream, run_count_stream
 
 POSTS = "id bigint, user_id bigint, title string, body string, ingested_run_id string, ingested_at_epoch_ms bigint"
@@ -221,3 +223,20 @@ def test_validity_intervals_of_many_versions_equal_a_plain_lead(spark):
     want = rows.select("id", plain.alias("want"))
     got = validity_intervals(rows, chunks=16).join(want, "id")
     assert got.count() == 3_000_000 and got.filter("not valid_to_epoch_ms <=> want").count() == 0
+
+
+def test_partial_changes_keep_the_other_columns(spark):
+    target = spark.createDataFrame([(1, "a", 1), (2, "b", 2), (3, "c", 3), (4, "d", 4)], "post_id long, title string, n int")
+    feed = [
+        (1, "t", "update", 1, '{"post_id": 1, "n": 7}'), (2, "t", "update", 1, '{"post_id": 1, "title": null}'), (3, "t", "delete", 2, None),
+        (4, "t", "delete", 3, None), (5, "t", "insert", 3, '{"post_id": 3, "n": 9}'), (6, "other", "truncate", None, None), (7, "t", "insert", 5, '{"title": "e"}'),
+    ]
+    log = spark.createDataFrame([(*c[:3], None, *c[3:]) for c in feed], "seq long, table_name string, op string, ts timestamp, row_key long, row_data string")
+    merged = merge_changes(target, log, "t", "post_id")
+    assert {tuple(r) for r in merged.collect()} == {(1, None, 7), (3, None, 9), (4, "d", 4), (5, "e", None)}
+
+
+def test_migration_replicates_every_table(spark, small_dir):
+    report = region_migration(spark, small_dir).collect()
+    assert {r.table_name for r in report if r.step == "replication"} == set(REPLICATED_TABLES)
+    assert {r.status for r in report if r.step == "reconcile"} == {"PASS"}

@@ -96,6 +96,34 @@ def apply_changes(target: DataFrame, changes: DataFrame, table_name: str, key: s
     return kept.unionByName(rows_from_changes(effective, target.schema, key))
 
 
+def merge_changes(target: DataFrame, changes: DataFrame, table_name: str, key: str = "id") -> DataFrame:
+    """The copy after applying one table's change feed, whose ``row_data`` may hold some of the columns only.
+
+    Each column takes the value of the last change that holds it; a column that none
+    holds keeps the copy's value. What came before a key's last delete, or the table's last
+    truncate, no longer counts.
+    """
+    feed = changes.filter(F.col("table_name") == table_name)
+    truncated = last_truncates(feed)
+    live = feed.filter("op <> 'truncate'").join(truncated, "table_name", "left").filter("_trunc_seq is null or seq > _trunc_seq")
+    live = live.select(F.col("row_key").cast(target.schema[key].dataType).alias(key), "seq", "op", F.from_json("row_data", "map<string,string>").alias("_data"))
+    columns = [f for f in target.schema.fields if f.name != key]
+    held = lambda name: F.when((F.col("op") != "delete") & F.map_contains_key("_data", F.lit(name)), F.struct("seq", F.col("_data")[name].alias("value")))
+    last = live.groupBy(key).agg(
+        F.max_by("op", "seq").alias("_op"), F.max(F.when(F.col("op") == "delete", F.col("seq"))).alias("_deleted"),
+        *(F.max(held(f.name)).alias(f"_new_{n}") for n, f in enumerate(columns)),
+    )
+    kept = target.withColumn("table_name", F.lit(table_name)).join(truncated, "table_name", "left_anti").select(*target.columns)
+    both = kept.join(last, key, "full_outer").filter("_op is null or _op <> 'delete'")
+    out = {key: F.col(key)}
+    for n, f in enumerate(columns):
+        new = F.col(f"_new_{n}")
+        value = F.timestamp_micros(new["value"].cast("long")) if isinstance(f.dataType, TimestampType) else new["value"].cast(f.dataType)
+        given = new.isNotNull() & (F.col("_deleted").isNull() | (new["seq"] > F.col("_deleted")))
+        out[f.name] = F.when(given, value).when(F.col("_deleted").isNull(), F.col(f.name)).alias(f.name)
+    return both.select(*(out[c] for c in target.columns))
+
+
 def replication_status(changes: DataFrame, applied_seq: int) -> DataFrame:
     """Per table: last position and time, distinct changes above ``applied_seq`` and a sync label."""
     per_table = changes.groupBy("table_name").agg(

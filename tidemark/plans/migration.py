@@ -170,8 +170,8 @@ def region_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Steps: inventory of the source, schema diff and fit of the target
     declaration, initial copy of the six replicated tables, replication of
-    the posts change feed into the copy, an insert/delete canary through
-    the feed, reconciliation of every copy with its source, id counter
+    every table's changes into its copy, an insert/delete canary through
+    the feed, reconciliation of every copy with its source and changes, id counter
     sync, and the post-cutover counts read from the target.
     """
     t = Tables(spark, data_dir)
@@ -190,11 +190,13 @@ def region_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in REPLICATED_TABLES:
         parts.append(_report(target.read(name).agg(F.count("*").alias("n")), "initial_copy", name, "rows_copied", F.col("n"), F.lit("PASS")))
 
-    # Continuous replication of the posts feed into the copy, then the source's own view of the same feed.
-    replicated = changes.apply_changes(target.read("raw_posts"), feed, "raw_posts")
-    target.commit(replace={"raw_posts": replicated}, tag="replicated")
-    applied = feed.filter(F.col("table_name") == "raw_posts").agg(F.count_distinct("seq").alias("n"))
-    parts.append(_report(applied, "replication", "raw_posts", "changes_applied", F.col("n"), F.lit("PASS")))
+    # Continuous replication of every table's changes into its copy.
+    key_of = lambda name: "post_id" if name == "post_snapshot" else "id"
+    with_changes = lambda tables: {name: changes.merge_changes(df, feed, name, key_of(name)) for name, df in tables.items()}
+    target.commit(replace=with_changes({name: target.read(name) for name in REPLICATED_TABLES}), tag="replicated")
+    for name in REPLICATED_TABLES:
+        applied = feed.filter(F.col("table_name") == name).agg(F.count_distinct("seq").alias("n"))
+        parts.append(_report(applied, "replication", name, "changes_applied", F.col("n"), F.lit("PASS")))
 
     posts_now = target.read("raw_posts")
     key = posts_now.agg((F.max("id") + 1).alias("k"))
@@ -203,8 +205,7 @@ def region_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     parts.append(_report(seen.agg(F.count("*").alias("n")), "canary", "raw_posts", "visible_after_insert", F.col("n"), _pass(F.col("n") == 1)))
     parts.append(_report(gone.agg(F.count("*").alias("n")), "canary", "raw_posts", "visible_after_delete", F.col("n"), _pass(F.col("n") == 0)))
 
-    expected = dict(sources)
-    expected["raw_posts"] = changes.apply_changes(sources["raw_posts"], feed, "raw_posts")
+    expected = with_changes(sources)
     verdict = reconcile.reconcile_tables({name: (expected[name], target.read(name)) for name in REPLICATED_TABLES})
     parts.append(_report(verdict, "reconcile", F.col("table_name"), "target_rows", F.col("target_rows"), F.col("result")))
 
