@@ -56,7 +56,8 @@ class RestJsonReader(DataSourceReader):
         self.timeout = float(options.get("timeout", "30"))
 
     def partitions(self):
-        return [UrlPartition(dataset, url) for dataset, url in sorted(self.urls.items())]
+        pages = lambda urls: [urls] if isinstance(urls, str) else urls
+        return [UrlPartition(dataset, url) for dataset, urls in sorted(self.urls.items()) for url in pages(urls)]
 
     def read(self, partition: UrlPartition):
         status, body = fetch(partition.url, self.token, self.timeout)
@@ -87,8 +88,8 @@ def register(spark) -> None:
     spark.dataSource.register(RestJsonSource)
 
 
-def read_datasets(spark, urls: dict[str, str], token: str | None = None, timeout: float = 30.0):
-    """Fetch every dataset URL once; the caller lands the result (each action fetches again)."""
+def read_datasets(spark, urls: dict[str, str | list[str]], token: str | None = None, timeout: float = 30.0):
+    """Fetch every URL of every dataset once; the caller lands the result (each action fetches again)."""
     register(spark)
     reader = spark.read.format("rest_json").option("urls", json.dumps(urls)).option("timeout", str(timeout))
     if token:
