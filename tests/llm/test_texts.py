@@ -87,6 +87,15 @@ def test_licences_are_found_in_any_surroundings(spark):
     assert texts[0][match.start : match.end].lower().startswith("permission is hereby") and match.dice == 1.0
 
 
+def test_every_letter_is_scored_and_gapped_words_are_joined():
+    for text in ("i d i o t", "so i_d_i_o_t!", "an id1iot", "river,stone,garden,window,paper,idiot", "I - D - I - O - T"):
+        assert "idiot" in toxicity.words_of(text)
+    long = "".join(chr(0x4E00 + i) for i in range(100))
+    windows = toxicity.words_of(long)
+    assert max(map(len, windows)) == toxicity.LONGEST_WORD
+    assert all(any(long[i : i + 15] in w for w in windows) for i in range(86))
+
+
 def test_toxicity_on_texts_that_training_did_not_see(spark):
     # Invented insults stand in for real ones; the model learns them from labels alone.
     filler = ["river", "stone", "garden", "window", "paper", "yellow", "morning", "singer", "table", "forest"]

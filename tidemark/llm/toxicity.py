@@ -39,14 +39,27 @@ LONGEST_WORD = 30
 #: Letter sequences are told apart by a hash of this many values.
 SLOTS = 1 << 18
 _WORD = re.compile(r"[^\W\d_]+(?:[^\w\s]{1,2}[^\W\d_]+)*")
+_DIGITS_INSIDE = re.compile(r"[^\W\d_]++(?:[\d_]{1,2}[^\W\d_]++)++")
+_SPACED = re.compile(r"(?<![^\W\d_])[^\W\d_](?:[\W\d_]{1,3}[^\W\d_](?![^\W\d_])){2,}+")
 _INNER = re.compile(r"[\W\d_]+")
 #: Steps to the second and third letter of a sequence, and the weight of the stretch.
 _STEPS = [(i, i + j, DECAY ** (i + j - 2)) for i in range(1, WIDEST - 1) for j in range(1, WIDEST - i)]
 
 
 def words_of(text: str) -> set[str]:
-    """The distinct lower-case words; marks inside a word (``i.d-iot``) are left out."""
-    return {w if w.isalpha() else _INNER.sub("", w) for w in set(_WORD.findall(text.lower()))}
+    """The distinct lower-case words, with those that marks, digits or gaps take apart.
+
+    Marks inside a word (``i.d-iot``) are left out, and its parts count as words too. Parts
+    around digits and underscores (``id1iot``) and single letters in a row (``i d i o t``)
+    are joined. Longer words come as overlapping windows of ``LONGEST_WORD`` letters.
+    """
+    text = text.lower()
+    found = set(_WORD.findall(text))
+    marked = {w for w in found if not w.isalpha()}
+    found |= {part for w in marked for part in _INNER.split(w) if len(part) > 2}
+    joined = {_INNER.sub("", w) for w in {*found, *_DIGITS_INSIDE.findall(text), *_SPACED.findall(text)}}
+    half = LONGEST_WORD // 2
+    return {w[at : at + LONGEST_WORD] for w in joined for at in (range(0, len(w) - half, half) if len(w) > LONGEST_WORD else (0,))}
 
 
 def _sequences(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
