@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import embeddings, licenses, mixing, neardup, pieces, pii, quality, toxicity, warc
+from tidemark.llm import embeddings, licenses, mixing, neardup, pieces, pii, quality, secrets, toxicity, warc
 from tidemark.session import fresh_dir
 from tidemark.sources.tables import read_table
 
@@ -81,3 +81,15 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.train(documents.join(labels, "doc_id"))
     scored = toxicity.with_toxicity(documents, model, into="score")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how many secrets of each patterned kind its text holds, and where these and the tagged ones lie."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    spans = F.col("secrets")
+    listed = lambda some: F.array_join(F.transform(some, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter(spans, lambda s: s["kind"] != secrets.TAGGED)
+    return secrets.with_secrets(documents, secrets.train_on(documents, "doc_id")).select(
+        "doc_id", *(count(kind) for kind in secrets.PATTERNS), F.sha2(listed(base), 256).alias("base_sha256"), listed(spans).alias("spans")
+    )
