@@ -32,6 +32,13 @@ MISSING = object()
 BAD = object()
 
 
+class Number:
+    """A JSON number, as it was written."""
+
+    def __init__(self, text):
+        self.text = text
+
+
 class DuplicateKey(ValueError):
     pass
 
@@ -54,7 +61,7 @@ def assess(status, body):
     if body is None:
         return "no_body", None
     try:
-        value = json.loads(body, object_pairs_hook=_no_duplicates, parse_float=decimal.Decimal, parse_constant=_no_constants)
+        value = json.loads(body, object_pairs_hook=_no_duplicates, parse_float=Number, parse_int=Number, parse_constant=_no_constants)
     except ValueError:
         return "invalid_json", None
     if not isinstance(value, list):
@@ -69,10 +76,8 @@ def assess(status, body):
 def to_int(v):
     if isinstance(v, bool):
         n = int(v)
-    elif isinstance(v, int):
-        n = v
-    elif isinstance(v, decimal.Decimal):
-        n = int(v)
+    elif isinstance(v, Number):
+        n = int(decimal.Decimal(v.text))
     elif isinstance(v, str) and re.fullmatch(r"[ \t\n\r\f\v]*[+-]?[0-9]+[ \t\n\r\f\v]*", v):
         n = int(v.strip(" \t\n\r\f\v"))
     else:
@@ -85,8 +90,8 @@ def to_text(v):
         return v
     if isinstance(v, bool):
         return "true" if v else "false"
-    if isinstance(v, (int, decimal.Decimal)):
-        return str(v)
+    if isinstance(v, Number):
+        return v.text
     return BAD
 
 
@@ -133,6 +138,8 @@ def analyse(dataset, rec):
             v = MISSING if raw is MISSING else to_text(raw)
             if raw is not MISSING and raw is None:
                 reasons.append(f"null:{column}")
+            if v is BAD:
+                reasons.append(f"bad_text:{column}")
             if isinstance(v, str) and limit is not None and len(v) > limit:
                 reasons.append(f"too_long:{column}")
         if v is BAD:

@@ -183,3 +183,32 @@ def test_stamp_lineage_keeps_rows(spark):
     df = spark.range(5).withColumn("x", F.col("id") * 2)
     out = ingest.stamp_lineage(df, "r1", 42).collect()
     assert len(out) == 5 and {(r["ingested_run_id"], r["ingested_at_epoch_ms"]) for r in out} == {("r1", 42)}
+
+
+def test_numbers_keep_their_text(spark):
+    texts = ["1.50", "1.0", "1e3", "-43.9500", "0", "-0.0", "12345678901234567890", "1E+2"]
+    tricky = r'[{"userId": 1.0, "id": 2147483647.99999999999, "title": "7, \"8\": 9\\\\", "body": [1.50]}]'
+    comments = ",".join(f'{{"postId":1e1 ,"id":{i},"name":{t},"email":"5 {t}","body":{t}}}' for i, t in enumerate(texts))
+    got = ingest.map_comments(pl.payload_records(_pages(spark, [f"[{comments}]"], "comments"))).collect()
+    assert sorted((r["id"], r["post_id"], r["name"], r["email"], r["body"]) for r in got) == [(i, 10, t, f"5 {t}", t) for i, t in enumerate(texts)]
+    row = ingest.analyze(pl.payload_records(_pages(spark, [tricky])), ingest.POSTS).first()
+    assert (row["id"], row["user_id"], row["title"], row["reasons"]) == (2147483647, 1, '7, "8": 9\\\\', ["bad_text:body"])
+    record = pl.json_payload_records(_pages(spark, [tricky])).first()["record"]
+    assert "[1.50]" in record and json.loads(record) == json.loads(tricky)[0]
+
+
+@pytest.mark.parametrize("number", ["01", "1.", "-", ".5", "1e", "+1", "0x1", "NaN", "1.2.3", "--1"])
+def test_malformed_numbers_are_invalid(spark, number):
+    assert pl.json_payload_records(_pages(spark, [f'[{{"id": {number}}}]'])).first()["reason"] == "invalid_json"
+
+
+def test_long_bodies_are_parsed(spark):
+    items = [{"id": i, "tags": ["a 1"] * 500, "text": "x" * 5000 + "\\\"7"} for i in range(400)]
+    got = pl.json_payload_records(_pages(spark, [json.dumps(items), json.dumps([{"t": ["s"] * 300_000, "n": 1.50}])])).collect()
+    assert len(got) == 401 and all(r["reason"] is None for r in got)
+
+
+def test_objects_and_arrays_in_text_fields_are_listed(spark):
+    items = [{"id": 1, "userId": 1, "title": {"a": 1}, "body": "b"}, {"id": "x", "userId": 1, "title": None, "body": []}]
+    got = ingest.record_violations(pl.payload_records(_pages(spark, [json.dumps(items)]))).collect()
+    assert {r["pos"]: r["reasons"] for r in got} == {0: ["bad_text:title"], 1: ["bad_int:id", "bad_text:body", "null:title"]}

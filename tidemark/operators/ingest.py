@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.json_values import (
@@ -105,11 +105,6 @@ SPECS = {spec.dataset: spec for spec in (POSTS, USERS, COMMENTS)}
 RECORD_ID = ("body_id", "pos")
 
 
-def _missing(keys: tuple[str, ...], parent: Column) -> Column:
-    """Sorted required keys absent from the object ``parent`` (a key holding null is present)."""
-    return F.array_sort(F.array_except(F.array(*[F.lit(k) for k in keys]), F.map_keys(parent)))
-
-
 def _obj(path: tuple[str, ...]) -> str:
     return "_o_" + "_".join(path) if path else "_o_"
 
@@ -169,6 +164,7 @@ def _reasons_sql(spec: DatasetSpec) -> str:
             singles.append(f"CASE WHEN _p_{f.column} AND {f.column} IS NULL THEN 'bad_int:{f.column}' END")
         else:
             singles.append(f"CASE WHEN _p_{f.column} AND _t_{f.column} = 'VOID' THEN 'null:{f.column}' END")
+            singles.append(f"CASE WHEN _t_{f.column} IN {CONTAINER_KINDS} THEN 'bad_text:{f.column}' END")
             if f.max_length is not None:
                 singles.append(f"CASE WHEN char_length({f.column}) > {f.max_length} THEN 'too_long:{f.column}' END")
     return (
@@ -221,13 +217,11 @@ def of_dataset(records: DataFrame, spec: DatasetSpec) -> DataFrame:
 
 def required_keys_check(records: DataFrame) -> DataFrame:
     """Records lacking required top-level keys, with the missing keys sorted."""
-    parts = [
-        of_dataset(records, spec)
-        .select("body_id", "pos", "dataset", _missing(spec.required, object_map(F.col("rec"))).alias("missing"))
-        .filter(F.size("missing") > 0)
-        for spec in SPECS.values()
-    ]
-    return _union(parts)
+    required = F.lit(None).cast("array<string>")
+    for spec in SPECS.values():
+        required = F.when(F.col("dataset") == spec.dataset, F.array(*map(F.lit, spec.required))).otherwise(required)
+    missing = F.array_sort(F.array_except(required, F.map_keys(object_map(F.col("rec")))))
+    return records.select("body_id", "pos", "dataset", missing.alias("missing")).filter(F.size("missing") > 0)
 
 
 def nested_shape_check(records: DataFrame, spec: DatasetSpec = USERS) -> DataFrame:

@@ -68,9 +68,6 @@ def checked_records(wh, pages: DataFrame) -> tuple[DataFrame, dict[str, DataFram
     frames = {}
     for d in DATASETS:
         analyzed = ingest.analyze(records, ingest.SPECS[d])
-        # A record that cannot be converted always has a reason, so that it is never left out unseen.
-        unseen = ~F.coalesce("convertible", F.lit(False)) & (F.size("reasons") == 0)
-        analyzed = analyzed.withColumn("reasons", F.when(unseen, F.array(F.lit("bad_value"))).otherwise(F.col("reasons")))
         frames[d] = analyzed.select(*[c for c in analyzed.columns if c != "rec" and not c.startswith("_")])
     return assessed, wh.scratch_many(frames)
 

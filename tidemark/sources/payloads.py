@@ -2,8 +2,10 @@
 
 A page body must be one JSON value, an array, non-empty and made of objects.
 Bodies are parsed once into VARIANT (``try_parse_json`` returns NULL for text
-that is not JSON and for objects that repeat a key); records keep their array
-position ``pos`` so that first-wins and last-wins rules can be applied later.
+that is not JSON and for objects that repeat a key), numbers as marked strings
+that keep their text (:func:`tidemark.functions.json_values.mark_numbers`);
+records keep their array position ``pos`` so that first-wins and last-wins rules
+can be applied later. One text within a body must stay below about 20 million characters, a limit of the parser.
 """
 
 from __future__ import annotations
@@ -11,19 +13,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.json_values import object_map
+from tidemark.functions.json_values import mark_numbers, object_map, unmark_numbers
+
+#: Follows a body in the array that it is parsed in. The parser stops after the first value,
+#: so a body is one whole value only when nothing stands between it and this mark.
+BODY_END = "\u0002end"
 
 PAGE_COLUMNS = ("body_id", "run_id", "dataset", "page")
 
 
 def assess_bodies(payloads: DataFrame) -> DataFrame:
     """Each payload row with ``reason`` (NULL when valid) and ``elements`` (array<variant>)."""
-    # The parser stops after the first value. A body is one value when it is the only
-    # element of an array and the only member of an object.
-    elements_around = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))), "$", "array<variant>")
-    member = F.try_parse_json(F.concat(F.lit('{"b":'), "body", F.lit("}")))
-    parsed = F.when((F.size(elements_around) == 1) & member.isNotNull(), F.try_parse_json(F.col("body")))
-    elements = F.try_variant_get(parsed, "$", "array<variant>")
+    enclosed = F.try_parse_json(F.concat(F.lit("["), mark_numbers(F.col("body")), F.lit(r',"\u0002end"]')))
+    rows = payloads.withColumn("_around", F.try_variant_get(enclosed, "$", "array<variant>"))
+    whole = (F.size("_around") == 2) & (F.try_variant_get(F.col("_around")[1], "$", "string") == BODY_END)
+    rows = rows.withColumn("_parsed", F.when(whole, F.col("_around")[0]))
+    rows = rows.withColumn("elements", F.try_variant_get("_parsed", "$", "array<variant>"))
+    parsed, elements = F.col("_parsed"), F.col("elements")
     non_object = F.exists(elements, lambda e: object_map(e).isNull())
     reason = (
         F.when(F.col("http_status") != 200, F.lit("http_status"))
@@ -33,7 +39,7 @@ def assess_bodies(payloads: DataFrame) -> DataFrame:
         .when(F.size(elements) == 0, F.lit("empty"))
         .when(non_object, F.lit("non_object"))
     )
-    return payloads.select(*PAGE_COLUMNS, "fetched_at", reason.alias("reason"), elements.alias("elements"))
+    return rows.select(*PAGE_COLUMNS, "fetched_at", reason.alias("reason"), "elements")
 
 
 def response_page_ids(payloads: DataFrame) -> DataFrame:
@@ -73,7 +79,7 @@ def json_payload_records(payloads: DataFrame) -> DataFrame:
         F.posexplode("elements").alias("pos", "rec"),
     ).select(
         "body_id", F.col("pos").cast("int").alias("pos"), "run_id", "dataset", "page",
-        F.to_json("rec").alias("record"), F.lit(None).cast("string").alias("reason"),
+        unmark_numbers(F.to_json("rec")).alias("record"), F.lit(None).cast("string").alias("reason"),
     )
     invalid = assessed.filter(F.col("reason").isNotNull()).select(
         "body_id", F.lit(-1).alias("pos"), "run_id", "dataset", "page",
