@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 RAW_TABLES = ("raw_posts", "raw_users", "raw_comments")
@@ -30,3 +32,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def table_paths(data_dir: str, names=BUSINESS_TABLES + ("api_payloads",)) -> dict[str, list[str]]:
     """Seed folders of a warehouse: each named table of a folder."""
     return {name: [table_path(data_dir, name)] for name in names}
+
+
+def write_tables(folder: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write tables as ``<name>.parquet`` into a new folder, side by side, and read them back.
+
+    A job hands on the folder, or what this returns, only when all its tables are
+    written. So tables that belong together are seen together, and a job that fails leaves nothing that anyone reads.
+    """
+
+    def write(name: str) -> DataFrame:
+        df = tables[name]
+        df.write.parquet(table_path(folder, name))
+        return df.sparkSession.read.schema(df.schema).parquet(table_path(folder, name))
+
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        return dict(zip(tables, pool.map(write, tables)))
