@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from tidemark.plans.common import Tables, seeded_warehouse
 from tidemark.plans.store import Warehouse
 from tidemark.schemas import STORED_COLUMNS
 from tidemark.session import fresh_dir
-from tidemark.sources.tables import BUSINESS_TABLES, REPLICATED_TABLES
+from tidemark.sources.tables import BUSINESS_TABLES, REPLICATED_TABLES, table_path, write_tables
+from tidemark.streaming import replication
 
 
 def copy_tables(spark: SparkSession, sources: dict[str, DataFrame], target_root: str) -> Warehouse:
@@ -107,6 +109,25 @@ def apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read("replica_posts")
 
 
+KEY_OF = {"post_snapshot": "post_id"}
+
+
+def copied_tables(copies: dict[str, DataFrame], cells: DataFrame) -> dict[str, DataFrame]:
+    """The state of every copied table after the changes in ``cells``."""
+    return {name: replication.current_table(copy, cells, name, KEY_OF.get(name, "id")) for name, copy in copies.items()}
+
+
+def replicate_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six replicated tables copied once, then kept in step through the stream of their changes; every row of the new copies."""
+    folder = fresh_dir(spark, "replica")
+    copies = write_tables(f"{folder}/first", Tables(spark, data_dir).of(REPLICATED_TABLES))
+    feed = table_path(data_dir, "change_lo[g]")  # a pattern, since a stream takes folders or patterns but no single file
+    replication.follow_changes(spark, feed, f"{folder}/cells", f"{folder}/progress")
+    now = write_tables(f"{folder}/now", copied_tables(copies, spark.read.schema(replication.CELL_COLUMNS).parquet(f"{folder}/cells")))
+    parts = [replication.row_documents(name, df, KEY_OF.get(name, "id")) for name, df in now.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def compact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last effective change per table and key of the change feed."""
     return changes.compact_changes(Tables(spark, data_dir).change_log)
