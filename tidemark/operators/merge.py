@@ -232,3 +232,36 @@ def rollback_ingest_run(raw: DataFrame, run_id: str | None = None, n: int = 1) -
     if run_id is not None:
         return raw.filter(~F.col("ingested_run_id").eqNullSafe(F.lit(run_id)))
     return raw.join(nth_latest_ingest_run(raw, n), "ingested_run_id", "left_anti").select(*raw.columns)
+
+
+def latest_loaded_run(history: DataFrame) -> str | None:
+    """The run of the newest version (ties to the smallest run id); None for an empty history."""
+    newest = history.filter("valid_from_epoch_ms is not null and valid_from_run_id is not null").agg(F.min(F.struct(-F.col("valid_from_epoch_ms"), "valid_from_run_id")).alias("_m")).first()["_m"]
+    return newest and newest["valid_from_run_id"]
+
+
+def undo_history(history: DataFrame, run_id: str) -> tuple[DataFrame, DataFrame]:
+    """The history without a run's versions, and ``post_id`` of every post that lost one.
+
+    Where none of such a post's other versions is current, the latest one is reopened. Only
+    ids and flags of these posts are aggregated; all other rows pass through.
+    """
+    of_run = F.col("valid_from_run_id").eqNullSafe(F.lit(run_id))
+    lost = history.filter(of_run).select("post_id").distinct()
+    kept = history.filter(~of_run)
+    latest = kept.join(lost, "post_id", "left_semi").groupBy("post_id").agg(
+        F.max(F.struct("valid_from_epoch_ms", "id")).alias("_latest"), F.bool_or("is_current").alias("_open")
+    )
+    reopened = latest.filter("not _open").select("post_id", F.col("_latest.id").alias("_reopened"))
+    marked = kept.join(reopened, "post_id", "left")
+    current = F.col("is_current") | F.coalesce(F.col("id") == F.col("_reopened"), F.lit(False))
+    return marked.select(*((current.alias(c) if c == "is_current" else F.col(c)) for c in history.columns)), lost
+
+
+def realign_snapshot(snapshot: DataFrame, history: DataFrame, posts: DataFrame) -> DataFrame:
+    """The snapshot in which each of ``posts`` (``post_id``) stands as its current version says, or not at all if it has none."""
+    current = current_versions(history).join(posts, "post_id", "left_semi").withColumnsRenamed(
+        {"valid_from_run_id": "loaded_run_id", "valid_from_epoch_ms": "loaded_at_epoch_ms"}
+    )
+    latest = last_per_key(current, "post_id", ["loaded_at_epoch_ms", "id"])
+    return snapshot.join(posts, "post_id", "left_anti").select(*snapshot.columns).unionByName(latest.select(*snapshot.columns))

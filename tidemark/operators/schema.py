@@ -9,12 +9,14 @@ size is bounded by the number of declared columns, not by the data.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.hashing import quoted
 from tidemark.operators.checks import column_measures
+from tidemark.schemas import STORED_COLUMNS, struct_of
 
 SPEC_ATTRIBUTES = ("ordinal", "data_type", "max_length", "nullable", "is_key")
 DECLARED_TYPES = {"bigint": "bigint", "int": "int", "string": "string", "boolean": "boolean", "timestamp": "timestamp"}
@@ -139,3 +141,53 @@ def evolve_table(df: DataFrame, target_specs: DataFrame, table_name: str, rename
         spark_type = DECLARED_TYPES.get(dtype, dtype)
         cols.append(F.col(name).alias(name) if name in out.columns else F.lit(None).cast(spark_type).alias(name))
     return out.select(*cols)
+
+
+#: Names of tables and columns before the present schema: old name -> present name.
+OLD_TABLES = {"posts_enriched": "post_snapshot"}
+OLD_COLUMNS = {"run_log": {"runid": "run_id"}, "stage_posts": {"user_mail": "user_email"}}
+
+
+def migrated_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> dict[str, tuple[list[str], DataFrame]]:
+    """Every table of an old database in the present schema, with the steps that took it there, sorted.
+
+    The steps follow from the names present, so migrating the result again plans none: a table or column is renamed
+    only if its new name is free, and a table is created, empty, only if neither name exists. Missing columns
+    are added as nulls. Columns and tables that the schema does not know are kept; such columns come last.
+    """
+    found, out = dict(tables), {}
+    for old, new in OLD_TABLES.items():
+        if old in found and new not in found:
+            found[new] = found.pop(old)
+            out[new] = [f"rename_table:{old}"]
+    for name in STORED_COLUMNS:
+        if name not in found:
+            found[name] = spark.createDataFrame([], struct_of(name))
+            out[name] = ["create_table"]
+    migrated = {}
+    for name, df in found.items():
+        steps = out.get(name, [])
+        for old, new in OLD_COLUMNS.get(name, {}).items():
+            if old in df.columns and new not in df.columns:
+                df = df.withColumnRenamed(old, new)
+                steps.append(f"rename_column:{old}:{new}")
+        declared = STORED_COLUMNS.get(name, ())
+        steps += [f"add_column:{column}" for column, _ in declared if column not in df.columns]
+        known = [(F.col(column) if column in df.columns else F.lit(None)).cast(kind).alias(column) for column, kind in declared]
+        others = [F.col(quoted(c)) for c in df.columns if c not in dict(declared)]
+        migrated[name] = (sorted(steps), df.select(*known, *others))
+    return migrated
+
+
+def migration_report(migrated: Mapping[str, tuple[list[str], DataFrame]]) -> DataFrame:
+    """Per table: the steps taken, its columns in order, its rows, and its null values in all rows and columns."""
+    nulls = lambda df: reduce(Column.__add__, (F.count_if(F.col(quoted(c)).isNull()) for c in df.columns))
+    texts = lambda values: F.array(*map(F.lit, values)).cast("array<string>")
+    return _union(
+        [
+            df.agg(F.count("*").alias("n_rows"), nulls(df).alias("null_cells")).select(
+                F.lit(name).alias("table_name"), texts(steps).alias("changes"), texts(df.columns).alias("columns"), "n_rows", "null_cells"
+            )
+            for name, (steps, df) in migrated.items()
+        ]
+    )

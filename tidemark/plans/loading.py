@@ -10,6 +10,8 @@ from tidemark.operators import enrich, history, merge
 from tidemark.operators.audit import load_metrics as load_metrics_op
 from tidemark.plans import load, params
 from tidemark.plans.common import Tables, seeded_warehouse
+from tidemark.session import fresh_dir
+from tidemark.sources.tables import write_tables
 
 
 def _run_and_time(t: Tables, run_id, at_ms):
@@ -125,6 +127,20 @@ def rollback_ingest_run(spark: SparkSession, data_dir: str, run_id: str | None =
     return wh.read("raw_posts")
 
 
+def undo_load_run(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """The history without one load run (by default that of the newest version); the snapshot, raw posts and stage are taken back with it."""
+    t = Tables(spark, data_dir)
+    run_id = run_id if run_id is not None else merge.latest_loaded_run(t.post_history)
+    history, lost = merge.undo_history(t.post_history, run_id)
+    tables = {
+        "post_history": history,
+        "post_snapshot": merge.realign_snapshot(t.post_snapshot, history, lost),
+        "raw_posts": merge.rollback_ingest_run(t.raw_posts, run_id) if run_id is not None else t.raw_posts,
+        "stage_posts": t.stage_posts.filter(~F.col("load_run_id").eqNullSafe(F.lit(run_id))),
+    }
+    return write_tables(fresh_dir(spark, "undo"), tables)["post_history"]
+
+
 def stage_append(spark: SparkSession, data_dir: str, run_id: str | None = None, at_ms: int | None = None) -> DataFrame:
     """The stage after appending a run's enriched batch; a run already staged is an error."""
     t = Tables(spark, data_dir)

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import audit, changes, reconcile, schema
+from tidemark.operators import audit, changes, reconcile, repair, schema
 from tidemark.operators.runs import count_incomplete
 from tidemark.plans import params
 from tidemark.plans.common import Tables, seeded_warehouse
@@ -56,6 +56,22 @@ def reconcile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.reconcile_tables({"raw_posts": (t.raw_posts, t.replica_posts)})
 
 
+def repair_replica(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row in which replica_posts departs from raw_posts; the mended copy is written beside this report."""
+    t = Tables(spark, data_dir)
+    folder = fresh_dir(spark, "repair")
+    differing = write_tables(folder, {"differing_rows": repair.differing_rows(t.raw_posts, t.replica_posts)})["differing_rows"]
+    write_tables(folder, {"replica_posts": repair.mended_copy(t.raw_posts, t.replica_posts, differing)})
+    return differing
+
+
+def migrate_schema(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """Bring the tables of an old database to the present schema, write them, and report the steps and what each holds."""
+    migrated = schema.migrated_tables(spark, tables)
+    stored = write_tables(fresh_dir(spark, "migrated"), {name: df for name, (_, df) in migrated.items()})
+    return schema.migration_report({name: (steps, stored[name]) for name, (steps, _) in migrated.items()})
+
+
 def _counter_maxima(t: Tables, counters: DataFrame) -> DataFrame:
     """Largest stored value of each counted column (the counter list is metadata, a few rows)."""
     named = counters.select("table_name", "column_name").distinct().collect()
