@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-from tidemark.plans.store import Warehouse
+from tidemark.plans.database import Database
 from tidemark.schemas import STORED_COLUMNS, struct_of
 
 PAYLOAD_DDL = "body_id bigint, run_id string, dataset string, page int, url string, http_status int, fetched_at timestamp, body string"
@@ -43,15 +43,15 @@ def payload_rows(run: str, start: dt.datetime, pages: dict[str, object], first_i
     return rows
 
 
-def empty_warehouse(spark: SparkSession, scratch: str, payloads: list[tuple]) -> Warehouse:
-    """A warehouse whose stored tables are empty and whose fetched pages are ``payloads``."""
+def empty_database(spark: SparkSession, scratch: str, payloads: list[tuple]) -> Database:
+    """A database whose stored tables are empty and whose fetched pages are ``payloads``."""
     root = f"{scratch}/wh-{uuid.uuid4().hex[:8]}"
     seed = {}
     for name in STORED_COLUMNS:
         path = f"{root}/seed/{name}"
         spark.createDataFrame([], struct_of(name)).write.parquet(path)
-        seed[name] = [path]
+        seed[name] = path
     path = f"{root}/seed/api_payloads"
     spark.createDataFrame(payloads, PAYLOAD_DDL).write.parquet(path)
-    seed["api_payloads"] = [path]
-    return Warehouse(spark, root, seed=seed)
+    seed["api_payloads"] = path
+    return Database(spark, f"{root}/written", seed)

@@ -15,9 +15,8 @@ from tidemark.operators.changes import apply_changes, compact_changes, merge_cha
 from tidemark.operators.merge import assign_surrogate_ids
 from tidemark.operators.reconcile import id_high_water_mark
 from tidemark.plans.migration import region_migration
-from tidemark.plans.store import Warehouse
 from tidemark.sources.tables import REPLICATED_TABLES
-from tidemark.streaming.changes import CHANGE_SCHEMA, run_apply_stream, run_count_stream
+from tidemark.streaming.changes import CHANGE_SCHEMA, latest_counts, run_count_stream
 
 POSTS = "id bigint, user_id bigint, title string, body string, ingested_run_id string, ingested_at_epoch_ms bigint"
 T0 = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
@@ -85,36 +84,13 @@ def _deliver(spark, rows, folder):
     spark.createDataFrame(rows, CHANGE_SCHEMA).coalesce(1).write.parquet(folder)
 
 
-def test_stream_equals_batch_whatever_the_arrivals(spark):
-    rnd = random.Random(7)
-    feed = list(FEED) + [change(30 + i, rnd.choice(["insert", "update", "delete"]), rnd.randint(1, 8), _row(f"v{i}")) for i in range(40)]
-    feed.append(change(25, "truncate", None))
-    expected = _apply(spark, feed)
-    root = tempfile.mkdtemp(prefix="stream-")
-    arrivals = list(feed) + rnd.sample(feed, 10)
-    rnd.shuffle(arrivals)
-    wh = Warehouse(spark, f"{root}/state")
-    base = _target(spark)
-    for i in range(0, len(arrivals), 17):
-        _deliver(spark, arrivals[i : i + 17], f"{root}/in/a{i:03d}")
-        if i == 17:
-            # A stop after the second arrival: the resumed job reads its state back from disk.
-            run_apply_stream(spark, f"{root}/in", base, "raw_posts", wh, f"{root}/ck")
-            wh = Warehouse.open(spark, wh.root)
-    run_apply_stream(spark, f"{root}/in", base, "raw_posts", wh, f"{root}/ck")
-    got = {r["id"]: (r["user_id"], r["title"]) for r in wh.read("target").collect()}
-    assert got == expected
-
-
 def test_stream_counts_ignore_repeats(spark):
     root = tempfile.mkdtemp(prefix="counts-")
-    wh = Warehouse(spark, f"{root}/state")
     _deliver(spark, FEED[:4], f"{root}/in/a0")
-    run_count_stream(spark, f"{root}/in", wh, f"{root}/ck")
-    wh = Warehouse.open(spark, wh.root)
+    run_count_stream(spark, f"{root}/in", f"{root}/counts", f"{root}/ck")
     _deliver(spark, FEED[2:], f"{root}/in/a1")
-    run_count_stream(spark, f"{root}/in", wh, f"{root}/ck")
-    got = {(r["table_name"], r["op"]): (r["changes"], r["last_seq"]) for r in wh.read("change_counts").collect()}
+    run_count_stream(spark, f"{root}/in", f"{root}/counts", f"{root}/ck")
+    got = {(r["table_name"], r["op"]): (r["changes"], r["last_seq"]) for r in latest_counts(spark, f"{root}/counts").collect()}
     assert got == {
         ("raw_posts", "update"): (2, 16),
         ("raw_posts", "insert"): (2, 13),

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import comment, empty_warehouse, payload_rows, post, run_id, user
+from tests.builders import comment, empty_database, payload_rows, post, run_id, user
 from tidemark.plans import load
 
 H1 = "6f1897f6fcbc707a6b13f1c060fd54d9ed7d7eb9f12937ce21757580cfa50890"
@@ -43,7 +43,7 @@ def scenario(spark):
     rows = []
     for i, pages in enumerate(_runs()):
         rows += payload_rows(run_id(i + 1), START + dt.timedelta(days=i), pages, first_id=10 * i + 1)
-    wh = empty_warehouse(spark, scratch, rows)
+    wh = empty_database(spark, scratch, rows)
     results = []
     for i in range(4):
         at_ms = int((START + dt.timedelta(days=i, hours=1)).timestamp() * 1000)
@@ -98,7 +98,7 @@ def test_final_state(scenario):
 def test_bad_page_fails_before_raw_tables_change(spark):
     scratch = tempfile.mkdtemp(prefix="bad-page-")
     pages = {"posts": [{"userId": 1, "id": 1, "body": "no title"}], "users": [user(1, "Ann", "ann@example.test")], "comments": [comment(1, 1)]}
-    wh = empty_warehouse(spark, scratch, payload_rows(run_id(7), START, pages, 1))
+    wh = empty_database(spark, scratch, payload_rows(run_id(7), START, pages, 1))
     result = load.incremental_run(wh, run_id(7), 1_000)
     assert result.status == "FAILED"
     assert result.message.startswith("PayloadError: ")
@@ -111,7 +111,7 @@ def test_bad_page_fails_before_raw_tables_change(spark):
 def test_stage_rule_fails_after_raw_tables_advance(spark):
     scratch = tempfile.mkdtemp(prefix="long-title-")
     pages = {"posts": [post(1, 1, "x" * 300)], "users": [user(1, "Ann", "ann@example.test")], "comments": [comment(1, 1)]}
-    wh = empty_warehouse(spark, scratch, payload_rows(run_id(8), START, pages, 1))
+    wh = empty_database(spark, scratch, payload_rows(run_id(8), START, pages, 1))
     result = load.incremental_run(wh, run_id(8), 1_000)
     assert result.status == "FAILED"
     assert result.message.startswith("StageRuleError: ")
@@ -123,7 +123,7 @@ def test_stage_rule_fails_after_raw_tables_advance(spark):
 def test_restart_replaces_started_row(spark):
     scratch = tempfile.mkdtemp(prefix="restart-")
     pages = {"posts": [post(1, 1)], "users": [user(1, "Ann", "ann@example.test")], "comments": [comment(1, 1)]}
-    wh = empty_warehouse(spark, scratch, payload_rows(run_id(9), START, pages, 1))
+    wh = empty_database(spark, scratch, payload_rows(run_id(9), START, pages, 1))
     load.log_run(wh, run_id(9), "STARTED", 1_000)
     load.log_run(wh, run_id(9), "STARTED", 2_000)
     rows = wh.read("run_log").collect()
@@ -133,7 +133,7 @@ def test_restart_replaces_started_row(spark):
 def test_stage_twice_is_an_error(spark):
     scratch = tempfile.mkdtemp(prefix="twice-")
     pages = {"posts": [post(1, 1)], "users": [user(1, "Ann", "ann@example.test")], "comments": [comment(1, 1)]}
-    wh = empty_warehouse(spark, scratch, payload_rows(run_id(10), START, pages, 1))
+    wh = empty_database(spark, scratch, payload_rows(run_id(10), START, pages, 1))
     load.ingest_run(wh, run_id(10), 1_000)
     load.append_stage(wh, load.stage_batch(wh, run_id(10), 1_000), run_id(10))
     with pytest.raises(load.AlreadyStagedError):
@@ -141,16 +141,35 @@ def test_stage_twice_is_an_error(spark):
     assert wh.read("stage_posts").count() == 1
 
 
-def test_purges_drop_run_folders(scenario):
-    wh, _ = scenario
-    labeled = [f for f in wh.tables["stage_posts"] if "-run=" in f]
-    assert len(labeled) == 1 and f"-run={run_id(4)}-" in labeled[0]
+def test_a_small_batch_leaves_stored_files_alone(scenario):
+    db, _ = scenario
+    # Every write holds only what it adds or changes: the second run, with the first one's pages, wrote no post and no version.
+    sizes = db.spark.read.parquet(f"{db.root}/post_history").groupBy("write").count().collect()
+    assert sum(r["count"] for r in sizes) == 8 + 4 and db.read("post_history").count() == 8
+    assert db.read("raw_posts").inputFiles() != [] and len({w.write for w in db.finished}) == len(db.finished)
+
+
+def test_refresh_reports_what_changed(spark):
+    r1, _, r3, _ = _runs()
+    pages = [r1, r3, r3]
+    rows = [row for i, p in enumerate(pages) for row in payload_rows(run_id(i + 1), START + dt.timedelta(days=i), p, first_id=10 * i + 1)]
+    db = empty_database(spark, tempfile.mkdtemp(prefix="refresh-"), rows)
+    results = [load.incremental_run(db, run_id(i + 1), 1_000 * (i + 1), refresh=True) for i in range(3)]
+    changes = [{r.post_id: (r.action, r.old_hash is None, r.changed) for r in load.refresh_changes(spark, result).collect()} for result in results]
+    assert changes[0] == {p: ("inserted", True, []) for p in (1, 2, 3)}
+    # The edited title of post 2 arrives; its author's new address and a new comment reach the others.
+    assert changes[1] == {1: ("overwritten", False, ["comment_count"]), 2: ("overwritten", False, ["title"]), 3: ("overwritten", False, ["user_email"]), 5: ("inserted", True, [])}
+    assert changes[2] == {} and results[2].status == "SUCCESS"
+    post2 = db.read("raw_posts").filter("id = 2").collect()
+    assert [(r.title, r.ingested_run_id) for r in post2] == [("t2 edited", run_id(3))]
+    failed = load.incremental_run(db, run_id(9), 9_000, refresh=True)
+    assert load.refresh_changes(spark, failed).count() == 0 or failed.status == "SUCCESS"
 
 
 @pytest.mark.parametrize("step", ["purge_stage", "stage_batch", "merge_run"])
 def test_any_error_is_logged_and_reaches_the_caller(spark, monkeypatch, step):
     good = {"posts": [post(1, 1)], "users": [user(1, "Ann", "ann@example.test")], "comments": [comment(1, 1)]}
-    wh = empty_warehouse(spark, tempfile.mkdtemp(prefix="fault-"), payload_rows(run_id(1), START, good, 1))
+    wh = empty_database(spark, tempfile.mkdtemp(prefix="fault-"), payload_rows(run_id(1), START, good, 1))
 
     def fail(*args, **kwargs):
         raise ValueError("no space")
@@ -165,7 +184,7 @@ def test_any_error_is_logged_and_reaches_the_caller(spark, monkeypatch, step):
 def test_a_record_with_an_object_for_text_is_never_lost(spark):
     posts = [post(1, 1), post(2, 1) | {"title": {"a": 1}}]
     pages = {"posts": posts, "users": [user(1, "Ann", "ann@example.test")], "comments": [comment(1, 1)]}
-    wh = empty_warehouse(spark, tempfile.mkdtemp(prefix="object-"), payload_rows(run_id(1), START, pages, 1))
+    wh = empty_database(spark, tempfile.mkdtemp(prefix="object-"), payload_rows(run_id(1), START, pages, 1))
     with pytest.raises(load.LoadError):
         load.ingest_run(wh, run_id(1), 1_000)
     counts = {r["dataset"]: r for r in load.ingest_quarantined(wh, run_id(1), 1_000).collect()}

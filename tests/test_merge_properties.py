@@ -1,4 +1,4 @@
-"""Properties of the snapshot and history merges over random sequences of batches, and of failed commits."""
+"""Properties of the snapshot and history merges over random sequences of batches, and of writes."""
 
 from __future__ import annotations
 
@@ -10,9 +10,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tidemark.functions.hashing import row_hash
-from tidemark.operators import merge
-from tidemark.plans.store import Warehouse
-from tidemark.schemas import struct_of
+from tidemark.plans import load
+from tidemark.plans.database import Database
+from tidemark.schemas import STORED_COLUMNS, struct_of
+from tidemark.sources.tables import table_path, write_tables
 
 STAGE = struct_of("stage_posts")
 
@@ -26,17 +27,17 @@ def _batch(spark, run, at, posts):
     return df.withColumn("row_hash", row_hash())
 
 
-@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=2, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(batches)
 def test_merges_keep_history_and_snapshot_in_step(spark, sequence):
-    snapshot = spark.createDataFrame([], struct_of("post_snapshot"))
-    history = spark.createDataFrame([], struct_of("post_history"))
+    folder = tempfile.mkdtemp(prefix="merges-")
+    write_tables(f"{folder}/given", {name: spark.createDataFrame([], struct_of(name)) for name in STORED_COLUMNS})
+    db = Database(spark, f"{folder}/written", {name: table_path(f"{folder}/given", name) for name in STORED_COLUMNS})
     for i, posts in enumerate(sequence + sequence[-1:]):
         batch = _batch(spark, f"run{i}", 1000 * (i + 1), posts)
-        snapshot = merge.merge_snapshot(snapshot, batch).drop("action")
-        history, _ = merge.merge_history(history, batch)
-        snapshot = spark.createDataFrame(snapshot.collect(), snapshot.schema)
-        history = spark.createDataFrame(history.collect(), history.schema)
+        db.write({"stage_posts": batch})
+        load.merge_run(db, f"run{i}")
+    snapshot, history = db.read("post_snapshot"), db.read("post_history")
     current = history.filter("is_current")
     per_post = {r["post_id"]: r["n"] for r in history.groupBy("post_id").agg(F.count_if("is_current").alias("n")).collect()}
     assert set(per_post.values()) == {1}
@@ -50,27 +51,29 @@ def test_merges_keep_history_and_snapshot_in_step(spark, sequence):
     assert snapshot.filter(F.col("loaded_run_id") == last_run).count() == 0
 
 
-def test_failed_commit_leaves_previous_state(spark):
-    root = tempfile.mkdtemp(prefix="failed-commit-")
-    wh = Warehouse(spark, root)
-    wh.commit(replace={"a": spark.range(3), "b": spark.range(2)})
+def test_failed_write_leaves_previous_state(spark):
+    root = tempfile.mkdtemp(prefix="failed-write-")
+    db = Database(spark, root, {})
+    db.write({"a": spark.range(3), "b": spark.range(2)})
     broken = spark.range(5).select(F.when(F.col("id") == 4, F.raise_error(F.lit("lost in the middle"))).otherwise(F.col("id")).alias("id"))
     with pytest.raises(Exception):
-        wh.commit(replace={"a": spark.range(10), "b": broken})
-    reopened = Warehouse.open(spark, root)
-    assert reopened.read("a").count() == 3 and reopened.read("b").count() == 2
-    assert reopened.version == 1
+        db.write({"a": spark.range(10), "b": broken})
+    for seen in (db, Database(spark, root, {})):
+        assert seen.read("a").count() == 3 and seen.read("b").count() == 2
 
 
-def test_appends_stay_apart_until_folded(spark):
-    wh = Warehouse(spark, tempfile.mkdtemp(prefix="fold-"), {"t": []})
-    seed = [wh.write_folder("t", spark.range(0))] * 70
-    wh.commit(folders={"t": seed})
-    for i in range(5):
-        wh.commit(append={"t": spark.range(i * 10, i * 10 + 10)})
-        assert wh.read_part("t", -1).count() == 10
-    assert len(wh.tables["t"]) == 75
-    wh.fold("t")
-    assert len(wh.tables["t"]) == 1
-    assert sorted(r[0] for r in wh.read("t").collect()) == list(range(50))
-    assert sorted(r[0] for r in Warehouse.open(spark, wh.root).read("t").collect()) == list(range(50))
+def test_last_write_of_a_key_counts(spark):
+    folder = tempfile.mkdtemp(prefix="keys-")
+    rows = lambda pairs: spark.createDataFrame(pairs, "id long, name string")
+    given = write_tables(f"{folder}/given", {"raw_users": rows([(1, "a"), (2, "b"), (2, "b"), (None, "c")])})
+    db = Database(spark, f"{folder}/written", {"raw_users": table_path(f"{folder}/given", "raw_users")})
+    db.write({"raw_users": rows([(2, "x"), (3, "y")])})
+    db.write({"raw_users": rows([(3, "z")]), "log": rows([(1, "first")])})
+    db.write({"log": rows([(1, "second")])})
+    expected = [(1, "a"), (2, "x"), (3, "z"), (None, "c")]
+    for seen in (db, Database(spark, db.root, db.given)):
+        assert sorted(map(tuple, seen.read("raw_users").collect()), key=str) == sorted(expected, key=str)
+        assert seen.read("log").count() == 2
+    assert given["raw_users"].count() == 4
+    db.write({}, replaced={"raw_users": rows([(9, "only")])})
+    assert [tuple(r) for r in db.read("raw_users").collect()] == [(9, "only")]

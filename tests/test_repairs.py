@@ -6,8 +6,11 @@ import random
 from collections import Counter
 
 from tidemark.operators import merge, reconcile, repair, schema
-from tidemark.plans import loading, migration
+from tidemark.plans import load, loading, migration
+from tidemark.plans.database import Database
 from tidemark.schemas import STORED_COLUMNS, struct_of
+from tidemark.session import fresh_dir
+from tidemark.sources.tables import table_path, write_tables
 
 POSTS = "id bigint, user_id bigint, title string, body string"
 
@@ -87,14 +90,18 @@ def test_undo_takes_back_stored_runs(spark, small_dir):
 
 def test_undo_after_a_merge_gives_back_the_history(spark):
     pick = random.Random(6)
-    version = lambda i, post, run, at, value: (i, post, 1, "n", "e", value, "b", 0, value, run, at, True)
-    history = spark.createDataFrame([version(i, i, "old", 5, f"v{i}") for i in range(1, 40)], struct_of("post_history"))
-    staged = [(p, 1, "n", "e", f"v{p + pick.randint(0, 1)}", "b", 0, "", "new", 9) for p in range(20, 60)]
-    batch = spark.createDataFrame([(*r[:7], r[4], *r[8:]) for r in staged], struct_of("stage_posts"))
-    merged, appended = merge.merge_history(history, batch)
-    assert appended.count() > 20
-    back, _ = merge.undo_history(merged, "new")
-    assert sorted(_rows(back)) == sorted(_rows(history))
+    version = lambda i: (i, i, 1, "n", "e", f"v{i}", "b", 0, f"v{i}", "old", 5, True)
+    tables = {name: spark.createDataFrame([], struct_of(name)) for name in STORED_COLUMNS}
+    tables["post_history"] = spark.createDataFrame([version(i) for i in range(1, 40)], struct_of("post_history"))
+    staged = [(p, 1, "n", "e", title, "b", 0, title, "new", 9) for p in range(20, 60) for title in [f"v{p + pick.randint(0, 1)}"]]
+    tables["stage_posts"] = spark.createDataFrame(staged, struct_of("stage_posts"))
+    folder = fresh_dir(spark, "undo")
+    write_tables(folder, tables)
+    db = Database(spark, f"{folder}/written", {name: table_path(folder, name) for name in tables})
+    counts, _ = load.merge_run(db, "new")
+    assert counts["history_inserted"] > 20 and counts["history_closed"] > 0
+    back, _ = merge.undo_history(db.read("post_history"), "new")
+    assert sorted(_rows(back)) == sorted(_rows(tables["post_history"]))
 
 
 def test_old_schema_is_migrated_once(spark):

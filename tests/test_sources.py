@@ -51,7 +51,7 @@ def test_rest_source_lands_each_url_once(spark):
 
 
 def test_fetched_pages_land_and_load(spark):
-    from tests.builders import comment, empty_warehouse, post, run_id, user
+    from tests.builders import comment, empty_database, post, run_id, user
     from tidemark.plans import load
 
     folder = tempfile.mkdtemp(prefix="fetch-")
@@ -61,7 +61,7 @@ def test_fetched_pages_land_and_load(spark):
         with open(path, "w", encoding="utf-8") as out:
             json.dump(body, out)
         urls[name] = "file://" + path
-    wh = empty_warehouse(spark, folder, [])
+    wh = empty_database(spark, folder, [])
     assert load.land_fetch(wh, run_id(3), urls) == 3
     assert sorted(r["body_id"] for r in wh.read("api_payloads").collect()) == [1, 2, 3]
     result = load.incremental_run(wh, run_id(3), 1_000)

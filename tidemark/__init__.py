@@ -6,7 +6,7 @@ current snapshot and a versioned history, audits runs, applies change feeds in
 batch or with Structured Streaming, and reconciles copies of tables.
 
 Every operator is a function from DataFrames to DataFrames; jobs that write
-go through :class:`tidemark.plans.store.Warehouse`.
+go through :class:`tidemark.plans.database.Database`.
 """
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]

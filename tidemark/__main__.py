@@ -25,47 +25,41 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import audit, reconcile, runs
 from tidemark.plans import load
-from tidemark.plans.common import SEEDED_TABLES
-from tidemark.plans.store import Warehouse
+from tidemark.plans.common import opened_database
 from tidemark.session import build_session
-from tidemark.sources.tables import REPLICATED_TABLES, table_paths
-
-
-def _warehouse(spark, args) -> Warehouse:
-    wh = Warehouse.open(spark, args.warehouse, seed=table_paths(args.tables, SEEDED_TABLES))
-    return wh
+from tidemark.sources.tables import REPLICATED_TABLES
 
 
 def _load(spark, args) -> int:
-    wh = _warehouse(spark, args)
+    db = opened_database(spark, args.tables, args.warehouse)
     at_ms = args.at_ms if args.at_ms is not None else int(time.time() * 1000)
     if args.url:
         urls = dict(item.split("=", 1) for item in args.url)
-        load.land_fetch(wh, args.run_id, urls, token=os.environ.get(args.token_env) if args.token_env else None, timeout=args.timeout)
-    result = load.incremental_run(wh, args.run_id, at_ms)
+        load.land_fetch(db, args.run_id, urls, token=os.environ.get(args.token_env) if args.token_env else None, timeout=args.timeout)
+    result = load.incremental_run(db, args.run_id, at_ms)
     print(json.dumps({"run_id": result.run_id, "status": result.status, **result.counts, "message": result.message}))
     return 0 if result.status == "SUCCESS" else 1
 
 
 def _stage(spark, args) -> int:
-    wh = _warehouse(spark, args)
+    db = opened_database(spark, args.tables, args.warehouse)
     at_ms = args.at_ms if args.at_ms is not None else int(time.time() * 1000)
-    n = load.append_stage(wh, load.stage_batch(wh, args.run_id, at_ms), args.run_id)
+    n = load.append_stage(db, load.stage_batch(db, args.run_id, at_ms), args.run_id)
     print(json.dumps({"run_id": args.run_id, "staged": n}))
     return 0
 
 
 def _validate(spark, args) -> int:
-    wh = _warehouse(spark, args)
-    hist = wh.read("post_history")
+    db = opened_database(spark, args.tables, args.warehouse)
+    hist = db.read("post_history")
     report = audit.one_row(
         [
-            ("snapshot_rows", wh.read("post_snapshot").agg(F.count("*"))),
+            ("snapshot_rows", db.read("post_snapshot").agg(F.count("*"))),
             ("history_rows", hist.agg(F.count("*"))),
             ("current_history_rows", hist.agg(F.count_if("is_current"))),
-            ("stage_rows", wh.read("stage_posts").agg(F.count("*"))),
+            ("stage_rows", db.read("stage_posts").agg(F.count("*"))),
             ("bad_current_posts", audit.bad_current_posts(hist)),
-            ("incomplete_runs", runs.count_incomplete(wh.read("run_log"))),
+            ("incomplete_runs", runs.count_incomplete(db.read("run_log"))),
         ]
     ).first()
     print(json.dumps(report.asDict()))
@@ -92,7 +86,7 @@ def main(argv: list[str] | None = None) -> int:
     for name in ("load", "stage", "validate"):
         p = sub.add_parser(name)
         p.add_argument("--tables", required=True, help="folder of <table>.parquet files the warehouse starts from")
-        p.add_argument("--warehouse", required=True, help="folder holding the warehouse's versions and commits")
+        p.add_argument("--warehouse", required=True, help="folder holding what the loads have written")
         if name != "validate":
             p.add_argument("--run-id", required=True)
             p.add_argument("--at-ms", type=int, help="run time in epoch milliseconds (default: now)")

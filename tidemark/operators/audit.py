@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.merge import merge_snapshot, new_version_rows, changed_current_rows
+from tidemark.operators.merge import new_version_rows, changed_current_rows
 
 
 def one_row(measures: list[tuple[str, DataFrame]]) -> DataFrame:
@@ -73,13 +73,13 @@ def load_metrics(snapshot: DataFrame, history: DataFrame, batch: DataFrame) -> D
 
     All six rows are present, zeros included.
     """
-    snap = merge_snapshot(snapshot, batch).filter(F.col("action") != "kept")
+    stored = snapshot.select("post_id", F.col("row_hash").alias("_old"), F.lit(True).alias("_stored"))
+    same = F.col("row_hash").eqNullSafe(F.col("_old"))
+    actions = {"insert": F.col("_stored").isNull(), "update": F.col("_stored").isNotNull() & ~same, "unchanged": F.col("_stored").isNotNull() & same}
     cur = history.filter("is_current").select("post_id", "row_hash").distinct()
-    # One pass over the merged snapshot gives all three snapshot counts.
-    snap_counts = snap.agg(
-        F.explode(
-            F.array(*[F.struct(F.lit(a).alias("action"), F.count_if(F.col("action") == a).alias("n")) for a in ("insert", "update", "unchanged")])
-        ).alias("m")
+    # One pass over the batch gives all three snapshot counts.
+    snap_counts = batch.join(stored, "post_id", "left").agg(
+        F.explode(F.array(*(F.struct(F.lit(a).alias("action"), F.count_if(is_so).alias("n")) for a, is_so in actions.items()))).alias("m")
     ).select(F.lit("post_snapshot").alias("target"), "m.action", F.col("m.n").cast("bigint").alias("n_rows"))
     measures = [
         ("post_history", "insert", new_version_rows(history, batch).agg(F.count("*"))),

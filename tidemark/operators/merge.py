@@ -49,30 +49,22 @@ def upsert_overwrite(target: DataFrame, batch: DataFrame, key: str = "id") -> Da
     return kept.unionByName(batch.select(*target.columns))
 
 
-def merge_snapshot(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
-    """The new snapshot and, per row, the merge ``action``: insert, update, unchanged or kept.
+def snapshot_changes(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
+    """The snapshot rows that merging one run's distinct staged rows inserts or overwrites.
 
-    ``batch`` is one run's distinct staged rows. A stored row is overwritten
-    when its hash differs null-safely from the staged one.
+    A stored row is overwritten when its hash differs null-safely from the staged one. Besides the
+    snapshot's columns: ``action`` (inserted, overwritten), ``old_hash``, and ``changed``, the business
+    columns whose value changes (none for inserted rows, or where only the hash was stale).
     """
-    s = snapshot.alias("s")
-    b = batch.alias("b")
-    joined = s.join(b, F.col("s.post_id") == F.col("b.post_id"), "full_outer")
-    in_snap = F.col("s.post_id").isNotNull()
-    in_batch = F.col("b.post_id").isNotNull()
-    same = F.col("s.row_hash").eqNullSafe(F.col("b.row_hash"))
-    action = (
-        F.when(~in_snap, F.lit("insert"))
-        .when(~in_batch, F.lit("kept"))
-        .when(same, F.lit("unchanged"))
-        .otherwise(F.lit("update"))
+    stored = snapshot.select(F.col("post_id").alias("_post"), F.struct(*BUSINESS_COLUMNS, "row_hash").alias("_old"))
+    met = batch.join(stored, batch["post_id"] == F.col("_post"), "left")
+    is_new = F.col("_post").isNull()
+    names = F.array_compact(F.array(*(F.when(~F.col(c).eqNullSafe(F.col(f"_old.{c}")), F.lit(c)) for c in BUSINESS_COLUMNS if c != "post_id")))
+    return met.filter(is_new | ~F.col("row_hash").eqNullSafe(F.col("_old.row_hash"))).select(
+        *BUSINESS_COLUMNS, F.col("load_run_id").alias("loaded_run_id"), F.col("load_at_epoch_ms").alias("loaded_at_epoch_ms"), "row_hash",
+        F.when(is_new, "inserted").otherwise("overwritten").alias("action"), F.col("_old.row_hash").alias("old_hash"),
+        F.when(is_new, F.array().cast("array<string>")).otherwise(names).alias("changed"),
     )
-    take_batch = action.isin("insert", "update")
-    batch_side = {c: F.col(f"b.{c}") for c in BUSINESS_COLUMNS + ("row_hash",)}
-    batch_side["loaded_run_id"] = F.col("b.load_run_id")
-    batch_side["loaded_at_epoch_ms"] = F.col("b.load_at_epoch_ms")
-    out = [F.when(take_batch, batch_side[c]).otherwise(F.col(f"s.{c}")).alias(c) for c in SNAPSHOT_COLUMNS]
-    return joined.select(*out, action.alias("action"))
 
 
 def current_versions(history: DataFrame) -> DataFrame:
@@ -89,6 +81,16 @@ def changed_current_rows(history: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
+def closed_versions(history: DataFrame, batch: DataFrame) -> DataFrame:
+    """The history rows that a merge closes, closed, and marked ``_closed``; rows that repeat their ids come along unmarked."""
+    staged = batch.select("post_id", F.col("row_hash").alias("_staged"), F.lit(True).alias("_in_batch"))
+    ids = changed_current_rows(history, batch).select("id").distinct()
+    met = history.join(ids, "id", "left_semi").join(staged, "post_id", "left")
+    closes = F.col("is_current") & F.col("_in_batch").isNotNull() & ~F.col("row_hash").eqNullSafe(F.col("_staged"))
+    met = met.withColumn("_closed", F.coalesce(closes, F.lit(False)))
+    return met.withColumn("is_current", F.col("is_current") & ~F.col("_closed")).select(*HISTORY_COLUMNS, "_closed")
+
+
 def new_version_rows(history: DataFrame, batch: DataFrame) -> DataFrame:
     """Staged rows with no current history row of the same post and hash."""
     cur = current_versions(history).select(F.col("post_id").alias("_p"), F.col("row_hash").alias("_h"))
@@ -149,52 +151,12 @@ def history_high_water(history: DataFrame) -> int:
     return int(history.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
 
 
-def merge_current(current: DataFrame, batch: DataFrame, high_water: int) -> DataFrame:
-    """The current history rows after a merge, each marked in ``_merge``.
-
-    ``current`` holds only current versions. Rows whose post is in the batch
-    with another hash come out closed (``is_current`` false, ``_merge``
-    'closed'); staged rows without a current row of the same hash come out as
-    new current versions with ids above ``high_water`` (``_merge``
-    'appended'); other rows are unchanged (``_merge`` NULL). Closed versions
-    of earlier merges are not needed: they never change.
-    """
-    staged = batch.select("post_id", F.col("row_hash").alias("_b_hash"), F.lit(True).alias("_in_batch"))
-    flagged = current.join(staged, "post_id", "left")
-    close = F.coalesce(F.col("_in_batch"), F.lit(False)) & ~F.col("row_hash").eqNullSafe(F.col("_b_hash"))
-    still = flagged.select(
-        *[(~close).alias(c) if c == "is_current" else F.col(c) for c in HISTORY_COLUMNS],
-        F.when(close, F.lit("closed")).alias("_merge"),
-    )
-    fresh = new_version_rows(current, batch)
-    appended = assign_surrogate_ids(fresh, high_water).select(
+def appended_versions(rows: DataFrame, high_water: int) -> DataFrame:
+    """Staged rows as new current versions, with ids above ``high_water``. ``rows`` is read three times, so it should be stored."""
+    return assign_surrogate_ids(rows, high_water).select(
         "id", *BUSINESS_COLUMNS, "row_hash",
-        F.col("load_run_id").alias("valid_from_run_id"),
-        F.col("load_at_epoch_ms").alias("valid_from_epoch_ms"),
-        F.lit(True).alias("is_current"),
-        F.lit("appended").alias("_merge"),
+        F.col("load_run_id").alias("valid_from_run_id"), F.col("load_at_epoch_ms").alias("valid_from_epoch_ms"), F.lit(True).alias("is_current"),
     )
-    return still.unionByName(appended)
-
-
-def merge_history(
-    history: DataFrame, batch: DataFrame, high_water: int | None = None, mark: bool = False
-) -> tuple[DataFrame, DataFrame]:
-    """The new history and the appended rows.
-
-    Current rows whose post is in the batch with another hash are closed;
-    staged rows without a current row of the same hash become new current
-    versions with fresh ids. Closed rows never enter the join; only current
-    rows meet the batch keys. Returns ``(new_history, appended)``. With
-    ``mark``, the new history carries ``_merge``: 'closed' or 'appended' on
-    the rows this merge changed, for counting while it is written.
-    """
-    hw = history_high_water(history) if high_water is None else high_water
-    merged = merge_current(current_versions(history), batch, hw)
-    closed_before = history.filter(~F.col("is_current")).select(*HISTORY_COLUMNS, F.lit(None).cast("string").alias("_merge"))
-    out = closed_before.unionByName(merged)
-    appended = merged.filter(F.col("_merge") == "appended").select(*HISTORY_COLUMNS)
-    return (out if mark else out.drop("_merge")), appended
 
 
 def stage_batch(stage: DataFrame, run_id: str) -> DataFrame:

@@ -1,14 +1,14 @@
-"""Shared pieces of the jobs: table access and a fresh warehouse seeded from a folder."""
+"""Shared pieces of the jobs: the tables of a folder, to read and to load into."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans.store import Warehouse
-from tidemark.session import fresh_dir, shared_dir
-from tidemark.sources.tables import BUSINESS_TABLES, read_table, table_paths
+from tidemark.plans.database import Database
+from tidemark.session import fresh_dir
+from tidemark.sources.tables import BUSINESS_TABLES, read_table, table_path
 
-SEEDED_TABLES = BUSINESS_TABLES + ("api_payloads", "replica_posts")
+LOADED_TABLES = BUSINESS_TABLES + ("api_payloads", "replica_posts")
 
 
 class Tables:
@@ -30,7 +30,6 @@ class Tables:
         return {n: getattr(self, n) for n in names}
 
 
-def seeded_warehouse(spark: SparkSession, data_dir: str, label: str = "warehouse") -> Warehouse:
-    """A new warehouse in the shared folder whose first state is the folder's tables (not copied)."""
-    shared_dir(spark)
-    return Warehouse(spark, fresh_dir(spark, label), seed=table_paths(data_dir, SEEDED_TABLES))
+def opened_database(spark: SparkSession, data_dir: str, root: str | None = None) -> Database:
+    """The folder's tables with the writes kept in ``root``, by default a new folder; the given tables are only read."""
+    return Database(spark, root or fresh_dir(spark, "database"), {name: table_path(data_dir, name) for name in LOADED_TABLES})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import ingest, merge
 from tidemark.plans import load, params
-from tidemark.plans.common import Tables, seeded_warehouse
+from tidemark.plans.common import Tables, opened_database
 from tidemark.sources import payloads as pl
 
 
@@ -92,32 +92,32 @@ def insert_if_absent(spark: SparkSession, data_dir: str, run_id: str | None = No
     """The new raw posts after inserting a fetch run's unseen post ids (first record wins)."""
     t = Tables(spark, data_dir)
     run_id, at_ms = _run_and_time(t, run_id, at_ms)
-    wh = seeded_warehouse(spark, data_dir, "insert-if-absent")
+    db = opened_database(spark, data_dir)
     records = pl.payload_records(load.run_pages(t.api_payloads, run_id))
     posts = load.winning_rows(load.valid_rows(ingest.analyze(records, ingest.POSTS), "posts"), "posts")
-    new_rows = ingest.stamp_lineage(merge.insert_if_absent(wh.read("raw_posts"), posts), run_id, at_ms)
-    wh.commit(append={"raw_posts": new_rows}, tag=f"raw:{run_id}")
-    return wh.read("raw_posts")
+    new_rows = ingest.stamp_lineage(merge.insert_if_absent(db.read("raw_posts"), posts), run_id, at_ms)
+    db.write({"raw_posts": new_rows})
+    return db.read("raw_posts")
 
 
 def upsert_overwrite(spark: SparkSession, data_dir: str, run_id: str | None = None, at_ms: int | None = None) -> DataFrame:
     """The new raw comments after overwriting them on key with a fetch run's records (last wins)."""
     t = Tables(spark, data_dir)
     run_id, at_ms = _run_and_time(t, run_id, at_ms)
-    wh = seeded_warehouse(spark, data_dir, "upsert-overwrite")
+    db = opened_database(spark, data_dir)
     records = pl.payload_records(load.run_pages(t.api_payloads, run_id))
     comments = load.winning_rows(load.valid_rows(ingest.analyze(records, ingest.COMMENTS), "comments"), "comments")
     rows = ingest.stamp_lineage(comments, run_id, at_ms)
-    wh.commit(replace={"raw_comments": merge.upsert_overwrite(wh.read("raw_comments"), rows)}, tag=f"raw:{run_id}")
-    return wh.read("raw_comments")
+    db.write({"raw_comments": rows})
+    return db.read("raw_comments")
 
 
 def ingest_raw_payloads(spark: SparkSession, data_dir: str, run_id: str | None = None, at_ms: int | None = None) -> DataFrame:
     """Validate and load one fetch run into the raw tables; fails on any bad page or record."""
     t = Tables(spark, data_dir)
     run_id, at_ms = _run_and_time(t, run_id, at_ms)
-    wh = seeded_warehouse(spark, data_dir, "ingest")
-    counts = load.ingest_run(wh, run_id, at_ms)
+    db = opened_database(spark, data_dir)
+    counts = load.ingest_run(db, run_id, at_ms)
     rows = [(d, c["received"], c["inserted"], c["skipped"], c["affected"]) for d, c in counts.items()]
     return spark.createDataFrame(rows, load.INGEST_COUNTS_SCHEMA)
 
@@ -126,5 +126,5 @@ def ingest_with_quarantine(spark: SparkSession, data_dir: str, run_id: str | Non
     """Load every valid record of a fetch run and set bad pages and records aside with their reasons."""
     t = Tables(spark, data_dir)
     run_id, at_ms = _run_and_time(t, run_id, at_ms)
-    wh = seeded_warehouse(spark, data_dir, "quarantine")
-    return load.ingest_quarantined(wh, run_id, at_ms)
+    db = opened_database(spark, data_dir)
+    return load.ingest_quarantined(db, run_id, at_ms)

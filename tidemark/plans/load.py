@@ -1,26 +1,27 @@
-"""The incremental load as steps over a :class:`Warehouse`.
+"""The incremental load as steps over a :class:`tidemark.plans.database.Database`.
 
 A run: log it as STARTED, purge finished stage batches, ingest its API pages
 into the raw tables, enrich and stage all posts, merge snapshot and history,
-and log the outcome. The raw tables commit together, as do snapshot and
-history; a failure after the raw commit leaves the raw tables advanced.
+and log the outcome. The raw tables change together, as do snapshot and
+history; a failure after the raw tables were written leaves them advanced.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import re
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tidemark.operators import checks, enrich, ingest, merge
 from tidemark.operators.runs import RUN_LOG_COLUMNS
+from tidemark.plans.database import Database
+from tidemark.session import fresh_dir
 from tidemark.sources import payloads as pl
+from tidemark.sources.tables import write_tables
 
 
 class LoadError(RuntimeError):
@@ -54,22 +55,27 @@ def run_pages(payloads: DataFrame, run_id: str) -> DataFrame:
     return pl.response_pages(payloads.filter(F.col("run_id") == run_id))
 
 
-def checked_records(wh, pages: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+def scratch(spark: SparkSession, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write intermediate results once and read them back, so that later steps read files instead of computing them again."""
+    return write_tables(fresh_dir(spark, "scratch"), frames)
+
+
+def checked_records(pages: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Assess the pages and check every record, each body parsed once.
 
     Returns the assessed pages and, per dataset, its records with all checks and
     conversions as columns (:func:`tidemark.operators.ingest.analyze`). Both
-    are written once to the warehouse's scratch folder: later steps
+    are written once: later steps
     (violation check, counts, raw writes) read them instead of parsing the
     bodies again.
     """
-    assessed = wh.scratch("assessed", pl.assess_bodies(pages))
+    assessed = scratch(pages.sparkSession, {"assessed": pl.assess_bodies(pages)})["assessed"]
     records = pl.records_of(assessed)
     frames = {}
     for d in DATASETS:
         analyzed = ingest.analyze(records, ingest.SPECS[d])
         frames[d] = analyzed.select(*[c for c in analyzed.columns if c != "rec" and not c.startswith("_")])
-    return assessed, wh.scratch_many(frames)
+    return assessed, scratch(pages.sparkSession, frames)
 
 
 def _count_while_writing(df: DataFrame) -> tuple[DataFrame, Observation]:
@@ -99,24 +105,31 @@ def winning_rows(mapped: DataFrame, dataset: str) -> DataFrame:
     return pick(mapped, "id", ["page", "pos"]).select(*RAW_COLUMNS[dataset])
 
 
-def raw_writes(wh, checked: dict[str, DataFrame], run_id: str, at_ms: int) -> tuple[dict, dict]:
-    """The raw-table changes of a batch: new posts appended, users and comments replaced."""
-    posts = winning_rows(valid_rows(checked["posts"], "posts"), "posts")
-    new_posts = ingest.stamp_lineage(merge.insert_if_absent(wh.read("raw_posts"), posts), run_id, at_ms)
-    replace = {}
-    for dataset in ("users", "comments"):
-        rows = ingest.stamp_lineage(winning_rows(valid_rows(checked[dataset], dataset), dataset), run_id, at_ms)
-        replace[RAW_OF[dataset]] = merge.upsert_overwrite(wh.read(RAW_OF[dataset]), rows)
-    return {"raw_posts": new_posts}, replace
+def raw_changes(db: Database, checked: dict[str, DataFrame], run_id: str, at_ms: int, refresh: bool = False) -> dict[str, DataFrame]:
+    """The rows that a batch adds or changes in the raw tables: unseen posts, and all users and comments of the batch.
+
+    With ``refresh``, stored posts are overwritten like comments, by the last record of each id.
+    """
+    changes = {}
+    for dataset in DATASETS:
+        rows = valid_rows(checked[dataset], dataset)
+        if dataset == "posts" and refresh:
+            rows = merge.last_per_key(rows, "id", ["page", "pos"]).select(*RAW_COLUMNS[dataset])
+        else:
+            rows = winning_rows(rows, dataset)
+        if dataset == "posts" and not refresh:
+            rows = merge.insert_if_absent(db.read("raw_posts"), rows)
+        changes[RAW_OF[dataset]] = ingest.stamp_lineage(rows, run_id, at_ms)
+    return changes
 
 
-def ingest_run(wh, run_id: str, at_ms: int) -> dict[str, dict[str, int | None]]:
+def ingest_run(db: Database, run_id: str, at_ms: int, refresh: bool = False) -> dict[str, dict[str, int | None]]:
     """Validate one fetch run's response pages and write the raw tables together.
 
     Any bad page or record fails the run before a raw row changes. Returns
-    per dataset ``received, inserted, skipped, affected``.
+    per dataset ``received, inserted, skipped, affected``; refreshed posts count as inserted.
     """
-    assessed, checked = checked_records(wh, run_pages(wh.read("api_payloads"), run_id))
+    assessed, checked = checked_records(run_pages(db.read("api_payloads"), run_id))
     bad = first_violation(assessed, checked)
     if bad is not None:
         raise PayloadError(f"{bad['dataset']} page {bad['body_id']} record {bad['pos']}: {', '.join(bad['reasons'])}")
@@ -125,9 +138,9 @@ def ingest_run(wh, run_id: str, at_ms: int) -> dict[str, dict[str, int | None]]:
         part = df.agg(F.count("*").alias("n")).select(F.lit(d).alias("dataset"), "n")
         sizes = part if sizes is None else sizes.unionByName(part)
     received = {r["dataset"]: r["n"] for r in sizes.collect()}
-    append, replace = raw_writes(wh, checked, run_id, at_ms)
-    append["raw_posts"], new_posts = _count_while_writing(append["raw_posts"])
-    wh.commit(replace=replace, append=append, tag=f"raw:{run_id}")
+    changes = raw_changes(db, checked, run_id, at_ms, refresh)
+    changes["raw_posts"], new_posts = _count_while_writing(changes["raw_posts"])
+    db.write(changes)
     inserted = int(new_posts.get["n"])
     out = {}
     for dataset in DATASETS:
@@ -144,105 +157,62 @@ INGEST_COUNTS_SCHEMA = StructType(
 )
 
 
-def stage_batch(wh, run_id: str, at_ms: int) -> DataFrame:
+def stage_batch(db: Database, run_id: str, at_ms: int) -> DataFrame:
     """The enriched batch of a run over all raw rows."""
-    return enrich.enrich_posts(wh.read("raw_posts"), wh.read("raw_users"), wh.read("raw_comments"), run_id, at_ms)
+    return enrich.enrich_posts(db.read("raw_posts"), db.read("raw_users"), db.read("raw_comments"), run_id, at_ms)
 
 
-def append_stage(wh, batch: DataFrame, run_id: str, check_rules: bool = False) -> int:
+def append_stage(db: Database, batch: DataFrame, run_id: str, check_rules: bool = False) -> int:
     """Append ``batch`` as run ``run_id``'s part of the stage; fails if the run is already staged.
 
-    The batch is computed once: it is written to a folder no commit names
-    yet, checked there against the stage rules when asked, and only then
-    committed. Returns the number of rows appended.
+    The batch is computed once. When asked, it is checked against the stage rules as
+    written, before it becomes visible. Returns the number of rows appended.
     """
-    if wh.read("stage_posts").filter(F.col("load_run_id") == run_id).limit(1).count() > 0:
+    if db.read("stage_posts").filter(F.col("load_run_id") == run_id).limit(1).count() > 0:
         raise AlreadyStagedError(f"run {run_id} is already staged")
-    seen = Observation(f"staged-{uuid.uuid4().hex[:8]}")
-    folder = wh.write_folder("stage_posts", batch.select(*enrich.STAGE_COLUMNS).observe(seen, F.count("*").alias("n")), label=f"run={run_id}")
-    if check_rules:
-        written = wh.spark.read.schema(batch.select(*enrich.STAGE_COLUMNS).schema).parquet(folder)
-        broken = checks.column_constraint_check(written).limit(1).collect()
+    rows, seen = _count_while_writing(batch.select(*enrich.STAGE_COLUMNS))
+
+    def keeps_rules(written: dict[str, DataFrame]) -> None:
+        broken = checks.column_constraint_check(written["stage_posts"]).limit(1).collect()
         if broken:
             raise StageRuleError(f"post {broken[0]['post_id']} breaks {', '.join(broken[0]['broken'])}")
-    wh.commit(written={"stage_posts": folder}, tag=f"stage:{run_id}")
+
+    db.write({"stage_posts": rows}, check=keeps_rules if check_rules else None)
     return int(seen.get["n"])
 
 
-def staged_batch(wh, run_id: str) -> DataFrame:
+def staged_batch(db: Database, run_id: str) -> DataFrame:
     """The distinct staged rows of one run (exact repeats once)."""
-    return merge.stage_batch(wh.read("stage_posts"), run_id)
+    return merge.stage_batch(db.read("stage_posts"), run_id)
 
 
-CLOSED_PART, CURRENT_PART = "_part=closed", "_part=current"
+def merge_run(db: Database, run_id: str) -> tuple[dict[str, int], DataFrame]:
+    """Merge run ``run_id``'s batch into snapshot and history, which change together.
 
-
-def merge_run(wh, run_id: str) -> dict[str, int]:
-    """Merge run ``run_id``'s batch into snapshot and history in one commit.
-
-    The history is kept as folders of closed versions, which never change
-    again, plus one folder of current versions. A merge reads and rewrites
-    only the current versions (about one row per post), writing the rows it
-    closes to a new closed folder in the same pass (``partitionBy`` on the
-    part); a folder holding both kinds (such as the first, or one folded
-    from many appends) is split on first use. Counts come from observations
-    while the tables are written. Returns ``snapshot_writes,
-    history_inserted, history_closed``.
+    Only the rows that change are written: snapshot rows inserted or overwritten, versions closed
+    and versions appended. Returns their counts (``snapshot_writes, history_inserted, history_closed``) and
+    the snapshot's change set (:func:`tidemark.operators.merge.snapshot_changes`).
     """
-    # The batch feeds both merges and the id numbering; it is deduplicated once and written.
-    batch = wh.scratch("batch", staged_batch(wh, run_id))
-    tag = uuid.uuid4().hex[:8]
-    snap_seen, hist_seen = Observation(f"snapshot-{tag}"), Observation(f"history-{tag}")
-    new_snapshot = (
-        merge.merge_snapshot(wh.read("post_snapshot"), batch)
-        .observe(snap_seen, F.count_if(F.col("action").isin("insert", "update")).alias("writes"))
-        .drop("action")
-    )
-    history = wh.read("post_history")
-    folders = list(wh.tables["post_history"])
-    closed = [f for f in folders if f.endswith(CLOSED_PART)]
-    mixed = [f for f in folders if not f.endswith(CLOSED_PART) and not f.endswith(CURRENT_PART)]
-    current_source = [f for f in folders if f not in closed]
-    schema = history.select(*merge.HISTORY_COLUMNS).schema
-    current = wh.spark.read.schema(schema).parquet(*current_source).filter(F.col("is_current")) if current_source else None
-    high_water = merge.history_high_water(history)
-    if current is None:
-        current = wh.spark.createDataFrame([], schema)
-    merged = merge.merge_current(current, batch, high_water)
-    if mixed:
-        old_closed = wh.spark.read.schema(schema).parquet(*mixed).filter(~F.col("is_current"))
-        merged = merged.unionByName(old_closed.withColumn("_merge", F.lit(None).cast("string")))
-    merged = merged.observe(
-        hist_seen,
-        F.count_if(F.col("_merge") == "appended").alias("inserted"),
-        F.count_if(F.col("_merge") == "closed").alias("closed"),
-        F.count_if(~F.col("is_current")).alias("closed_rows"),
-        F.count_if(F.col("is_current")).alias("current_rows"),
+    snapshot, history = db.read("post_snapshot"), db.read("post_history")
+    batch = scratch(db.spark, {"batch": staged_batch(db, run_id)})["batch"]
+    found = scratch(
+        db.spark,
+        {"snapshot": merge.snapshot_changes(snapshot, batch), "closed": merge.closed_versions(history, batch), "fresh": merge.new_version_rows(history, batch)},
     )
-    parts = merged.withColumn("_part", F.when(F.col("is_current"), F.lit("current")).otherwise(F.lit("closed"))).drop("_merge")
-    target = wh.new_folder("post_history")
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        snap_folder = pool.submit(wh.write_folder, "post_snapshot", new_snapshot)
-        pool.submit(lambda: parts.write.mode("errorifexists").partitionBy("_part").parquet(target)).result()
-        snap_folder = snap_folder.result()
-    hist = hist_seen.get
-    new_folders = closed + ([f"{target}/{CLOSED_PART}"] if hist["closed_rows"] > 0 else []) + ([f"{target}/{CURRENT_PART}"] if hist["current_rows"] > 0 else [])
-    wh.set_schema("post_history", schema)
-    wh.commit(folders={"post_snapshot": [snap_folder], "post_history": new_folders}, tag=f"merge:{run_id}")
-    return {
-        "snapshot_writes": int(snap_seen.get["writes"]),
-        "history_inserted": int(hist["inserted"]),
-        "history_closed": int(hist["closed"]),
-    }
+    closed = found["closed"].select(*merge.HISTORY_COLUMNS)
+    appended = merge.appended_versions(found["fresh"], merge.history_high_water(history))
+    db.write({"post_snapshot": found["snapshot"].select(*merge.SNAPSHOT_COLUMNS), "post_history": closed.unionByName(appended)})
+    counts = {"snapshot_writes": found["snapshot"].count(), "history_inserted": found["fresh"].count(), "history_closed": found["closed"].filter("_closed").count()}
+    return counts, found["snapshot"]
 
 
 def _ts(at_ms: int) -> dt.datetime:
     return dt.datetime.fromtimestamp(at_ms / 1000, tz=dt.timezone.utc)
 
 
-def log_run(wh, run_id: str, status: str, started_ms: int, finished_ms: int | None = None, message: str | None = None) -> None:
+def log_run(db: Database, run_id: str, status: str, started_ms: int, finished_ms: int | None = None, message: str | None = None) -> None:
     """Write the run's log row; run ids are unique, so a restart replaces the run's row and keeps its id."""
-    log = wh.read("run_log").select(*RUN_LOG_COLUMNS)
+    log = db.read("run_log").select(*RUN_LOG_COLUMNS)
     found = log.agg(
         F.coalesce(F.max("id"), F.lit(0)).alias("top"),
         F.max(F.when(F.col("run_id") == run_id, F.struct("id", "started_at"))).alias("mine"),
@@ -255,46 +225,17 @@ def log_run(wh, run_id: str, status: str, started_ms: int, finished_ms: int | No
         run_key = int(existing["id"])
         started = _ts(started_ms) if status == "STARTED" else existing["started_at"]
     finished = _ts(finished_ms) if finished_ms is not None and status != "STARTED" else None
-    row = wh.spark.createDataFrame([(run_key, run_id, status, started, finished, message)], log.schema)
-    others = log.filter(~F.col("run_id").eqNullSafe(F.lit(run_id)))
-    wh.commit(replace={"run_log": others.unionByName(row)}, tag=f"log:{run_id}:{status}")
+    row = db.spark.createDataFrame([(run_key, run_id, status, started, finished, message)], log.schema)
+    db.write({"run_log": row})
 
 
-_RUN_FOLDER = re.compile(r"-run=([0-9A-Za-z_.]+)-[0-9a-f]{8}$")
-
-
-def purge_stage(wh, run_id: str) -> None:
-    """Drop staged batches of successful runs other than ``run_id``.
-
-    Each appended batch lives in its own folder named after its run, so a
-    purged batch is dropped by leaving its folder out of the next commit;
-    only a folder holding several runs (such as the first one) is rewritten,
-    and only when it holds a purged run. The run ids looked up are those of
-    the folders, a list bounded by the folder count.
-    """
-    folders = list(wh.tables["stage_posts"])
-    by_run = {f: m.group(1) for f in folders if (m := _RUN_FOLDER.search(f))}
-    mixed = [f for f in folders if f not in by_run]
-    run_log = wh.read("run_log")
-    done = run_log.filter((F.col("status") == "SUCCESS") & (F.col("run_id") != F.lit(run_id)))
-    done_runs = set()
-    if by_run:
-        named = done.filter(F.col("run_id").isin(sorted(set(by_run.values())))).select("run_id").distinct().collect()
-        done_runs = {r["run_id"] for r in named}
-    kept = [f for f in by_run if by_run[f] not in done_runs]
-    new_mixed = mixed
-    if mixed:
-        stage = wh.spark.read.schema(wh.read("stage_posts").schema).parquet(*mixed)
-        purgeable = stage.select("load_run_id").distinct().join(done.select(F.col("run_id").alias("load_run_id")), "load_run_id", "left_semi")
-        if purgeable.limit(1).count() > 0:
-            new_mixed = [wh.write_folder("stage_posts", merge.purge_completed_stage(stage, run_log, run_id))]
-    if new_mixed == mixed and len(kept) == len(by_run):
-        return
-    if not new_mixed + kept:
-        # Keep one empty folder, so the table keeps its schema on disk.
-        schema = wh.read("stage_posts").schema
-        new_mixed = [wh.write_folder("stage_posts", wh.spark.createDataFrame([], schema))]
-    wh.commit(folders={"stage_posts": new_mixed + kept}, tag=f"purge:{run_id}")
+def purge_stage(db: Database, run_id: str) -> None:
+    """Drop staged batches of successful runs other than ``run_id``; what is left, mostly nothing, becomes the stage."""
+    stage, run_log = db.read("stage_posts"), db.read("run_log")
+    runs = stage.select("load_run_id").distinct()
+    kept = merge.purge_completed_stage(runs, run_log, run_id)
+    if runs.exceptAll(kept).limit(1).count() > 0:
+        db.write({}, replaced={"stage_posts": merge.purge_completed_stage(stage, run_log, run_id)})
 
 
 @dataclass
@@ -303,6 +244,7 @@ class RunResult:
     status: str = "STARTED"
     counts: dict[str, int | None] = field(default_factory=dict)
     message: str | None = None
+    changes: DataFrame | None = None
 
 
 RESULT_FIELDS = (
@@ -315,49 +257,58 @@ RESULT_SCHEMA = StructType(
 )
 
 
-def incremental_run(wh, run_id: str, at_ms: int, finished_ms: int | None = None) -> RunResult:
+def incremental_run(db: Database, run_id: str, at_ms: int, finished_ms: int | None = None, refresh: bool = False) -> RunResult:
     """One whole incremental run; every failure is logged as FAILED with ``Type: message``.
 
-    Faults of the data (:class:`LoadError`) end in the result; any other error reaches the caller as well.
+    With ``refresh``, stored posts are overwritten by the run's records. The result of a
+    successful run carries the snapshot's change set. Faults of the data (:class:`LoadError`) end in the result; any other error reaches the caller as well.
     """
     result = RunResult(run_id)
-    log_run(wh, run_id, "STARTED", at_ms)
+    log_run(db, run_id, "STARTED", at_ms)
     try:
-        purge_stage(wh, run_id)
-        counts = ingest_run(wh, run_id, at_ms)
+        purge_stage(db, run_id)
+        counts = ingest_run(db, run_id, at_ms, refresh)
         result.counts.update(
             posts_received=counts["posts"]["received"], posts_inserted=counts["posts"]["inserted"],
             posts_skipped=counts["posts"]["skipped"], users_received=counts["users"]["received"],
             users_affected=counts["users"]["affected"], comments_received=counts["comments"]["received"],
             comments_affected=counts["comments"]["affected"],
         )
-        result.counts["staged"] = append_stage(wh, stage_batch(wh, run_id, at_ms), run_id, check_rules=True)
-        result.counts.update(merge_run(wh, run_id))
+        result.counts["staged"] = append_stage(db, stage_batch(db, run_id, at_ms), run_id, check_rules=True)
+        merged, result.changes = merge_run(db, run_id)
+        result.counts.update(merged)
         result.status = "SUCCESS"
         result.message = ", ".join(f"{k}={result.counts[k]}" for k in RESULT_FIELDS)
     except Exception as err:
         result.status = "FAILED"
         result.message = f"{type(err).__name__}: {err}"
         if not isinstance(err, LoadError):
-            log_run(wh, run_id, result.status, at_ms, finished_ms if finished_ms is not None else at_ms, result.message)
+            log_run(db, run_id, result.status, at_ms, finished_ms if finished_ms is not None else at_ms, result.message)
             raise
-    log_run(wh, run_id, result.status, at_ms, finished_ms if finished_ms is not None else at_ms, result.message)
+    log_run(db, run_id, result.status, at_ms, finished_ms if finished_ms is not None else at_ms, result.message)
     return result
 
 
+def refresh_changes(spark: SparkSession, result: RunResult) -> DataFrame:
+    """What a run changed in the snapshot, one row per post; no rows for a failed run."""
+    if result.changes is None:
+        return spark.createDataFrame([], "post_id bigint, action string, old_hash string, new_hash string, changed array<string>")
+    return result.changes.select("post_id", "action", "old_hash", F.col("row_hash").alias("new_hash"), "changed")
+
+
 QUARANTINE_COUNTS_SCHEMA = StructType(
     [StructField("dataset", StringType())]
     + [StructField(c, IntegerType()) for c in ("pages", "bad_pages", "records", "bad_records", "written")]
 )
 
 
-def ingest_quarantined(wh, run_id: str, at_ms: int) -> DataFrame:
+def ingest_quarantined(db: Database, run_id: str, at_ms: int) -> DataFrame:
     """Load the valid records of a fetch run and write bad pages and records to ``quarantine``.
 
     Quarantine and raw tables are written in one commit. Returns per dataset
     ``pages, bad_pages, records, bad_records, written``.
     """
-    assessed, checked = checked_records(wh, run_pages(wh.read("api_payloads"), run_id))
+    assessed, checked = checked_records(run_pages(db.read("api_payloads"), run_id))
     quarantine = assessed.filter(F.col("reason").isNotNull()).select(
         "body_id", F.lit(-1).alias("pos"), "run_id", "dataset", F.array("reason").alias("reasons")
     )
@@ -365,23 +316,23 @@ def ingest_quarantined(wh, run_id: str, at_ms: int) -> DataFrame:
     for d, df in checked.items():
         quarantine = quarantine.unionByName(df.filter(F.size("reasons") > 0).select("body_id", "pos", "run_id", "dataset", "reasons"))
         good[d] = df.filter(F.size("reasons") == 0)
-    append, replace = raw_writes(wh, good, run_id, at_ms)
-    append["quarantine"] = quarantine
-    wh.commit(replace=replace, append=append, tag=f"raw:{run_id}")
+    changes = raw_changes(db, good, run_id, at_ms)
+    changes["raw_posts"], new_posts = _count_while_writing(changes["raw_posts"])
+    db.write({**changes, "quarantine": quarantine})
     stats = {d: dict(pages=0, bad_pages=0, records=0, bad_records=0, written=0) for d in DATASETS}
     for r in assessed.groupBy("dataset").agg(F.count("*").alias("p"), F.count_if(F.col("reason").isNotNull()).alias("b")).collect():
         stats[r["dataset"]].update(pages=r["p"], bad_pages=r["b"])
     for d, df in checked.items():
         r = df.agg(F.count("*").alias("n"), F.count_if(F.size("reasons") > 0).alias("b")).first()
         stats[d].update(records=r["n"], bad_records=r["b"])
-    stats["posts"]["written"] = wh.read_part("raw_posts", -1).count()
+    stats["posts"]["written"] = new_posts.get["n"]
     for dataset in ("users", "comments"):
         stats[dataset]["written"] = valid_rows(good[dataset], dataset).select("id").distinct().count()
     rows = [(d, *[int(stats[d][c]) for c in ("pages", "bad_pages", "records", "bad_records", "written")]) for d in DATASETS]
-    return wh.spark.createDataFrame(rows, QUARANTINE_COUNTS_SCHEMA)
+    return db.spark.createDataFrame(rows, QUARANTINE_COUNTS_SCHEMA)
 
 
-def land_fetch(wh, run_id: str, urls: dict[str, str], token: str | None = None, timeout: float = 30.0) -> int:
+def land_fetch(db: Database, run_id: str, urls: dict[str, str], token: str | None = None, timeout: float = 30.0) -> int:
     """Fetch each dataset URL once for run ``run_id`` and append the responses to ``api_payloads``.
 
     Every URL is one page (page 1) of its dataset; body ids continue above the
@@ -391,13 +342,13 @@ def land_fetch(wh, run_id: str, urls: dict[str, str], token: str | None = None,
     """
     from tidemark.sources import rest
 
-    fetched = wh.scratch("fetched", rest.read_datasets(wh.spark, urls, token=token, timeout=timeout))
-    top = wh.read("api_payloads").agg(F.coalesce(F.max("body_id"), F.lit(0)).alias("top")).first()["top"]
+    fetched = scratch(db.spark, {"fetched": rest.read_datasets(db.spark, urls, token=token, timeout=timeout)})["fetched"]
+    top = db.read("api_payloads").agg(F.coalesce(F.max("body_id"), F.lit(0)).alias("top")).first()["top"]
     pages = merge.assign_surrogate_ids(fetched.withColumn("_key", F.col("dataset")), int(top), order_by="_key", buckets=1)
     landed = pages.select(
         F.col("id").alias("body_id"), F.lit(run_id).alias("run_id"), "dataset", F.lit(1).alias("page"),
         "url", "http_status", "fetched_at", "body",
     )
     seen = Observation(f"landed-{uuid.uuid4().hex[:8]}")
-    wh.commit(append={"api_payloads": landed.observe(seen, F.count("*").alias("n"))}, tag=f"fetch:{run_id}")
+    db.write({"api_payloads": landed.observe(seen, F.count("*").alias("n"))})
     return int(seen.get["n"])

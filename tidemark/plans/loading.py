@@ -9,7 +9,7 @@ from tidemark.functions.hashing import row_hash as row_hash_expr
 from tidemark.operators import enrich, history, merge
 from tidemark.operators.audit import load_metrics as load_metrics_op
 from tidemark.plans import load, params
-from tidemark.plans.common import Tables, seeded_warehouse
+from tidemark.plans.common import Tables, opened_database
 from tidemark.session import fresh_dir
 from tidemark.sources.tables import write_tables
 
@@ -67,18 +67,18 @@ def _batch(t: Tables, run_id):
 
 def merge_snapshot(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """The new snapshot after merging one staged batch; written together with the new history."""
-    wh = seeded_warehouse(spark, data_dir, "merge")
-    run_id = run_id or params.latest_staged_run(wh.read("stage_posts"))
-    load.merge_run(wh, run_id)
-    return wh.read("post_snapshot")
+    db = opened_database(spark, data_dir)
+    run_id = run_id or params.latest_staged_run(db.read("stage_posts"))
+    load.merge_run(db, run_id)
+    return db.read("post_snapshot")
 
 
 def merge_history(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """The new history after merging one staged batch; written together with the new snapshot."""
-    wh = seeded_warehouse(spark, data_dir, "merge")
-    run_id = run_id or params.latest_staged_run(wh.read("stage_posts"))
-    load.merge_run(wh, run_id)
-    return wh.read("post_history")
+    db = opened_database(spark, data_dir)
+    run_id = run_id or params.latest_staged_run(db.read("stage_posts"))
+    load.merge_run(db, run_id)
+    return db.read("post_history")
 
 
 def changed_current_rows(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
@@ -113,18 +113,15 @@ def load_metrics(spark: SparkSession, data_dir: str, run_id: str | None = None)
 
 def purge_completed_stage(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """The stage after dropping batches of successful runs other than the current one."""
-    wh = seeded_warehouse(spark, data_dir, "purge")
-    stage = wh.read("stage_posts")
-    run_id = run_id or params.latest_staged_run(stage)
-    wh.commit(replace={"stage_posts": merge.purge_completed_stage(stage, wh.read("run_log"), run_id)}, tag=f"purge:{run_id}")
-    return wh.read("stage_posts")
+    t = Tables(spark, data_dir)
+    kept = merge.purge_completed_stage(t.stage_posts, t.run_log, run_id or params.latest_staged_run(t.stage_posts))
+    return write_tables(fresh_dir(spark, "purge"), {"stage_posts": kept})["stage_posts"]
 
 
 def rollback_ingest_run(spark: SparkSession, data_dir: str, run_id: str | None = None, n: int = 1) -> DataFrame:
     """Raw posts without the rows of one ingest run (by id, or the n-th latest by ingest time)."""
-    wh = seeded_warehouse(spark, data_dir, "rollback")
-    wh.commit(replace={"raw_posts": merge.rollback_ingest_run(wh.read("raw_posts"), run_id, n)}, tag="rollback")
-    return wh.read("raw_posts")
+    kept = merge.rollback_ingest_run(Tables(spark, data_dir).raw_posts, run_id, n)
+    return write_tables(fresh_dir(spark, "rollback"), {"raw_posts": kept})["raw_posts"]
 
 
 def undo_load_run(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
@@ -145,30 +142,37 @@ def stage_append(spark: SparkSession, data_dir: str, run_id: str | None = None,
     """The stage after appending a run's enriched batch; a run already staged is an error."""
     t = Tables(spark, data_dir)
     run_id, at_ms = _run_and_time(t, run_id, at_ms)
-    wh = seeded_warehouse(spark, data_dir, "stage")
-    load.append_stage(wh, load.stage_batch(wh, run_id, at_ms), run_id)
-    return wh.read("stage_posts")
+    db = opened_database(spark, data_dir)
+    load.append_stage(db, load.stage_batch(db, run_id, at_ms), run_id)
+    return db.read("stage_posts")
 
 
 def enrich_and_stage_run(spark: SparkSession, data_dir: str, run_id: str | None = None, at_ms: int | None = None) -> DataFrame:
     """Enrichment alone: stage a run's batch without logging a run; returns the batch appended."""
     t = Tables(spark, data_dir)
     run_id, at_ms = _run_and_time(t, run_id, at_ms)
-    wh = seeded_warehouse(spark, data_dir, "enrich-stage")
-    load.append_stage(wh, load.stage_batch(wh, run_id, at_ms), run_id)
-    return wh.read_part("stage_posts", -1)
+    db = opened_database(spark, data_dir)
+    load.append_stage(db, load.stage_batch(db, run_id, at_ms), run_id)
+    return db.read("stage_posts").filter(F.col("load_run_id") == run_id)
 
 
 def incremental_load(spark: SparkSession, data_dir: str, run_id: str | None = None, at_ms: int | None = None) -> DataFrame:
     """One whole incremental run; one row with its final status and counts."""
     t = Tables(spark, data_dir)
     run_id, at_ms = _run_and_time(t, run_id, at_ms)
-    wh = seeded_warehouse(spark, data_dir, "incremental")
-    result = load.incremental_run(wh, run_id, at_ms)
+    db = opened_database(spark, data_dir)
+    result = load.incremental_run(db, run_id, at_ms)
     row = (result.run_id, result.status, *[result.counts.get(c) for c in load.RESULT_FIELDS])
     return spark.createDataFrame([row], load.RESULT_SCHEMA)
 
 
+def refresh_load(spark: SparkSession, data_dir: str, run_id: str | None = None, at_ms: int | None = None) -> DataFrame:
+    """An incremental run that also overwrites stored posts; per post whose snapshot row it writes, what changed. A failed run changes none."""
+    run_id, at_ms = _run_and_time(Tables(spark, data_dir), run_id, at_ms)
+    result = load.incremental_run(opened_database(spark, data_dir), run_id, at_ms, refresh=True)
+    return load.refresh_changes(spark, result)
+
+
 def history_validity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every history version with the start of the post's next version as its end."""
     return history.validity_intervals(Tables(spark, data_dir).post_history)

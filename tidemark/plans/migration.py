@@ -10,26 +10,18 @@ from pyspark.sql import functions as F
 from tidemark.operators import audit, changes, reconcile, repair, schema
 from tidemark.operators.runs import count_incomplete
 from tidemark.plans import params
-from tidemark.plans.common import Tables, seeded_warehouse
-from tidemark.plans.store import Warehouse
+from tidemark.plans.common import Tables
 from tidemark.schemas import STORED_COLUMNS
 from tidemark.session import fresh_dir
 from tidemark.sources.tables import BUSINESS_TABLES, REPLICATED_TABLES, table_path, write_tables
 from tidemark.streaming import replication
 
 
-def copy_tables(spark: SparkSession, sources: dict[str, DataFrame], target_root: str) -> Warehouse:
-    """Copy whole tables to an empty target warehouse, every row and value unchanged, in one commit."""
-    target = Warehouse(spark, target_root)
-    target.commit(replace=sources, tag="initial-copy")
-    return target
-
-
 def replica_initial_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the six replicated tables to an empty target; rows copied per table."""
     t = Tables(spark, data_dir)
-    target = copy_tables(spark, t.of(REPLICATED_TABLES), fresh_dir(spark, "replica"))
-    return audit.table_row_counts({name: target.read(name) for name in REPLICATED_TABLES}).select(
+    target = write_tables(fresh_dir(spark, "replica"), t.of(REPLICATED_TABLES))
+    return audit.table_row_counts(target).select(
         "table_name", F.col("row_count").alias("rows_copied")
     )
 
@@ -38,8 +30,8 @@ def copy_and_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the six replicated tables, then reconcile each copy with its source."""
     t = Tables(spark, data_dir)
     sources = t.of(REPLICATED_TABLES)
-    target = copy_tables(spark, sources, fresh_dir(spark, "replica"))
-    return reconcile.reconcile_tables({name: (sources[name], target.read(name)) for name in REPLICATED_TABLES})
+    target = write_tables(fresh_dir(spark, "replica"), sources)
+    return reconcile.reconcile_tables({name: (sources[name], target[name]) for name in REPLICATED_TABLES})
 
 
 def table_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,18 +103,15 @@ def target_fit_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def evolve_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage rows brought to the target schema and written as the stage's new version."""
     t = Tables(spark, data_dir)
-    wh = seeded_warehouse(spark, data_dir, "evolve")
-    target_specs = schema.side_specs(t.column_specs, "target")
-    wh.commit(replace={"stage_posts": schema.evolve_table(wh.read("stage_posts"), target_specs, "stage_posts")}, tag="evolve")
-    return wh.read("stage_posts")
+    evolved = schema.evolve_table(t.stage_posts, schema.side_specs(t.column_specs, "target"), "stage_posts")
+    return write_tables(fresh_dir(spark, "evolve"), {"stage_posts": evolved})["stage_posts"]
 
 
 def apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts copy after applying the change feed, written as its new state."""
-    wh = seeded_warehouse(spark, data_dir, "apply")
-    new_state = changes.apply_changes(wh.read("replica_posts"), Tables(spark, data_dir).change_log, "raw_posts")
-    wh.commit(replace={"replica_posts": new_state}, tag="apply")
-    return wh.read("replica_posts")
+    t = Tables(spark, data_dir)
+    changed = changes.apply_changes(t.replica_posts, t.change_log, "raw_posts")
+    return write_tables(fresh_dir(spark, "apply"), {"replica_posts": changed})["replica_posts"]
 
 
 KEY_OF = {"post_snapshot": "post_id"}
@@ -202,6 +191,31 @@ def canary_changes(posts: DataFrame, feed: DataFrame, with_delete: bool) -> Data
     return insert.unionByName(delete)
 
 
+def target_checks(sources: dict[str, DataFrame], target: dict[str, DataFrame], feed: DataFrame) -> list[DataFrame]:
+    """Check the target after replication by figures that do not come from the code that applied the changes.
+
+    Per table: which keys should exist follows from its last change or else the source (``replication``: keys
+    wrongly there or missing; ``post_cutover``: row counts). Rows without any change must equal the source's by digest
+    (``reconcile``), as long as the table was never emptied.
+    """
+    parts = []
+    for name, source in sources.items():
+        key = KEY_OF.get(name, "id")
+        last = changes.compact_changes(feed.filter((F.col("table_name") == name) & (F.col("row_key").isNotNull() | (F.col("op") == "truncate"))))
+        last = last.select(F.col("row_key").alias(key), F.col("op").alias("_op"))
+        emptied = feed.filter((F.col("table_name") == name) & (F.col("op") == "truncate")).select(F.lit(True).alias("_emptied")).limit(1)
+        kept = source.join(F.broadcast(emptied), how="left").filter("_emptied is null").drop("_emptied").join(last, key, "left_anti")
+        due = kept.select(key).unionByName(last.filter("_op <> 'delete'").select(key))
+        wrong = due.exceptAll(target[name].select(key)).unionByName(target[name].select(key).exceptAll(due))
+        parts.append(_report(wrong.agg(F.count("*").alias("n")), "replication", name, "wrong_keys", F.col("n"), _pass(F.col("n") == 0)))
+        counts = due.agg(F.count("*").alias("due")).join(target[name].agg(F.count("*").alias("n")), how="cross")
+        parts.append(_report(counts, "post_cutover", name, "rows", F.col("n"), _pass(F.col("n") == F.col("due"))))
+        unchanged = target[name].join(last, key, "left_anti")
+        verdict = reconcile.reconcile_tables({name: (kept.select(*source.columns), unchanged.select(*source.columns))})
+        parts.append(_report(verdict, "reconcile", name, "unchanged_rows", F.col("target_rows"), F.col("result")))
+    return parts
+
+
 def region_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The move to a second server as one checked job, one report row per check.
 
@@ -223,37 +237,29 @@ def region_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     parts.append(_report(unfit, "target_fit", F.col("table_name"), "unfit_columns", F.col("n"), F.lit("FAIL")))
 
     sources = t.of(REPLICATED_TABLES)
-    target = copy_tables(spark, sources, fresh_dir(spark, "migration-target"))
-    for name in REPLICATED_TABLES:
-        parts.append(_report(target.read(name).agg(F.count("*").alias("n")), "initial_copy", name, "rows_copied", F.col("n"), F.lit("PASS")))
-
-    # Continuous replication of every table's changes into its copy.
-    key_of = lambda name: "post_id" if name == "post_snapshot" else "id"
-    with_changes = lambda tables: {name: changes.merge_changes(df, feed, name, key_of(name)) for name, df in tables.items()}
-    target.commit(replace=with_changes({name: target.read(name) for name in REPLICATED_TABLES}), tag="replicated")
-    for name in REPLICATED_TABLES:
-        applied = feed.filter(F.col("table_name") == name).agg(F.count_distinct("seq").alias("n"))
-        parts.append(_report(applied, "replication", name, "changes_applied", F.col("n"), F.lit("PASS")))
-
-    posts_now = target.read("raw_posts")
+    folder = fresh_dir(spark, "migration-target")
+    copies = write_tables(f"{folder}/first", sources)
+    copied = reconcile.reconcile_tables({name: (sources[name], copies[name]) for name in REPLICATED_TABLES})
+    own_verdict = _pass((F.col("count_status") == "PASS") & (F.col("hash_status") == "PASS"))
+    parts.append(_report(copied, "initial_copy", F.col("table_name"), "rows_copied", F.col("target_rows"), own_verdict))
+
+    cells = write_tables(folder, {"cells": replication.change_cells(feed)})["cells"]
+    target = write_tables(f"{folder}/now", copied_tables(copies, cells))
+    posts_now = target["raw_posts"]
     key = posts_now.agg((F.max("id") + 1).alias("k"))
     seen = changes.apply_changes(posts_now, canary_changes(posts_now, feed, False), "raw_posts").join(key, F.col("id") == F.col("k"), "left_semi")
     gone = changes.apply_changes(posts_now, canary_changes(posts_now, feed, True), "raw_posts").join(key, F.col("id") == F.col("k"), "left_semi")
     parts.append(_report(seen.agg(F.count("*").alias("n")), "canary", "raw_posts", "visible_after_insert", F.col("n"), _pass(F.col("n") == 1)))
     parts.append(_report(gone.agg(F.count("*").alias("n")), "canary", "raw_posts", "visible_after_delete", F.col("n"), _pass(F.col("n") == 0)))
-
-    expected = with_changes(sources)
-    verdict = reconcile.reconcile_tables({name: (expected[name], target.read(name)) for name in REPLICATED_TABLES})
-    parts.append(_report(verdict, "reconcile", F.col("table_name"), "target_rows", F.col("target_rows"), F.col("result")))
+    parts += target_checks(sources, target, feed)
 
     counters = t.id_counters
     marks = reconcile.id_high_water_mark(counters, _counter_maxima(t, counters.filter(F.col("side") == "source")))
-    parts.append(_report(marks, "id_sync", F.concat_ws(".", "table_name", "column_name"), "next_id", F.col("next_id"), F.lit("PASS")))
-
-    after = {name: target.read(name) for name in REPLICATED_TABLES}
-    counts = audit.table_row_counts(after)
-    parts.append(_report(counts, "post_cutover", F.col("table_name"), "rows", F.col("row_count"), F.lit("PASS")))
-    parts.append(_report(count_incomplete(after["run_log"]), "post_cutover", "run_log", "incomplete_runs", F.col("incomplete_runs"), F.lit("INFO")))
+    stored = _counter_maxima(t, counters.filter(F.col("side") == "source")).withColumnRenamed("max_id", "_stored")
+    marks = marks.join(stored, ["table_name", "column_name"], "left")
+    free = _pass(F.col("next_id") > F.coalesce("_stored", F.lit(0)))
+    parts.append(_report(marks, "id_sync", F.concat_ws(".", "table_name", "column_name"), "next_id", F.col("next_id"), free))
+    parts.append(_report(count_incomplete(target["run_log"]), "post_cutover", "run_log", "incomplete_runs", F.col("incomplete_runs"), F.lit("INFO")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

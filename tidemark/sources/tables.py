@@ -29,11 +29,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def table_paths(data_dir: str, names=BUSINESS_TABLES + ("api_payloads",)) -> dict[str, list[str]]:
-    """Seed folders of a warehouse: each named table of a folder."""
-    return {name: [table_path(data_dir, name)] for name in names}
-
-
 def write_tables(folder: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Write tables as ``<name>.parquet`` into a new folder, side by side, and read them back.
 
