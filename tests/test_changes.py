@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.changes import apply_changes, compact_changes, merge_changes, replication_status
 from tidemark.operators.merge import assign_surrogate_ids
 from tidemark.operators.reconcile import id_high_water_mark
-from tidemark.plans.migration import region_migration
+from tidemark.plans.migration import region_migration, target_checks
 from tidemark.sources.tables import REPLICATED_TABLES
 from tidemark.streaming.changes import CHANGE_SCHEMA, latest_counts, run_count_stream
 
@@ -216,3 +216,18 @@ def test_migration_replicates_every_table(spark, small_dir):
     report = region_migration(spark, small_dir).collect()
     assert {r.table_name for r in report if r.step == "replication"} == set(REPLICATED_TABLES)
     assert {r.status for r in report if r.step == "reconcile"} == {"PASS"}
+
+
+def test_migration_checks_see_a_damaged_target(spark):
+    source = _target(spark)
+    feed = spark.createDataFrame([change(1, "update", 1, _row("one v2")), change(2, "delete", 2)], CHANGE_SCHEMA)
+    good = apply_changes(source, feed, "raw_posts")
+    damaged = {
+        "good": good, "lost": good.filter("id <> 3"), "altered": good.withColumn("title", F.when(F.col("id") == 3, "Three").otherwise(F.col("title"))),
+        "extra": good.unionByName(source.filter("id = 2")),
+    }
+    failed = {}
+    for name, target in damaged.items():
+        rows = [r for part in target_checks({"raw_posts": source}, {"raw_posts": target}, feed) for r in part.collect()]
+        failed[name] = sorted(r["step"] for r in rows if r["status"] == "FAIL")
+    assert failed == {"good": [], "lost": ["post_cutover", "reconcile", "replication"], "altered": ["reconcile"], "extra": ["post_cutover", "replication"]}

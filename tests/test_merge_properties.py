@@ -58,7 +58,7 @@ def test_failed_write_leaves_previous_state(spark):
     broken = spark.range(5).select(F.when(F.col("id") == 4, F.raise_error(F.lit("lost in the middle"))).otherwise(F.col("id")).alias("id"))
     with pytest.raises(Exception):
         db.write({"a": spark.range(10), "b": broken})
-    for seen in (db, Database(spark, root, {})):
+    for seen in (db, Database.resumed(spark, root, {})):
         assert seen.read("a").count() == 3 and seen.read("b").count() == 2
 
 
@@ -71,7 +71,7 @@ def test_last_write_of_a_key_counts(spark):
     db.write({"raw_users": rows([(3, "z")]), "log": rows([(1, "first")])})
     db.write({"log": rows([(1, "second")])})
     expected = [(1, "a"), (2, "x"), (3, "z"), (None, "c")]
-    for seen in (db, Database(spark, db.root, db.given)):
+    for seen in (db, Database.resumed(spark, db.root, db.given)):
         assert sorted(map(tuple, seen.read("raw_users").collect()), key=str) == sorted(expected, key=str)
         assert seen.read("log").count() == 2
     assert given["raw_users"].count() == 4

@@ -32,4 +32,5 @@ class Tables:
 
 def opened_database(spark: SparkSession, data_dir: str, root: str | None = None) -> Database:
     """The folder's tables with the writes kept in ``root``, by default a new folder; the given tables are only read."""
-    return Database(spark, root or fresh_dir(spark, "database"), {name: table_path(data_dir, name) for name in LOADED_TABLES})
+    given = {name: table_path(data_dir, name) for name in LOADED_TABLES}
+    return Database(spark, fresh_dir(spark, "database"), given) if root is None else Database.resumed(spark, root, given)

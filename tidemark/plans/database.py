@@ -17,7 +17,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Tables whose rows replace stored rows of the same key; rows of all other tables are added.
@@ -26,16 +26,22 @@ FINISHED = "write string, changed array<string>, replaced array<string>"
 
 
 class Database:
-    """Stored tables by name (``given``: their paths), read together with the finished writes below ``root``."""
+    """Stored tables by name (``given``: their paths), read together with what is written below ``root``, a new folder."""
 
     def __init__(self, spark: SparkSession, root: str, given: dict[str, str]):
         self.spark, self.root, self.given = spark, root.rstrip("/"), given
+        self.finished: list[Row] = []
+
+    @classmethod
+    def resumed(cls, spark: SparkSession, root: str, given: dict[str, str]) -> Database:
+        """The database with the writes that earlier jobs finished below ``root``, if any."""
+        db = cls(spark, root, given)
         try:
-            self.finished = spark.read.schema(FINISHED).json(f"{self.root}/finished").orderBy("write").collect()
+            db.finished = spark.read.schema(FINISHED).json(f"{db.root}/finished").orderBy("write").collect()
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err):
                 raise
-            self.finished = []  # nothing is written yet
+        return db
 
     def read(self, name: str) -> DataFrame:
         """The table as all finished writes leave it."""
