@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import math
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -89,19 +90,37 @@ def test_near_duplicates(spark):
     assert neardup.without_near_duplicates(df.limit(0)).count() == 0
 
 
-def test_copies_that_are_near_their_original_only_join_it(spark, monkeypatch):
-    pick = np.random.default_rng(5)
-    original = [f"w{i}" for i in range(400)]
-    texts = [" ".join(original)]
-    for copy in range(200):
-        words = list(original)
-        for place in pick.choice(np.arange(5, 395, 6), 5, replace=False):
-            words[place] = f"edit{copy}at{place}"
-        texts.append(" ".join(words))
-    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    monkeypatch.setattr(neardup, "PART", 40)  # buckets are compared in parts
-    assert {r.class_id for r in neardup.near_duplicate_classes(df).collect()} == {0}
+def plain_similarity(a: str, b: str) -> float:
+    """Jaccard similarity of the five-word shingles of two texts, each counted as often as it occurs."""
+    one, two = (Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4)) for words in (a.split(), b.split()))
+    return (one & two).total() / (one | two).total()
+
 
+def test_classes_equal_brute_force(spark, monkeypatch):
+    # Copies edited independently: most are near their original only, some are too far even from it.
+    pick = np.random.default_rng(5)
+    texts = []
+    for family in range(6):
+        original = [f"w{family}x{i}" for i in range(400)]
+        texts.append(" ".join(original))
+        for copy in range(40):
+            words = list(original)
+            for place in pick.choice(np.arange(5, 395, 6), pick.choice([3, 6, 7, 16, 20]), replace=False):
+                words[place] = f"edit{family}x{copy}at{place}"
+            texts.append(" ".join(words))
+    least = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if a // 41 == b // 41 and least[a] != least[b] and plain_similarity(texts[a], texts[b]) >= 0.8:
+                one, two = sorted((least[a], least[b]))
+                least = [one if c == two else c for c in least]
+    monkeypatch.setattr(neardup, "PART", 15)  # groups are compared in many blocks
+    monkeypatch.setattr(neardup, "FREQUENT", 0.9)  # no shingle is that frequent, so that all weigh the same
+    found = neardup.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    classes = {r.doc_id: r.class_id for r in found.collect()}
+    joined = [i for i, c in enumerate(least) if c != i]
+    assert len(joined) > 100 and sum(classes[i] == least[i] for i in joined) >= 0.97 * len(joined)
+    assert all(classes[i] == i for i, c in enumerate(least) if c == i)
 
 
 def test_embedding_links_equal_brute_force(spark):

@@ -15,10 +15,10 @@
 4. Pairs whose samples agree well are verified by their exact weighted Jaccard
    similarity: first each text's best pair, then every pair that still runs between
    two groups. Pairs inside a group cannot change it and are not read again.
-5. Texts that share a band but are still in different groups are all compared. First
-   each group tries the text that is most like all others: copies that were edited
-   independently are often near their original only. Then every pair that is left
-   between two groups is verified.
+5. Texts that share a band but are still in different groups are all compared, since copies
+   that were edited independently are often near their original only. First their samples are
+   compared; texts that agree well form clusters. Then each cluster's texts are verified, block by
+   block. Both give only as many links as join the texts, never all pairs.
 
 Equal texts are one class from the start (null counts as empty). A text with
 fewer than five words is a single shingle; one without a word is near no other.
@@ -45,8 +45,8 @@ FREQUENT = 0.01
 LIGHTEST = 0.75
 #: Pairs that agree on fewer samples are not verified: at a similarity of 0.8 one in 500 does.
 LEAST_AGREEING = 42
-#: Texts of a band that are compared with as many others in one go.
-PART = 1000
+#: Texts that are compared with as many others in one go, and their characters at most.
+PART, PART_CHARS = 1000, 4_000_000
 #: Documents counted together when frequent shingles are sought.
 BLOCK = 2000
 
@@ -218,103 +218,119 @@ def _runs(frames: Iterator[pd.DataFrame], by: list[str]) -> Iterator[tuple[pd.Da
         yield held, np.array([0, len(held)])
 
 
-def crossing_pairs(members: DataFrame, central: bool) -> DataFrame:
-    """Pairs between groups whose samples agree, from ``members`` (key, signature, group): a, b, part, group, agreeing, strength.
+def dealt_in_blocks(rows: DataFrame, by: str) -> DataFrame:
+    """``rows`` (key, chars and more) copied so that any two equal in ``by`` meet in a block, sorted by block.
 
-    All texts of a band's bucket that are in different groups are compared. Large
-    buckets are dealt out in parts, every part meeting every other; only parts
-    of the bucket's largest group need not meet one another. ``part`` numbers the
-    comparison that found a pair. With ``central``, each text b gets one partner a in every
-    comparison, the one that agrees best with all texts there (``strength``), and ``group``
-    is that of b. Otherwise every pair comes once.
+    The rows of a large group are dealt out in parts; every pair of parts is a block (``one`` <= ``two``),
+    and ``own`` is the part of the row itself. Rows that are alone in their group are left out.
+    """
+    sizes = rows.groupBy(by).agg(F.count("*").alias("texts"), F.sum("chars").alias("all_chars")).filter("texts > 1")
+    parts = F.greatest(F.ceil(F.col("texts") / PART), F.ceil(F.col("all_chars") / PART_CHARS))
+    dealt = rows.join(sizes.select(by, parts.alias("parts")), by).withColumn("own", F.pmod(F.xxhash64("key", F.lit(7)), "parts"))
+    met = dealt.withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    block = [by, "one", "two"]
+    placed = met.withColumn("one", F.least("own", "met")).withColumn("two", F.greatest("own", "met")).drop("met", "parts", "chars")
+    # A fixed number of partitions: the rows are few, the comparisons many.
+    return placed.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *block).sortWithinPartitions(*block)
+
+
+def _sides(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the two parts of a block."""
+    own = frame["own"].to_numpy()
+    return np.flatnonzero(own == frame["one"].iat[0]), np.flatnonzero(own == frame["two"].iat[0])
+
+
+def _join(labels: np.ndarray, text: int, near: np.ndarray) -> np.ndarray:
+    """Those of ``near`` that join ``text`` to texts of other labels, one for each; their labels become its own."""
+    new, at = np.unique(labels[near], return_index=True)
+    at = at[new != labels[text]]
+    labels[np.isin(labels, labels[near[at]])] = labels[text]
+    return near[at]
+
+
+def _links(key: np.ndarray, found: list[tuple[int, np.ndarray]]) -> pd.DataFrame:
+    """Links from each text found to its partners."""
+    ends = np.concatenate([partners for _, partners in found]) if found else np.zeros(0, int)
+    starts = np.repeat([text for text, _ in found], [len(partners) for _, partners in found]).astype(int)
+    return pd.DataFrame({"u": key[starts], "v": key[ends]})
+
+
+def agreeing_links(members: DataFrame) -> DataFrame:
+    """Links (u, v) that join all texts of ``members`` (key, signature, group) whose samples agree across groups.
+
+    Texts that share a band meet. Bands whose texts are all in one group are left out.
     """
-    spark = members.sparkSession
     samples = lambda band: F.expr(f"substring(signature, {band * ROWS + 1}, {ROWS})")
-    places = F.array(*(F.struct(F.lit(b).alias("band"), F.xxhash64(F.lit(b), samples(b)).alias("bucket")) for b in range(BANDS)))
-    tally = members.select("group", F.explode(places).alias("p")).groupBy("p.bucket", "group").agg(F.count("*").alias("n"))
-    largest = tally.groupBy("bucket").agg(F.sum("n").alias("texts"), F.max(F.struct("n", "group")).alias("main")).filter("texts > main.n")
-    shared = written(spark, largest.select("bucket", "texts", F.col("main.n").alias("main_texts"), F.col("main.group").alias("main_group")), "buckets")
-
-    rows = members.select("key", "signature", "group", F.explode(places).alias("p")).select("key", "signature", "group", "p.*").join(shared, "bucket")
-    whole, main = F.col("texts") <= PART, F.col("group") == F.col("main_group")
-    others, mains = F.ceil((F.col("texts") - F.col("main_texts")) / PART), F.ceil(F.col("main_texts") / PART)
-    dealt = lambda parts: F.pmod(F.xxhash64("key"), parts)
-    own = F.when(whole, 0).when(main, others + dealt(mains)).otherwise(dealt(others))
-    last = F.when(whole, 0).when(main, others - 1).otherwise(others + mains - 1)
-    rows = rows.select("bucket", "band", "key", "signature", "group", main.alias("main"), own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("met"))
-    rows = rows.withColumn("one", F.least("own", "met")).withColumn("two", F.greatest("own", "met")).drop("met")
-    block = ["bucket", "one", "two"]
-
-    def compare_run(place, band, own, group, main, signs):
-        """Pairs within one comparison: positions of a and b, agreeing, strength."""
-        _, one, two = place
-        left, right = np.flatnonzero(own == one), np.flatnonzero(own == two)
-        agreeing = np.zeros((len(left), len(right)), np.int64)
-        for row, text in enumerate(left):
-            agreeing[row] = (signs[right] == signs[text]).sum(1)
-        agreeing[left[:, None] == right] = 0
-        agreeing[agreeing < LEAST_AGREEING] = 0
-        crossing = (agreeing > 0) & (group[left][:, None] != group[right])
-        if not crossing.any():
-            return
-        if central:
-            for texts, partners, agree, cross in ((left, right, agreeing, crossing), (right, left, agreeing.T, crossing.T))[: 1 + (one != two)]:
-                strength = agree.sum(0)
-                best = np.where(cross, strength * 128 + agree, -1).argmax(1)
-                at = np.flatnonzero(cross.any(1))
-                yield partners[best[at]], texts[at], agree[at, best[at]], strength[best[at]]
-            return
-        rows, columns = np.nonzero(np.triu(crossing) if one == two else crossing)
-        bands = signs.reshape(len(signs), BANDS, ROWS)
-        for start in range(0, len(rows), 100_000):
-            row, column = rows[start : start + 100_000], columns[start : start + 100_000]
-            x, y = left[row], right[column]
-            first = (bands[x] == bands[y]).all(2).argmax(1) == band  # in the other bands the pair is met again
-            x, y, count = x[first], y[first], agreeing[row, column][first]
-            # Many texts of one group share the other text as their hub.
-            yield np.where(main[x], y, x), np.where(main[x], x, y), count, np.zeros_like(count)
+    places = F.array(*(F.xxhash64(F.lit(band), samples(band)) for band in range(BANDS)))
+    rows = members.select("key", "signature", "group", F.lit(0).alias("chars"), F.explode(places).alias("bucket"))
+    several = rows.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most")).filter("least <> most").select("bucket")
 
     def compare(frames):
-        for frame, bounds in _runs(frames, block):
-            places = frame[block].to_numpy()
-            band, own, group, main, key = (frame[c].to_numpy() for c in ("band", "own", "group", "main", "key"))
-            signs = np.frombuffer(b"".join(frame["signature"]), np.uint8).reshape(len(frame), -1)
-            found, size = [], 0
+        for frame, bounds in _runs(frames, ["bucket", "one", "two"]):
             for start, end in zip(bounds, bounds[1:]):
-                if end - start < 2 or (group[start:end] == group[start]).all():
+                run = frame.iloc[start:end]
+                group = run["group"].to_numpy()
+                if (group == group[0]).all():
                     continue
-                place, run = tuple(map(int, places[start])), slice(start, end)
-                for a, b, agreeing, strength in compare_run(place, band[start], own[run], group[run], main[run], signs[run]):
-                    found.append((a + start, b + start, agreeing, strength, np.full(len(a), _part_number(*place))))
-                    size += len(a)
-                    if size > 100_000:
-                        yield pairs_of(key, group, found)
-                        found, size = [], 0
-            if found:
-                yield pairs_of(key, group, found)
-
-    def pairs_of(key, group, found):
-        a, b, agreeing, strength, part = map(np.concatenate, zip(*found))
-        return pd.DataFrame({"a": key[a], "b": key[b], "part": part, "group": group[b], "agreeing": agreeing, "strength": strength})
+                signs = np.frombuffer(b"".join(run["signature"]), np.uint8).reshape(len(run), -1)
+                left, right = _sides(run)
+                labels, found = np.arange(len(run)), []
+                for text in left:
+                    others = right[group[right] != group[text]]
+                    near = others[(signs[others] == signs[text]).sum(1) >= LEAST_AGREEING]
+                    found.append((text, _join(labels, text, near)))
+                yield _links(run["key"].to_numpy(), found)
 
-    # A fixed number of partitions: the rows are few, the comparisons many.
-    ordered = rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *block).sortWithinPartitions(*block)
-    return ordered.mapInPandas(compare, "a binary, b binary, part long, group long, agreeing long, strength long")
+    return dealt_in_blocks(rows.join(several, "bucket", "left_semi"), "bucket").mapInPandas(compare, "u binary, v binary")
+
+
+def near_links(members: DataFrame, weights: Weights, similarity: float) -> DataFrame:
+    """Links (u, v) that join the near texts of each cluster of ``members`` (key, signature, group, cluster, text).
+
+    Two texts of different groups are near when their samples agree and their exact weighted Jaccard
+    similarity is ``similarity`` or more. Texts joined already are not compared again.
+    """
 
+    def compare(frames):
+        for frame, bounds in _runs(frames, ["cluster", "one", "two"]):
+            for start, end in zip(bounds, bounds[1:]):
+                run = frame.iloc[start:end]
+                _, labels = np.unique(run["group"].to_numpy(), return_inverse=True)
+                if not labels.any():
+                    continue
+                found = shingles(run["text"].tolist())
+                weight = weights.of(found.hashes, found.counts)
+                _, slot = np.unique(found.hashes, return_inverse=True)
+                sizes, total = np.diff(found.offsets), np.add.reduceat(weight, found.offsets[:-1])
+                signs = np.frombuffer(b"".join(run["signature"]), np.uint8).reshape(len(run), -1)
+                left, right = _sides(run)
+                own, links = np.zeros(len(slot)), []
+                for text in left:
+                    others = right[labels[right] != labels[text]]
+                    others = others[(signs[others] == signs[text]).sum(1) >= LEAST_AGREEING]
+                    if not len(others):
+                        continue
+                    mine = slice(found.offsets[text], found.offsets[text + 1])
+                    own[slot[mine]] = weight[mine]
+                    ends = np.cumsum(sizes[others])
+                    at = np.arange(ends[-1]) + np.repeat(found.offsets[others] - ends + sizes[others], sizes[others])
+                    shared = np.add.reduceat(np.minimum(own[slot[at]], weight[at]), ends - sizes[others])
+                    own[slot[mine]] = 0
+                    near = others[shared >= similarity * (total[text] + total[others] - shared) * (1 - 1e-12)]
+                    links.append((text, _join(labels, text, near)))
+                yield _links(run["key"].to_numpy(), links)
 
-def _part_number(bucket: int, one: int, two: int) -> int:
-    """A number for the comparison of two parts of a bucket."""
-    return hash((bucket, one, two))
+    return dealt_in_blocks(members, "cluster").mapInPandas(compare, "u binary, v binary")
 
 
 def verified(pairs: DataFrame, texts: DataFrame, weights: Weights, similarity: float) -> DataFrame:
     """The pairs (a, b) whose texts (key, text) have a weighted Jaccard similarity of ``similarity`` or more.
 
-    The pairs of one text a are read together where they are equal in ``part``.
+    The pairs of one text a are read together.
     """
-    sides = pairs.select(F.col("a").alias("hub"), "part", F.col("b").alias("key"), F.lit(1).alias("side"))
-    hubs = pairs.select(F.col("a").alias("hub"), "part", F.col("a").alias("key"), F.lit(0).alias("side")).distinct()
-    rows = sides.unionByName(hubs).join(texts, "key").repartition("hub", "part").sortWithinPartitions("hub", "part", "side")
+    sides = pairs.select(F.col("a").alias("hub"), F.col("b").alias("key"), F.lit(1).alias("side"))
+    hubs = pairs.select(F.col("a").alias("hub"), F.col("a").alias("key"), F.lit(0).alias("side")).distinct()
+    rows = sides.unionByName(hubs).join(texts, "key").repartition("hub").sortWithinPartitions("hub", "side")
 
     def compare(frames):
         hub = None
@@ -354,49 +370,37 @@ def near_duplicate_classes(df: DataFrame, key: str = "doc_id", text: str = "text
     distinct = signed.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.any_value("signature").alias("signature"))
     pairs = written(spark, candidate_pairs(distinct), "pairs")
 
-    def texts_of(pairs: DataFrame) -> DataFrame:
-        """One text for each key in a pair, taken from its first document, so that many copies cost no more than one."""
-        ends = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-        first = distinct.join(ends, "key").select("key", F.col("first_id").alias("doc_id"))
+    def texts_of(keys: DataFrame) -> DataFrame:
+        """One text for each key, taken from its first document, so that many copies cost no more than one."""
+        first = distinct.join(keys, "key").select("key", F.col("first_id").alias("doc_id"))
         same = documents["key"].eqNullSafe(first["key"]) & documents["doc_id"].eqNullSafe(first["doc_id"])
         return written(spark, documents.join(first, same).select(documents["key"], "text").dropDuplicates(["key"]), "paired-texts")
 
-    texts = texts_of(pairs)
-    one_part = F.lit(0).cast("long").alias("part")
+    texts = texts_of(pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct())
     best = F.max_by(F.struct("a", "b"), F.struct("agreeing", "a", "b"))
     either = pairs.select(F.col("a").alias("end"), "*").union(pairs.select(F.col("b").alias("end"), "*"))
     closest = either.groupBy("end").agg(best.alias("p")).select("p.a", "p.b").distinct()
-    links = written(spark, verified(closest.select("*", one_part), texts, weights, similarity), "links")
+    links = written(spark, verified(closest, texts, weights, similarity), "links")
     groups = connected_components(links)
     side = lambda end: groups.select(F.col("vertex").alias(end), F.col("component").alias(f"group_{end}"))
     rest = pairs.join(closest, ["a", "b"], "left_anti").join(side("a"), "a", "left").join(side("b"), "b", "left")
     between = F.coalesce("group_a", "a") != F.coalesce("group_b", "b")
-    more = written(spark, verified(rest.filter(between).select("a", "b", one_part), texts, weights, similarity), "links")
+    more = written(spark, verified(rest.filter(between).select("a", "b"), texts, weights, similarity), "links")
 
     def joined(groups: DataFrame, links: DataFrame) -> DataFrame:
         return connected_components(groups.select(F.col("vertex").alias("u"), F.col("component").alias("v")).union(links))
 
-    def joined_if_near(groups: DataFrame, found: DataFrame) -> DataFrame:
-        """The groups after verifying the pairs found between them, but for those that were verified before."""
-        ends = F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y")
-        known = pairs.select(F.col("a").alias("x"), F.col("b").alias("y"))
-        new = written(spark, found.select("a", "b", "part", *ends).join(known, ["x", "y"], "left_anti").select("a", "b", "part"), "pairs")
-        if new.isEmpty():
-            return groups
-        links = written(spark, verified(new, texts_of(new), weights, similarity), "links")
-        return groups if links.isEmpty() else joined(groups, links)
-
-    def members(groups: DataFrame) -> DataFrame:
-        held = distinct.filter("signature is not null").join(groups.withColumnRenamed("vertex", "key"), "key", "left")
-        return held.select("key", "signature", F.xxhash64(F.coalesce("component", "key")).alias("group"))
-
-    groups = joined(groups, more)
-    crossing = written(spark, crossing_pairs(written(spark, members(groups), "members"), central=True), "crossing")
-    if not crossing.isEmpty():
-        most = F.max_by(F.struct("a", "b", "part"), F.struct("strength", "agreeing", "a", "b"))
-        groups = joined_if_near(groups, crossing.groupBy("group").agg(most.alias("p")).select("p.*"))
-        still = members(groups).join(crossing.select(F.col("b").alias("key")).distinct(), "key", "left_semi")
-        groups = joined_if_near(groups, crossing_pairs(written(spark, still, "members"), central=False))
+    groups = written(spark, joined(groups, more), "groups")
+    held = distinct.filter("signature is not null").join(groups.withColumnRenamed("vertex", "key"), "key", "left")
+    members = written(spark, held.select("key", "signature", F.xxhash64(F.coalesce("component", "key")).alias("group")), "members")
+    agreeing = written(spark, agreeing_links(members), "agreeing")
+    if not agreeing.isEmpty():
+        clusters = connected_components(agreeing).select(F.col("vertex").alias("key"), F.xxhash64("component").alias("cluster"))
+        clusters = written(spark, clusters, "clusters")
+        compared = members.join(clusters, "key").join(texts_of(clusters.select("key")), "key").withColumn("chars", F.length("text"))
+        links = written(spark, near_links(compared, weights, similarity), "links")
+        if not links.isEmpty():
+            groups = joined(groups, links)
 
     classes = distinct.join(groups.withColumnRenamed("vertex", "key"), "key", "left").select(
         "key", "first_id", F.coalesce("component", "key").alias("component")

@@ -77,8 +77,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: how toxic its whole text is, by a model that never saw the labels of the held-out fifth."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    labels = read_table(spark, tables_dir, "labels").filter(~held_out & F.col("toxic").isNotNull()).select("doc_id", "toxic")
-    model = toxicity.train(documents.join(labels, "doc_id"))
+    model = toxicity.train(documents, read_table(spark, tables_dir, "labels").filter(~held_out))
     scored = toxicity.with_toxicity(documents, model, into="score")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

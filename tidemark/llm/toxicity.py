@@ -207,12 +207,16 @@ def _scaled(model: Model, bags: list[set[str]], toxic: np.ndarray) -> Model:
     return model._replace(slope=float(line[0]), shift=float(line[1]))
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "toxic") -> Model:
-    """A model fitted on up to ``TRAINING_TEXTS`` texts of each label, chosen by a hash of the text."""
-    rows = labelled.select(text_of(labelled, text).alias("text"), (F.col(label) == 1).alias("toxic")).filter("toxic is not null")
-    picked = [rows.filter(side).orderBy(F.xxhash64("text"), "text").limit(TRAINING_TEXTS).toPandas() for side in ("toxic", "not toxic")]
-    sample = pd.concat(picked, ignore_index=True)
-    return fit(sample["text"].tolist(), sample["toxic"].to_numpy(bool))
+def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> Model:
+    """A model fitted on the texts of up to ``TRAINING_TEXTS`` labelled ids of each label, chosen by a hash of ``key``.
+
+    The ids are chosen before any text is read. Null keys and labels, and labels without a document, are left out.
+    """
+    known = labels.select(key, (F.col(label) == 1).alias("is_toxic")).dropna()
+    first = lambda side: known.filter(side).orderBy(F.xxhash64(key), key).limit(TRAINING_TEXTS)
+    chosen = F.broadcast(first("is_toxic").unionByName(first("not is_toxic")))
+    sample = documents.select(key, text_of(documents, text).alias("t")).join(chosen, key).orderBy(key, "t").select("t", "is_toxic").toPandas()
+    return fit(sample["t"].tolist(), sample["is_toxic"].to_numpy(bool))
 
 
 def with_toxicity(df: DataFrame, model: Model, text: str = "text", into: str = "toxicity") -> DataFrame:
