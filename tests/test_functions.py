@@ -35,6 +35,7 @@ def test_row_hash_null_text_is_empty(spark):
 
 def test_canonical_json(spark):
     rows = [
+        (3, "".join(map(chr, range(32))), "\\u001F \\\x1f \\\\\x0b", dt.datetime(2026, 1, 2, tzinfo=dt.timezone.utc), None, None),
         (1, "r", "OK", dt.datetime(2026, 1, 2, 3, 4, 5, tzinfo=dt.timezone.utc), dt.datetime(2026, 1, 2, 3, 4, 5, 120, tzinfo=dt.timezone.utc), 'a"b\\c\n\t\x01ø'),
         (2, "s", None, dt.datetime(2026, 1, 2, 3, 4, 5, tzinfo=dt.timezone.utc), None, None),
     ]

@@ -10,6 +10,8 @@ import pyarrow.parquet as pq
 from tests.compare import rows_of
 from tidemark.operators.schema import evolve_table, side_specs
 from tidemark.plans import auditing, migration
+from tidemark.schemas import struct_of
+from tidemark.sources.tables import stored_bytes, write_tables
 
 
 def test_inventory(spark, tables_dir, duck):
@@ -50,3 +52,9 @@ def test_evolve_renames_once_and_adds_columns(spark, tables_dir):
     assert row["user_email"] == "ann@example.test" and row["load_at_epoch_ms"] is None and "extra" not in once.columns
     twice = evolve_table(once, specs, "stage_posts")
     assert twice.columns == once.columns and rows_of(twice.collect()) == rows_of(once.collect())
+
+
+def test_inventory_of_an_empty_table(spark, tmp_path):
+    write_tables(str(tmp_path), {"raw_users": spark.createDataFrame([], struct_of("raw_users"))})
+    sizes = stored_bytes(spark, str(tmp_path), ("raw_users",)).collect()
+    assert [(r.table_name, r.bytes > 0) for r in sizes] == [("raw_users", True)]

@@ -60,7 +60,15 @@ def canonical_row_json_sql(df: DataFrame, columns: Sequence[str] | None = None)
             col = iso_utc_sql(f"to_utc_timestamp({col}, 'UTC')")
         key = name.replace("\\", "\\\\").replace("'", "\\'")
         fields.append(f"'{key}', {col}")
-    return f"to_json(named_struct({', '.join(fields)}), map('ignoreNullFields', 'false'))"
+    text = f"to_json(named_struct({', '.join(fields)}), map('ignoreNullFields', 'false'))"
+    # Control characters without a short escape are written in lower-case hex; a backslash that is itself escaped starts none.
+    for code in CONTROL_ESCAPES:
+        text = rf"regexp_replace({text}, '(?<!\\\\)((?:\\\\\\\\)*)\\\\u00{code}', '$1\\\\u00{code.lower()}')"
+    return text
+
+
+#: Last two hex digits of the control characters that JSON writes with a letter in them.
+CONTROL_ESCAPES = ("0B", "0E", "0F", "1A", "1B", "1C", "1D", "1E", "1F")
 
 
 def canonical_row_json(df: DataFrame, columns: Sequence[str] | None = None) -> Column:

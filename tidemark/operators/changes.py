@@ -103,7 +103,7 @@ def merge_changes(target: DataFrame, changes: DataFrame, table_name: str, key: s
     holds keeps the copy's value. What came before a key's last delete, or the table's last
     truncate, no longer counts.
     """
-    feed = changes.filter(F.col("table_name") == table_name)
+    feed = changes.filter((F.col("table_name") == table_name) & (F.col("row_key").isNotNull() | (F.col("op") == "truncate")))
     truncated = last_truncates(feed)
     live = feed.filter("op <> 'truncate'").join(truncated, "table_name", "left").filter("_trunc_seq is null or seq > _trunc_seq")
     live = live.select(F.col("row_key").cast(target.schema[key].dataType).alias(key), "seq", "op", F.from_json("row_data", "map<string,string>").alias("_data"))

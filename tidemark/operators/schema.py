@@ -36,18 +36,10 @@ def side_specs(specs: DataFrame, side: str) -> DataFrame:
     return specs.filter(F.col("side") == side).drop("side")
 
 
-def table_inventory(tables: Mapping[str, DataFrame], specs: DataFrame) -> DataFrame:
-    """Per declared source table: rows, stored bytes and declared key (null when none)."""
-    sizes = _union(
-        [
-            df.select("_metadata.file_path", "_metadata.file_size")
-            .groupBy("file_path")
-            .agg(F.count("*").alias("_n"), F.max("file_size").alias("_b"))
-            .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("n_rows"), F.coalesce(F.sum("_b"), F.lit(0)).alias("bytes"))
-            .select(F.lit(name).alias("table_name"), "n_rows", "bytes")
-            for name, df in tables.items()
-        ]
-    )
+def table_inventory(tables: Mapping[str, DataFrame], sizes: DataFrame, specs: DataFrame) -> DataFrame:
+    """Per declared source table: rows, stored bytes (from ``sizes``: table_name, bytes) and declared key (null when none)."""
+    counts = _union([df.agg(F.count("*").alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows") for name, df in tables.items()])
+    sizes = counts.join(sizes, "table_name", "left")
     src = side_specs(specs, "source")
     keys = src.groupBy("table_name").agg(
         F.array_join(

@@ -13,7 +13,7 @@ from tidemark.plans import params
 from tidemark.plans.common import Tables
 from tidemark.schemas import STORED_COLUMNS
 from tidemark.session import fresh_dir
-from tidemark.sources.tables import BUSINESS_TABLES, REPLICATED_TABLES, table_path, write_tables
+from tidemark.sources.tables import BUSINESS_TABLES, REPLICATED_TABLES, stored_bytes, table_path, write_tables
 from tidemark.streaming import replication
 
 
@@ -80,7 +80,7 @@ def id_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, stored bytes and declared key of every declared source table."""
     t = Tables(spark, data_dir)
-    return schema.table_inventory(t.of(BUSINESS_TABLES), t.column_specs)
+    return schema.table_inventory(t.of(BUSINESS_TABLES), stored_bytes(spark, data_dir, BUSINESS_TABLES), t.column_specs)
 
 
 def column_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,7 +229,7 @@ def region_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     specs = t.column_specs
     stored = t.of(BUSINESS_TABLES)
     feed = t.change_log
-    inventory = schema.table_inventory(stored, specs)
+    inventory = schema.table_inventory(stored, stored_bytes(spark, data_dir, BUSINESS_TABLES), specs)
     parts = [_report(inventory, "inventory", F.col("table_name"), "rows", F.col("n_rows"), _pass(F.col("has_key"), "NO_KEY"))]
     drift = schema.schema_drift(specs).groupBy("table_name").agg(F.count("*").alias("n"))
     parts.append(_report(drift, "schema_diff", F.col("table_name"), "differences", F.col("n"), F.lit("REVIEW")))

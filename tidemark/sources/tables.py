@@ -5,6 +5,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RAW_TABLES = ("raw_posts", "raw_users", "raw_comments")
 BUSINESS_TABLES = (
@@ -43,3 +44,10 @@ def write_tables(folder: str, tables: dict[str, DataFrame]) -> dict[str, DataFra
 
     with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
         return dict(zip(tables, pool.map(write, tables)))
+
+
+def stored_bytes(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> DataFrame:
+    """``table_name, bytes`` of stored tables, from the listing of their files; no content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([table_path(data_dir, name) for name in names])
+    name = F.regexp_extract("path", r"/([^/]+)\.parquet(?:/|$)", 1)
+    return files.groupBy(name.alias("table_name")).agg(F.sum("length").alias("bytes"))
