@@ -125,3 +125,19 @@ def test_pieces_equal_the_model_and_decode_to_the_text(spark):
 def test_a_character_for_spaces_is_required(tmp_path):
     with pytest.raises(Exception):
         pieces.Pieces(str(tmp_path / "missing.model"))
+
+
+def test_secrets_right_after_a_sign_and_without_digits():
+    # Made-up credentials.
+    for text in ("api_key=a1B2c3D4e5F6g7H8i9J0k1", "password=hunter2hunter2hunter2", "token: SomeLongPhraseWithoutDigits"):
+        value = text.replace(": ", "=").partition("=")[2]
+        assert [text[s.start : s.end] for s in pii.find_spans(text) if s.kind == "secret"] == [value]
+    assert not pii.find_spans("the secret donaudampfschifffahrtsgesellschaft")
+
+
+def test_boilerplate_is_a_line_of_stock_phrases():
+    fault = lambda line: quality.line_fault(line.encode(), line.encode().split())
+    for line in ("He asked them to read more books about rivers this year.", "They sign up in spring and share this field with us.", "Sharing is what the village does."):
+        assert fault(line) is None
+    for line in ("© 2024 All rights reserved", "Click here to read more", "Diese Website verwendet Cookies.", "Tous droits réservés", "Política de privacidad"):
+        assert fault(line) == "boilerplate"

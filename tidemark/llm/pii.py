@@ -35,7 +35,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN_HEAD = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}")
-_SECRET = re.compile(r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/-]{20,}+")
+_SECRET = re.compile(r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{20,}+")
 _LOCAL_PHONE = re.compile(r"(?<![0-9+().-])\(?[0-9]{2,5}\)?[ /.-]?[0-9]{3,4}[ .-]?[0-9]{3,5}(?![0-9.-])")
 _ANY_DIGIT = re.compile(r"[0-9]")
 
@@ -135,12 +135,13 @@ def _proposals(text: str) -> Iterator[tuple[str, float, int, int]]:
                     yield "phone", 0.6, m.start(), m.end()
         for start, end in _accounts(text):
             yield "iban", 0.8, start, end
-        for m in _SECRET.finditer(text):
-            if _ANY_DIGIT.search(m[0]):
-                yield "secret", 0.2, m.start(), m.end()
         for m in _LOCAL_PHONE.finditer(text):
             if 7 <= len(_digits(m[0])) <= 12:
                 yield "local_phone", 0.2, m.start(), m.end()
+    for m in _SECRET.finditer(text):
+        # A long run of letters in one case is a word rather than a secret.
+        if _ANY_DIGIT.search(m[0]) or not (m[0][1:].islower() or m[0][1:].isupper()):
+            yield "secret", 0.2, m.start(), m.end()
 
 
 def find_spans(text: str, threshold: float = 0.5) -> list[Span]:

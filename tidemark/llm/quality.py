@@ -5,8 +5,8 @@ Every line with a word is judged on its own:
 * **punctuation**: symbols (``#*$%&|<>`` and their like) outnumber half of its
   words, or half of its words are shouted (end in ``!!``);
 * **navigation**: a quarter of its words are separators such as ``|``, ``»`` or ``>``;
-* **boilerplate**: it is a stock phrase of web pages (cookie notices, "all
-  rights reserved", log-in links) of at most ``BOILERPLATE_WORDS`` words.
+* **boilerplate**: stock phrases of web pages (cookie notices, "all rights reserved",
+  log-in links) make up half of it or more, and it has at most ``BOILERPLATE_WORDS`` words.
 
 Lines that fail are removed. A document is kept when at least ``min_kept`` of
 its words remain and it passes the base rules: ten words or more, and no more
@@ -28,13 +28,15 @@ from tidemark.llm.common import WORD_SPACE, free_name, text_of
 SYMBOLS = b"#*$%&|<>"
 #: Marks that stand between the entries of menus, breadcrumbs and link lists.
 SEPARATORS = frozenset(m.encode() for m in ("|", "||", ">", ">>", "<", "<<", "»", "«", "›", "‹", "•", "·", "::", "/", "→", "←"))
-#: Stock phrases of web pages.
-BOILERPLATE = re.compile(
-    rb"all rights reserved|cookie policy|privacy policy|terms of (?:use|service)|accept (?:all )?cookies"
-    rb"|(?:log|sign) ?in to|sign up (?:for|now)|subscribe to our|click here|read more|skip to content"
-    rb"|enable javascript|share (?:this|on)|back to top|powered by",
-    re.IGNORECASE,
+#: Stock phrases of web pages in English, German, French and Spanish.
+PHRASES = (
+    "all rights reserved", "cookie policy", "privacy policy", "terms of (?:use|service)", "(?:we|this site) uses? cookies", "accept (?:all )?cookies",
+    "(?:log|sign) ?in", "sign up", "subscribe to our newsletter", "click here", "read more", "skip to content", "enable javascript", "share (?:this|on)", "back to top", "powered by",
+    "alle rechte vorbehalten", "datenschutz(?:erklärung)?", "impressum", "(?:diese (?:web)?(?:seite|site)|wir) verwende[nt] cookies", "(?:alle )?cookies akzeptieren", "hier klicken", "mehr lesen", "weiterlesen", "nach oben",
+    "tous droits réservés", "mentions légales", "politique de confidentialité", "(?:ce site|nous) utilis(?:e|ons) des cookies", "accepter (?:tous )?les cookies", "cliquez ici", "lire la suite", "haut de page",
+    "todos los derechos reservados", "aviso legal", "política de (?:privacidad|cookies)", "(?:este sitio|esta web) (?:usa|utiliza) cookies", "aceptar (?:todas )?(?:las )?cookies", "haga clic aquí", "leer más", "volver arriba",
 )
+BOILERPLATE = re.compile(rb"\b(?:" + "|".join(PHRASES).encode() + rb")(?![a-z])", re.IGNORECASE)
 BOILERPLATE_WORDS = 20
 
 RESULT = (
@@ -54,7 +56,7 @@ def line_fault(line: bytes, words: list[bytes]) -> str | None:
         return "punctuation"
     if b"!!" in line and 2 * sum(w.endswith(b"!!") for w in words) > n:
         return "punctuation"
-    if n <= BOILERPLATE_WORDS and BOILERPLATE.search(line):
+    if n <= BOILERPLATE_WORDS and 2 * sum(m.end() - m.start() for m in BOILERPLATE.finditer(line)) >= len(line.strip()):
         return "boilerplate"
     return None
 
