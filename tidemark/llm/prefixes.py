@@ -121,7 +121,7 @@ def prefix_trie(turns: DataFrame, cells: int = 1 << 24) -> DataFrame:
     """
     spark = turns.sparkSession
     node = ("depth", *DIGEST)
-    screened = written(spark, possibly_shared(prefixes(turns), cells), "prefixes")
+    screened = written(spark, possibly_shared(written(spark, prefixes(turns), "prefixes"), cells), "prefixes-screened")
     # A conversation's tail starts at its first prefix that is proven single.
     tails = screened.groupBy("conversation").agg(F.coalesce(F.min(F.when(~F.col("shared"), F.col("depth"))), F.max("last") + 1).alias("tail"))
     paths = written(spark, screened.drop("shared").join(tails, "conversation"), "prefixes-parted")
