@@ -5,7 +5,8 @@ A template matches a passage when ``2 * shared / (bigrams of both)`` reaches
 least ``threshold * m / (2 - threshold)`` of them, so size bounds discard a
 template before any passage is compared. For the others, every shared bigram
 votes for the place where the template would begin, and the template is
-compared with the passage of its own length there. Notices are thus found
+compared with the passage of its own length there. The passage must also hold most of the
+words that set the template apart from those of related licences. Notices are thus found
 anywhere in a text, whatever stands around them and however lines are broken.
 """
 
@@ -41,35 +42,63 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public"
         " License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any"
         " later version.",
+        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
     ),
     "GPL-2.0": (
         "This work is licensed under the GNU General Public License, version 2.",
         "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public"
         " License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any"
         " later version.",
+        "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    ),
+    "GPL-1.0": (
+        "GNU GENERAL PUBLIC LICENSE Version 1, February 1989",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public"
+        " License as published by the Free Software Foundation; either version 1, or (at your option) any later version.",
     ),
     "LGPL-3.0": (
         "This work is licensed under the GNU Lesser General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General"
         " Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option)"
         " any later version.",
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    ),
+    "LGPL-2.0": (
+        "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library General"
+        " Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option)"
+        " any later version.",
     ),
     "LGPL-2.1": (
         "This work is licensed under the GNU Lesser General Public License, version 2.1.",
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General"
         " Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option)"
         " any later version.",
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
     ),
     "AGPL-3.0": (
         "This work is licensed under the GNU Affero General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General"
         " Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option)"
         " any later version.",
+        "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
     ),
     "CC-BY-NC-4.0": (
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ),
+    "CC-BY-ND-4.0": (
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ),
+    "CC-BY-NC-SA-4.0": (
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ),
+    "CC-BY-NC-ND-4.0": (
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ),
     "CC-BY-4.0": (
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
@@ -102,6 +131,7 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         "Licensed under the Mozilla Public License, version 2.0.",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not"
         " distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+        "Mozilla Public License Version 2.0",
     ),
     "ISC": (
         "Licensed under the ISC License.",
@@ -112,6 +142,7 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         "Licensed under CC0 1.0.",
         "This work is licensed under a Creative Commons Zero 1.0 Universal License.",
         "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+        "Creative Commons Legal Code CC0 1.0 Universal",
     ),
     "EPL-2.0": (
         "Licensed under the Eclipse Public License, version 2.0.",
@@ -128,6 +159,9 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
 
 _WORD = re.compile(r"\w+")
 
+#: Templates of different licences are related from this Dice coefficient on.
+RELATED = 0.5
+
 RESULT = "matches array<struct<license: string, dice: double, start: long, end: long>>"
 
 
@@ -151,7 +185,16 @@ class TemplateIndex:
         for number, (_, words) in enumerate(self.templates):
             for at, pair in enumerate(zip(words, words[1:])):
                 self.places[pair].append((number, at))
-        self.least = [ceil(threshold * len(s) / (2 - threshold)) for s in self.sets]
+        bags = [set(words) for _, words in self.templates]
+        related = lambda a, b: self.templates[a][0] != self.templates[b][0] and dice(self.sets[a], self.sets[b]) >= RELATED
+        #: For each template, its words that a related one lacks.
+        self.apart = [[bags[a] - bags[b] for b in range(len(bags)) if related(a, b) and bags[a] - bags[b]] for a in range(len(bags))]
+        # The subtrahend absorbs rounding, which could raise an exact bound by one.
+        self.least = [ceil(threshold * len(s) / (2 - threshold) - 1e-9) for s in self.sets]
+
+    def set_apart(self, number: int, passage: set[str]) -> bool:
+        """Whether a passage holds most of the words that tell a template from each related one."""
+        return all(len(own & passage) >= self.threshold * len(own) for own in self.apart[number])
 
     def matches(self, text: str) -> list[tuple[str, float, int, int]]:
         """The best non-overlapping matches of a whole text: licence, Dice, first and last code point (exclusive)."""
@@ -174,7 +217,7 @@ class TemplateIndex:
             first, last = max(0, start), min(len(words), start + len(template))
             passage = bigrams(words[first:last])
             score = dice(passage, self.sets[number])
-            if score >= self.threshold:
+            if score >= self.threshold and self.set_apart(number, set(words[first:last])):
                 # What the passage has of the template, less what it lacks: tells a licence from one that shares a paragraph.
                 surplus = 2 * len(passage & self.sets[number]) - len(self.sets[number])
                 found.append((score, surplus, -first, name, last))
