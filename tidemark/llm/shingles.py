@@ -11,6 +11,8 @@ from tidemark.llm.common import WORD_SPACE
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(WORD_SPACE)] = True
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+#: Bytes of text hashed in one go. Each needs about fifty bytes of memory meanwhile.
+AT_ONCE = 1 << 19
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -39,9 +41,13 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     # A word's hash sums its bytes, each times an odd power that tells its place in the word.
     lengths = stops - starts
     powers = np.cumprod(np.full(int(lengths.max()), _ODD, np.uint64))
-    letters = np.flatnonzero(~space)
-    place = np.arange(len(letters)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    hashes = np.add.reduceat(_BYTE[data[letters]] * powers[place], np.cumsum(lengths) - lengths)
+    hashes = np.empty(len(starts), np.uint64)
+    bounds = np.unique(np.searchsorted(starts, np.arange(0, len(data) + AT_ONCE, AT_ONCE)))
+    for first, last in zip(bounds[:-1], bounds[1:]):
+        own = lengths[first:last]
+        heads = np.cumsum(own) - own
+        place = np.arange(own.sum()) - np.repeat(heads, own)
+        hashes[first:last] = np.add.reduceat(_BYTE[data[place + np.repeat(starts[first:last], own)]] * powers[place], heads)
     words_before = np.searchsorted(starts, ends)
     return mixed(hashes + lengths.astype(np.uint64)), np.diff(words_before, prepend=0)
 
