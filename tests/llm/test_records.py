@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tidemark.llm import chat, components, embeddings, mixing, neardup, warc
+from tidemark.llm.shingles import shingles
 
 
 def test_archive_gives_back_every_record(spark, tmp_path):
@@ -90,10 +91,42 @@ def test_near_duplicates(spark):
     assert neardup.without_near_duplicates(df.limit(0)).count() == 0
 
 
-def plain_similarity(a: str, b: str) -> float:
-    """Jaccard similarity of the five-word shingles of two texts, each counted as often as it occurs."""
-    one, two = (Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4)) for words in (a.split(), b.split()))
-    return (one & two).total() / (one | two).total()
+def plain_shingles(text: str) -> Counter:
+    words = text.split()
+    return Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+
+
+def plain_weights(texts: list[str]) -> dict[tuple, float]:
+    """Inverse document frequency of every five-word shingle: 1 for one document, 0.75 for all."""
+    held = Counter(shingle for text in texts for shingle in plain_shingles(text))
+    return {shingle: 1 - 0.25 * math.log(n) / math.log(len(texts)) for shingle, n in held.items()}
+
+
+def plain_similarity(a: str, b: str, weights: dict[tuple, float]) -> float:
+    """Weighted Jaccard similarity of the five-word shingles of two texts, each counted as often as it occurs."""
+    one, two = plain_shingles(a), plain_shingles(b)
+    total = lambda counts: sum(n * weights[shingle] for shingle, n in counts.items())
+    return total(one & two) / total(one | two)
+
+
+def test_every_shingle_has_its_document_frequency(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "BLOCK_CHARS", 2000)  # documents are counted in many blocks
+    # Of 400 documents, three share a passage, two are equal, and all end alike.
+    texts = [" ".join(f"w{i}x{j}" for j in range(12)) + " the same five last words" for i in range(398)] + ["", None]
+    for i in (5, 90, 300):
+        texts[i] = "a passage that three documents share " + texts[i]
+    texts[7] = texts[8]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("text", F.coalesce("text", F.lit("")))
+    rows = df.select("doc_id", F.unhex(F.md5("text")).alias("key"), "text")
+    signed = neardup.with_signatures(rows, len(texts), sum(len(t or "") for t in texts))
+    got = {r.text: r for r in signed.join(rows.select("key", "text").distinct(), "key").collect()}
+    texts = [t or "" for t in texts]
+    expected = plain_weights(texts)
+    assert len(got) == signed.count() == len(set(texts)) and got[""].signature is None
+    assert len({round(w, 9) for w in expected.values()}) == 4
+    for text, row in got.items():
+        weights = neardup.weights(shingles([text]), [row.frequencies], len(texts))
+        assert np.allclose(sorted(weights), sorted(expected[s] for s in plain_shingles(text)))
 
 
 def test_classes_equal_brute_force(spark, monkeypatch):
@@ -108,14 +141,13 @@ def test_classes_equal_brute_force(spark, monkeypatch):
             for place in pick.choice(np.arange(5, 395, 6), pick.choice([3, 6, 7, 16, 20]), replace=False):
                 words[place] = f"edit{family}x{copy}at{place}"
             texts.append(" ".join(words))
-    least = list(range(len(texts)))
+    least, weights = list(range(len(texts))), plain_weights(texts)
     for a in range(len(texts)):
         for b in range(a):
-            if a // 41 == b // 41 and least[a] != least[b] and plain_similarity(texts[a], texts[b]) >= 0.8:
+            if a // 41 == b // 41 and least[a] != least[b] and plain_similarity(texts[a], texts[b], weights) >= 0.8:
                 one, two = sorted((least[a], least[b]))
                 least = [one if c == two else c for c in least]
     monkeypatch.setattr(neardup, "PART", 15)  # groups are compared in many blocks
-    monkeypatch.setattr(neardup, "FREQUENT", 0.9)  # no shingle is that frequent, so that all weigh the same
     found = neardup.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     classes = {r.doc_id: r.class_id for r in found.collect()}
     joined = [i for i, c in enumerate(least) if c != i]
